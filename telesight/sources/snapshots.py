@@ -1,0 +1,93 @@
+"""Keyed tables kept current by upsert, stored as numbered Parquet snapshots.
+
+Spark cannot overwrite a folder it is reading, so each merge writes the next
+snapshot ``<root>/v=<n>`` and readers take the highest complete one.  A merge is
+a plain DataFrame plan: the rows of the latest snapshot whose key is not among
+the new rows, plus the new rows.  Writing a snapshot with an explicit version
+again replaces it, which makes replays of the same batch idempotent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from telesight.sources.files import list_names, path_exists
+
+VERSION_PREFIX = "v="
+
+
+def _version_of(name: str) -> int | None:
+    if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
+        return int(name[len(VERSION_PREFIX):])
+    return None
+
+
+class SnapshotTable:
+    """A table at ``root`` whose current content is its latest complete snapshot."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/{VERSION_PREFIX}{version:010d}"
+
+    def versions(self) -> list[int]:
+        found = []
+        for name in list_names(self.spark, self.root):
+            version = _version_of(name)
+            if version is not None and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                found.append(version)
+        return sorted(found)
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        candidates = [v for v in self.versions() if below is None or v < below]
+        return candidates[-1] if candidates else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The snapshot ``version``, or the latest one; None when there is none."""
+        chosen = self.latest_version() if version is None else version
+        if chosen is None:
+            return None
+        return self.spark.read.parquet(self._path(chosen))
+
+    def write(self, df: DataFrame, version: int) -> int:
+        df.write.mode("overwrite").parquet(self._path(version))
+        return version
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> int:
+        """Insert or replace ``rows`` by key on top of the snapshot before ``version``.
+
+        Keys compare null-safely, so a null key is a key like any other.  The new
+        rows must hold one row per key.
+        """
+        if version is None:
+            current = self.latest_version()
+            version = 1 if current is None else current + 1
+            base = self.read(current) if current is not None else None
+        else:
+            below = self.latest_version(below=version)
+            base = self.read(below) if below is not None else None
+        if base is None:
+            merged = rows
+        else:
+            cond = reduce(lambda a, b: a & b, [base[k].eqNullSafe(rows[k]) for k in self.keys])
+            kept = base.join(rows.select(*self.keys), cond, "left_anti")
+            merged = kept.unionByName(rows.select(*base.columns))
+        return self.write(merged, version)
+
+    def replace(self, df: DataFrame, version: int | None = None) -> int:
+        """Store ``df`` as the whole next snapshot."""
+        if version is None:
+            current = self.latest_version()
+            version = 1 if current is None else current + 1
+        return self.write(df, version)
+
+
+def null_safe_key_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys]) if keys else F.lit(True)
