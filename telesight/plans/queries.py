@@ -9,6 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telesight.operators import bridge as B
+from telesight.operators import genres as G
+from telesight.operators import replies as R
+from telesight.operators import search as S
+from telesight.operators import trends as T
 from telesight.operators import viewing as V
 from telesight.operators import viewing_reports as VR
 from telesight.plans import catalog
@@ -80,3 +85,177 @@ def favourite_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def taste_distribution(spark: SparkSession, root: str) -> DataFrame:
     return VR.taste_distribution(viewing_profile(spark, root))
+
+
+# ---------------------------------------------------------------- search
+
+
+def keyword_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Searches per month, user and raw keyword."""
+    return S.keyword_counts(catalog.search_log(spark, root))
+
+
+def monthly_top_keyword(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's most searched keyword per month."""
+    return S.monthly_top_keyword(catalog.search_log(spark, root))
+
+
+def top_keywords_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's three most searched keywords per month."""
+    return S.top_keywords_per_user(catalog.search_log(spark, root), k=3)
+
+
+def user_keyword_diversity(spark: SparkSession, root: str) -> DataFrame:
+    return S.user_keyword_diversity(catalog.search_log(spark, root))
+
+
+def monthly_keyword_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return S.monthly_keyword_popularity(catalog.search_log(spark, root))
+
+
+def trending_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return S.trending_keywords(catalog.search_log(spark, root), k=20)
+
+
+def keyword_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return S.keyword_first_seen(catalog.search_log(spark, root))
+
+
+def search_platform_mix(spark: SparkSession, root: str) -> DataFrame:
+    return S.search_platform_mix(catalog.search_log(spark, root))
+
+
+def search_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return S.search_hourly_profile(catalog.search_log(spark, root))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return S.user_retention(catalog.search_log(spark, root))
+
+
+def distinct_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct top keywords over all months, to classify once."""
+    return S.distinct_top_keywords(monthly_top_keyword(spark, root))
+
+
+def keyword_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    return S.keyword_cardinality(monthly_top_keyword(spark, root))
+
+
+def genre_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    return S.genre_monthly_share(catalog.search_log(spark, root))
+
+
+# ---------------------------------------------------------------- genres
+
+
+def classify_keywords_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    return G.classify_keywords_by_rules(catalog.search_log(spark, root))
+
+
+def genre_enrichment_rules(spark: SparkSession, root: str) -> DataFrame:
+    return G.enrich_with_rules(monthly_top_keyword(spark, root))
+
+
+def interest_shift_rules(spark: SparkSession, root: str) -> DataFrame:
+    return T.interest_shift(genre_enrichment_rules(spark, root))
+
+
+def parse_model_reply(spark: SparkSession, root: str) -> DataFrame:
+    return R.parse_model_reply(catalog.model_replies(spark, root))
+
+
+def model_reply_audit(spark: SparkSession, root: str) -> DataFrame:
+    return R.model_reply_audit(catalog.model_replies(spark, root))
+
+
+def retry_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    return R.retry_effectiveness(catalog.model_replies(spark, root))
+
+
+def keyword_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """One genre per keyword from every recorded model call."""
+    return R.keyword_dictionary(catalog.model_replies(spark, root)).select(*R.DICTIONARY_COLUMNS)
+
+
+def genre_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly top keywords with their genre from the keyword dictionary."""
+    return G.enrich_with_dictionary(monthly_top_keyword(spark, root), keyword_dictionary(spark, root))
+
+
+def keywords_to_classify(spark: SparkSession, root: str) -> DataFrame:
+    return G.keywords_to_classify(monthly_top_keyword(spark, root), keyword_dictionary(spark, root))
+
+
+def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return G.dictionary_coverage(monthly_top_keyword(spark, root), keyword_dictionary(spark, root))
+
+
+def label_consensus(spark: SparkSession, root: str) -> DataFrame:
+    return G.label_consensus(catalog.keyword_labels(spark, root))
+
+
+def model_label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return G.model_label_agreement(keyword_dictionary(spark, root), label_consensus(spark, root))
+
+
+def rules_label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return G.rules_label_agreement(label_consensus(spark, root))
+
+
+# ---------------------------------------------------------------- trends
+
+
+def interest_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Genre change of each returning user's top keyword, 202206 to 202207."""
+    return T.interest_shift(genre_enrichment(spark, root))
+
+
+def interest_shift_consecutive(spark: SparkSession, root: str) -> DataFrame:
+    return T.interest_shift_consecutive(genre_enrichment(spark, root))
+
+
+def change_rate(spark: SparkSession, root: str) -> DataFrame:
+    return T.change_rate(interest_shift(spark, root))
+
+
+def top_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return T.top_transitions(interest_shift(spark, root), k=10)
+
+
+def genre_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return T.genre_transition_matrix(interest_shift(spark, root))
+
+
+def genre_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return T.genre_ranking(genre_enrichment(spark, root))
+
+
+# ---------------------------------------------------------------- customers
+
+
+def contract_link_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current contract-to-account bridge."""
+    return B.contract_link_current(catalog.contract_accounts(spark, root))
+
+
+def unified_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Viewing profile joined with the linked account's interest shift."""
+    return B.unified_profile(viewing_profile(spark, root), contract_link_current(spark, root), interest_shift(spark, root))
+
+
+def bridge_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return B.bridge_coverage(
+        viewing_profile(spark, root),
+        contract_link_current(spark, root),
+        catalog.search_log(spark, root),
+        interest_shift(spark, root),
+    )
+
+
+def change_rate_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    return B.change_rate_by_activity(unified_profile(spark, root))
+
+
+def watch_vs_search_genre(spark: SparkSession, root: str) -> DataFrame:
+    return B.watch_vs_search_genre(unified_profile(spark, root))
