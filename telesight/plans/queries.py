@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telesight.operators import approx as A
 from telesight.operators import bridge as B
 from telesight.operators import genres as G
+from telesight.operators import keywords as K
+from telesight.operators import quality as QL
 from telesight.operators import replies as R
 from telesight.operators import search as S
 from telesight.operators import trends as T
@@ -259,3 +262,74 @@ def change_rate_by_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def watch_vs_search_genre(spark: SparkSession, root: str) -> DataFrame:
     return B.watch_vs_search_genre(unified_profile(spark, root))
+
+
+# ---------------------------------------------------------------- ingestion and quality
+
+
+def viewing_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, flattened viewing records, every record kept."""
+    return QL.viewing_log_ingest(catalog.viewing_log(spark, root))
+
+
+def viewing_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return QL.viewing_log_dedup(catalog.viewing_log(spark, root))
+
+
+def viewing_log_validation(spark: SparkSession, root: str) -> DataFrame:
+    return QL.viewing_log_validation(catalog.viewing_log(spark, root))
+
+
+def search_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return QL.search_log_ingest(catalog.search_log(spark, root))
+
+
+def search_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return QL.search_log_dedup(catalog.search_log(spark, root))
+
+
+def search_log_validation(spark: SparkSession, root: str) -> DataFrame:
+    return QL.search_log_validation(catalog.search_log(spark, root))
+
+
+def late_search_events(spark: SparkSession, root: str) -> DataFrame:
+    return QL.late_search_events(catalog.search_log(spark, root))
+
+
+def hot_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts and accounts holding at least 1% of their log's rows."""
+    return QL.hot_key_report(catalog.viewing_log(spark, root), catalog.search_log(spark, root), 1.0)
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_daily_active_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_daily_active_contracts(catalog.viewing_log(spark, root))
+
+
+def approx_distinct_users_per_keyword(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_users_per_keyword(catalog.search_log(spark, root))
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_duration_quantiles(catalog.viewing_log(spark, root))
+
+
+def approx_keyword_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_keyword_heavy_hitters(catalog.search_log(spark, root))
+
+
+# ---------------------------------------------------------------- spelling variants
+
+
+def keyword_variant_groups(spark: SparkSession, root: str) -> DataFrame:
+    return K.keyword_variant_groups(catalog.search_log(spark, root))
+
+
+def monthly_top_title_normalized(spark: SparkSession, root: str) -> DataFrame:
+    return K.monthly_top_title_normalized(catalog.search_log(spark, root))
+
+
+def keyword_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return K.keyword_spelling_clusters(catalog.search_log(spark, root))
