@@ -20,6 +20,9 @@ from telesight.operators import trends as T
 from telesight.operators import viewing as V
 from telesight.operators import viewing_reports as VR
 from telesight.plans import catalog
+from telesight.plans import pipelines as P
+from telesight.session import scratch_path
+from telesight.sources.tables import TOP_KEYWORD_SCHEMA, read_period_csv
 
 
 # ---------------------------------------------------------------- viewing
@@ -333,3 +336,19 @@ def monthly_top_title_normalized(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
     return K.keyword_spelling_clusters(catalog.search_log(spark, root))
+
+
+# ---------------------------------------------------------------- published tables
+
+
+def top_keyword_export_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly top keywords exported as CSV per month in descending user order, read back."""
+    out = scratch_path(spark, "top_keyword_export")
+    P.export_top_keywords_sorted(monthly_top_keyword(spark, root), out)
+    return read_period_csv(spark, out, TOP_KEYWORD_SCHEMA).select("period", "user_id", "most_search")
+
+
+def keyword_dictionary_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The stored keyword dictionary after merging every recorded call into a new store."""
+    store = scratch_path(spark, "keyword_dictionary")
+    return P.update_dictionary(spark, store, catalog.model_replies(spark, root)).select(*R.DICTIONARY_COLUMNS)
