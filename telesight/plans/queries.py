@@ -23,6 +23,7 @@ from telesight.plans import catalog
 from telesight.plans import pipelines as P
 from telesight.session import scratch_path
 from telesight.sources.tables import TOP_KEYWORD_SCHEMA, read_period_csv
+from telesight.streaming import jobs as ST
 
 
 # ---------------------------------------------------------------- viewing
@@ -352,3 +353,54 @@ def keyword_dictionary_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The stored keyword dictionary after merging every recorded call into a new store."""
     store = scratch_path(spark, "keyword_dictionary")
     return P.update_dictionary(spark, store, catalog.model_replies(spark, root)).select(*R.DICTIONARY_COLUMNS)
+
+
+# ---------------------------------------------------------------- streams over the stored tables
+#
+# Each job streams the table file of the data root through its streaming plan,
+# with progress, state and output in a new folder under the checkpoint root,
+# and returns the published table once every file present is consumed.
+
+
+def _viewing_source(spark: SparkSession, root: str) -> DataFrame:
+    return ST.viewing_stream(spark, root, glob=f"{catalog.VIEWING_LOG}.parquet")
+
+
+def _search_source(spark: SparkSession, root: str) -> DataFrame:
+    return ST.search_stream(spark, root, glob=f"{catalog.SEARCH_LOG}.parquet")
+
+
+def streaming_viewing_profile(spark: SparkSession, root: str) -> DataFrame:
+    paths = ST.StreamPaths(scratch_path(spark, "streaming_viewing_profile"))
+    return ST.viewing_profile_stream(_viewing_source(spark, root), paths).read()
+
+
+def streaming_daily_active_contracts(spark: SparkSession, root: str) -> DataFrame:
+    paths = ST.StreamPaths(scratch_path(spark, "streaming_daily_active_contracts"))
+    return ST.daily_active_contracts_stream(_viewing_source(spark, root), paths).read()
+
+
+def streaming_viewing_totals(spark: SparkSession, root: str) -> DataFrame:
+    paths = ST.StreamPaths(scratch_path(spark, "streaming_viewing_totals"))
+    return ST.viewing_totals_stream(_viewing_source(spark, root), paths).read()
+
+
+def streaming_top_keyword(spark: SparkSession, root: str) -> DataFrame:
+    paths = ST.StreamPaths(scratch_path(spark, "streaming_top_keyword"))
+    return ST.top_keyword_stream(_search_source(spark, root), paths).read()
+
+
+def streaming_keyword_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    paths = ST.StreamPaths(scratch_path(spark, "streaming_keyword_counts_hourly"))
+    return ST.keyword_counts_hourly_stream(_search_source(spark, root), paths).read()
+
+
+def streaming_late_event_monitor(spark: SparkSession, root: str) -> DataFrame:
+    paths = ST.StreamPaths(scratch_path(spark, "streaming_late_event_monitor"))
+    return ST.late_event_monitor_stream(_search_source(spark, root), paths).read()
+
+
+def streaming_search_dedup(spark: SparkSession, root: str) -> DataFrame:
+    paths = ST.StreamPaths(scratch_path(spark, "streaming_search_dedup"))
+    out = ST.search_dedup_stream(_search_source(spark, root), paths)
+    return spark.read.parquet(out)
