@@ -8,11 +8,13 @@ range 2022-04-01 to 2022-04-30, search months 202206 and 202207.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telesight.operators import approx as A
 from telesight.operators import bridge as B
 from telesight.operators import genres as G
 from telesight.operators import keywords as K
+from telesight.operators import live as L
 from telesight.operators import quality as QL
 from telesight.operators import replies as R
 from telesight.operators import search as S
@@ -21,6 +23,7 @@ from telesight.operators import viewing as V
 from telesight.operators import viewing_reports as VR
 from telesight.plans import catalog
 from telesight.plans import pipelines as P
+from telesight.plans.incremental import IncrementalProfile
 from telesight.session import scratch_path
 from telesight.sources.tables import TOP_KEYWORD_SCHEMA, read_period_csv
 from telesight.streaming import jobs as ST
@@ -404,3 +407,39 @@ def streaming_search_dedup(spark: SparkSession, root: str) -> DataFrame:
     paths = ST.StreamPaths(scratch_path(spark, "streaming_search_dedup"))
     out = ST.search_dedup_stream(_search_source(spark, root), paths)
     return spark.read.parquet(out)
+
+
+def viewing_profile_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The April profile built day batch by day batch into a new store, then published."""
+    job = IncrementalProfile(spark, scratch_path(spark, "viewing_profile_incremental"))
+    job.resume(catalog.viewing_log(spark, root), batch_size=7)
+    return job.publish()
+
+
+# ---------------------------------------------------------------- live model calls
+#
+# Offline runs use the rule backend, which answers like a model with the rule
+# genres; pass another backend factory to the operators for a real model.
+
+
+def _live_dictionary(spark: SparkSession, keywords: DataFrame, run_id: str, name: str) -> DataFrame:
+    calls = L.classify_keywords_live(keywords, L.rules_backend, run_id=run_id)
+    stored = L.record_calls(calls, scratch_path(spark, name))
+    return R.keyword_dictionary(stored)
+
+
+def classify_keywords_live(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct search keyword classified through the model backend, with a status."""
+    keywords = catalog.search_log(spark, root).select("keyword")
+    return _live_dictionary(spark, keywords, "all", "classify_keywords_live").select(
+        "keyword", "genre", "status", "call_id"
+    )
+
+
+def genre_enrichment_live(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly top keywords with genres from live model calls on their distinct keywords."""
+    top = monthly_top_keyword(spark, root)
+    dictionary = _live_dictionary(
+        spark, top.select(F.col("most_search").alias("keyword")), "months", "genre_enrichment_live"
+    )
+    return G.enrich_with_dictionary(top, dictionary)

@@ -167,3 +167,22 @@ def test_top_keyword_export_sorted_query(spark, data_root):
     root = os.path.join(data_root, "odd")
     assert sorted(Q.top_keyword_export_sorted(spark, root).collect(), key=str) == sorted(
         Q.monthly_top_keyword(spark, root).collect(), key=str)
+
+
+def test_incremental_profile_resubmit_and_resume(spark, data_root, tmp_dir):
+    from telesight.operators import viewing as V
+    from telesight.plans.incremental import IncrementalProfile
+
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "viewing_log.parquet"))
+    store = os.path.join(tmp_dir, "incremental")
+    job = IncrementalProfile(spark, store)
+    job.process(raw, ["20220410", "20220402", "20220420"])
+    job.process(raw, ["20220402", "20220403"])
+    assert job.processed_days() == ["20220402", "20220403", "20220410", "20220420"]
+    # a new instance stands for a restart: it resumes from the stored record
+    again = IncrementalProfile(spark, store)
+    batches = again.resume(raw, batch_size=10)
+    assert sum(len(b) for b in batches) == 26
+    again.process(raw, ["20220415"])
+    expected = sorted(V.viewing_profile(raw).collect(), key=str)
+    assert sorted(again.publish().collect(), key=str) == expected
