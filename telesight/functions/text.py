@@ -29,3 +29,19 @@ def normal_form(text: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def normal_form_udf(texts: pd.Series) -> pd.Series:
     return pd.Series([normal_form(t) for t in texts], dtype=object)
+
+
+def folded_text(text: str | None) -> str | None:
+    """Like :func:`normal_form` but keeping word breaks: runs of white space become
+    one blank, with none at either end."""
+    if text is None:
+        return None
+    decomposed = unicodedata.normalize("NFD", text)
+    stripped = "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+    stripped = stripped.replace("đ", "d").replace("Đ", "d")
+    return " ".join(stripped.lower().split())
+
+
+@F.pandas_udf(T.StringType())
+def folded_text_udf(texts: pd.Series) -> pd.Series:
+    return pd.Series([folded_text(t) for t in texts], dtype=object)

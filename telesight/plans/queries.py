@@ -14,7 +14,9 @@ from telesight.operators import approx as A
 from telesight.operators import bridge as B
 from telesight.operators import genres as G
 from telesight.operators import keywords as K
+from telesight.operators import learning as ML
 from telesight.operators import live as L
+from telesight.operators import propagation as PG
 from telesight.operators import quality as QL
 from telesight.operators import replies as R
 from telesight.operators import search as S
@@ -443,3 +445,27 @@ def genre_enrichment_live(spark: SparkSession, root: str) -> DataFrame:
         spark, top.select(F.col("most_search").alias("keyword")), "months", "genre_enrichment_live"
     )
     return G.enrich_with_dictionary(top, dictionary)
+
+
+# ---------------------------------------------------------------- learned genres and segments
+
+
+def keyword_genre_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Genres of all distinct top keywords from a model trained on human labels.
+
+    The model and its held-out report are stored under the checkpoint root.
+    """
+    labels = catalog.keyword_labels(spark, root)
+    model, report = ML.train_genre_model(labels, label_consensus(spark, root))
+    ML.save_genre_model(spark, model, report, scratch_path(spark, "keyword_genre_model"))
+    return ML.predict_genres(model, monthly_top_keyword(spark, root), keyword_col="most_search")
+
+
+def keyword_genre_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """Consensus genres spread to unlabelled keywords through users who search both."""
+    return PG.propagate_genres(catalog.search_log(spark, root), label_consensus(spark, root))
+
+
+def viewing_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts clustered into viewing segments by their category shares."""
+    return ML.viewing_segments(category_share_per_contract(spark, root))

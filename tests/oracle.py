@@ -9,14 +9,15 @@ from pathlib import Path
 
 import duckdb
 
-import telesight.operators as operators_pkg
+import telesight
 
 TABLES = ("viewing_log", "search_log", "keyword_labels", "model_replies", "contract_accounts")
-SQL_DIR = Path(operators_pkg.__file__).parent
+SQL_ROOT = Path(telesight.__file__).parent
 
 
 def sql_queries() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Every ``<query>.sql`` statement of the package, keyed by query name."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_ROOT.rglob("*.sql"))}
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
