@@ -31,8 +31,19 @@ def categorized(flat: DataFrame) -> DataFrame:
 
 
 def records_in_range(raw: DataFrame, start: str, end: str) -> DataFrame:
-    """Categorised records of the files of an inclusive day range, copies included."""
-    return categorized(viewing_source.flatten(viewing_source.in_day_range(raw, start, end)))
+    """Categorised records of the files of an inclusive day range, copies included.
+
+    Inside a range every file name is a valid ``yyyyMMdd.json``, one per day, so
+    ``day`` is the file name itself: distinct days are distinct names and no date
+    is parsed per record.
+    """
+    in_range = viewing_source.in_day_range(raw, start, end)
+    return categorized(in_range.select(
+        F.col("_source.Contract").alias("contract"),
+        F.col("_source.AppName").alias("app_name"),
+        F.col("_source.TotalDuration").alias("total_duration"),
+        F.col("source_file").alias("day"),
+    ))
 
 
 def all_records(raw: DataFrame) -> DataFrame:
@@ -40,7 +51,7 @@ def all_records(raw: DataFrame) -> DataFrame:
     return categorized(viewing_source.flatten(raw))
 
 
-def daily_totals(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def daily_totals(records: DataFrame, keys: Sequence[str] = (), day_col: str = "event_date") -> DataFrame:
     """One row per ``keys``, contract and day: viewing time per category and record count.
 
     A category total is null when the contract had no record of it that day, or
@@ -50,7 +61,7 @@ def daily_totals(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.sum(F.when(F.col("category") == c, F.col("total_duration"))).alias(c)
         for c in vocab.ALL_CATEGORIES
     ]
-    return records.groupBy(*keys, "contract", "event_date").agg(*sums, F.count(F.lit(1)).alias("records"))
+    return records.groupBy(*keys, "contract", day_col).agg(*sums, F.count(F.lit(1)).alias("records"))
 
 
 def profile_from_daily(
@@ -84,7 +95,8 @@ def viewing_profile(
 ) -> DataFrame:
     """Per contract over a day range: time per category, activity, favourite and taste."""
     viewing_source.day_range(start, end)
-    return profile_from_daily(daily_totals(records_in_range(raw, start, end)), threshold=threshold)
+    daily = daily_totals(records_in_range(raw, start, end), day_col="day")
+    return profile_from_daily(daily, threshold=threshold)
 
 
 def monthly_viewing_profile(raw: DataFrame, threshold: int = vocab.ACTIVE_DAYS_THRESHOLD) -> DataFrame:
@@ -103,7 +115,7 @@ def active_days(
     return (
         records_in_range(raw, start, end)
         .groupBy("contract")
-        .agg(F.count_distinct("event_date").alias("active_days"))
+        .agg(F.count_distinct("day").alias("active_days"))
     )
 
 
