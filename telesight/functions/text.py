@@ -3,7 +3,9 @@ spacing variants of the same title.
 
 Spark has no Unicode decomposition function, so the normal form is computed in
 an Arrow-batched pandas UDF; callers apply it to distinct keywords only and join
-the result back.
+the result back.  The UDFs are marked non-deterministic only to keep the
+optimizer from copying a filter on their result across that join, which would
+run Python on every raw row instead of once per distinct keyword.
 """
 
 from __future__ import annotations
@@ -27,10 +29,13 @@ def normal_form(text: str | None) -> str | None:
 
 
 @F.pandas_udf(T.StringType())
-def normal_form_udf(texts: pd.Series) -> pd.Series:
+def _normal_form_batch(texts: pd.Series) -> pd.Series:
     return pd.Series([normal_form(t) for t in texts], dtype=object)
 
 
+normal_form_udf = _normal_form_batch.asNondeterministic()
+
+
 def folded_text(text: str | None) -> str | None:
     """Like :func:`normal_form` but keeping word breaks: runs of white space become
     one blank, with none at either end."""
@@ -43,5 +48,8 @@ def folded_text(text: str | None) -> str | None:
 
 
 @F.pandas_udf(T.StringType())
-def folded_text_udf(texts: pd.Series) -> pd.Series:
+def _folded_text_batch(texts: pd.Series) -> pd.Series:
     return pd.Series([folded_text(t) for t in texts], dtype=object)
+
+
+folded_text_udf = _folded_text_batch.asNondeterministic()

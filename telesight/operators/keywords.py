@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from telesight.functions.text import normal_form_udf
 from telesight.operators.graph import connected_components
 from telesight.operators.search import keyword_counts, top_from_counts
+from telesight.session import cut_lineage
 
 MIN_CLUSTER_CHARS = 5
 
@@ -23,14 +24,19 @@ def normal_forms(keywords: DataFrame, col: str = "keyword") -> DataFrame:
 
 
 def keyword_variant_groups(search: DataFrame) -> DataFrame:
-    """Per non-empty normal form: raw variants, searches, users and the most searched variant."""
+    """Per non-empty normal form: raw variants, searches, users and the most searched variant.
+
+    Both aggregations start from the same (keyword, user) counts tagged with the
+    normal form; that table is checkpointed to the shared checkpoint folder so
+    the raw log is scanned and aggregated once.
+    """
     per_user = (
         search.where(F.col("keyword").isNotNull())
         .groupBy("keyword", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    forms = normal_forms(per_user)
-    tagged = per_user.join(forms, "keyword").where(F.col("normal_form") != "")
+    forms = normal_forms(per_user).where(F.col("normal_form") != "")
+    tagged = cut_lineage(per_user.join(forms, "keyword"))
     per_variant = tagged.groupBy("normal_form", "keyword").agg(F.sum("n").alias("searches"))
     groups = per_variant.groupBy("normal_form").agg(
         F.count(F.lit(1)).alias("variants"),

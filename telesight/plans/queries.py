@@ -27,6 +27,8 @@ from telesight.plans import catalog
 from telesight.plans import pipelines as P
 from telesight.plans.incremental import IncrementalProfile
 from telesight.session import scratch_path
+from telesight import vocab
+from telesight.sources.search import in_periods
 from telesight.sources.tables import TOP_KEYWORD_SCHEMA, read_period_csv
 from telesight.streaming import jobs as ST
 
@@ -126,7 +128,7 @@ def monthly_keyword_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_keywords(spark: SparkSession, root: str) -> DataFrame:
-    return S.trending_keywords(catalog.search_log(spark, root), k=20)
+    return S.trending_keywords(_two_month_search(spark, root), k=20)
 
 
 def keyword_first_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +172,7 @@ def genre_enrichment_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interest_shift_rules(spark: SparkSession, root: str) -> DataFrame:
-    return T.interest_shift(genre_enrichment_rules(spark, root))
+    return T.interest_shift(G.enrich_with_rules(S.monthly_top_keyword(_two_month_search(spark, root))))
 
 
 def parse_model_reply(spark: SparkSession, root: str) -> DataFrame:
@@ -218,9 +220,14 @@ def rules_label_agreement(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- trends
 
 
+def _two_month_search(spark: SparkSession, root: str) -> DataFrame:
+    return in_periods(catalog.search_log(spark, root), vocab.DEFAULT_PERIODS)
+
+
 def interest_shift(spark: SparkSession, root: str) -> DataFrame:
     """Genre change of each returning user's top keyword, 202206 to 202207."""
-    return T.interest_shift(genre_enrichment(spark, root))
+    top = S.monthly_top_keyword(_two_month_search(spark, root))
+    return T.interest_shift(G.enrich_with_dictionary(top, keyword_dictionary(spark, root)))
 
 
 def interest_shift_consecutive(spark: SparkSession, root: str) -> DataFrame:

@@ -57,3 +57,17 @@ def read_search_files(spark: SparkSession, root: str) -> DataFrame:
 
 def with_period(search: DataFrame) -> DataFrame:
     return search.withColumn("period", period_of(F.col("source_day")))
+
+
+def in_periods(search: DataFrame, periods) -> DataFrame:
+    """Searches whose file day falls in one of the given months.
+
+    Besides the exact month test, a plain range on ``source_day`` is added so the
+    Parquet scan can skip row groups and files of other months by their
+    statistics (and a table partitioned by day or month prunes directly).
+    """
+    months = sorted(set(periods))
+    day = F.col("source_day")
+    return search.where(
+        (day >= F.lit(f"{months[0]}00")) & (day <= F.lit(f"{months[-1]}99")) & period_of(day).isin(months)
+    )
