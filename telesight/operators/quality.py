@@ -63,9 +63,38 @@ def clean_viewing(raw: DataFrame) -> DataFrame:
     return checked_viewing(raw).where(F.col("reason") == "clean").drop("reason")
 
 
+def _record_reason() -> Column:
+    """First failing check that depends on the record alone (the file name aside)."""
+    app = F.col("_source.AppName")
+    duration = F.col("_source.TotalDuration")
+    return (
+        F.when(F.col("_source").isNull(), F.lit("unparsed"))
+        .when(F.col("_source.Contract").isNull(), F.lit("null_contract"))
+        .when(~is_known_code(app), F.lit("unknown_app"))
+        .when(duration.isNull(), F.lit("null_duration"))
+        .when(duration < 0, F.lit("negative_duration"))
+        .otherwise(F.lit("clean"))
+    )
+
+
 def viewing_log_validation(raw: DataFrame) -> DataFrame:
-    """Records per file and reason (``clean`` included)."""
-    return checked_viewing(raw).groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("records"))
+    """Records per file and reason (``clean`` included).
+
+    Records are counted per file and record-level reason first; the file-name
+    check then runs once per (file, reason) row, and a bad file name outranks
+    every reason but ``unparsed``.
+    """
+    per_file = raw.groupBy("source_file", _record_reason().alias("record_reason")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    bad_file = viewing_source.file_day(F.col("source_file")).isNull()
+    reason = F.when((F.col("record_reason") != "unparsed") & bad_file, F.lit("bad_file")).otherwise(
+        F.col("record_reason")
+    )
+    return (
+        per_file.groupBy("source_file", reason.alias("reason"))
+        .agg(F.sum("records").cast("bigint").alias("records"))
+    )
 
 
 # ------------------------------------------------------------------ search
@@ -86,10 +115,15 @@ def search_log_dedup(search: DataFrame) -> DataFrame:
     return search.dropDuplicates(["event_id"]).select(*SEARCH_COLUMNS)
 
 
+SEARCH_PROBLEMS = ("null_user", "null_keyword", "blank_keyword", "null_time", "late", "early")
+
+
 def search_log_validation(search: DataFrame) -> DataFrame:
     """Events per file day and problem; each problem is checked independently.
 
-    ``duplicate`` counts, for an event id with n rows in a file day, n - 1.
+    ``duplicate`` counts, for an event id with n rows in a file day, n - 1.  One
+    pass: rows are counted per file day and event id with a sum per problem,
+    then per file day, and the sums are unpivoted into rows.
     """
     day = source_day_date(F.col("source_day"))
     event_day = F.to_date("event_time")
@@ -101,20 +135,22 @@ def search_log_validation(search: DataFrame) -> DataFrame:
         "late": event_day < day,
         "early": event_day > day,
     }
-    flagged = search.select(
-        "source_day",
-        F.explode(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]))
-        .alias("problem"),
-    ).where(F.col("problem").isNotNull())
-    per_row = flagged.groupBy("source_day", "problem").agg(F.count(F.lit(1)).alias("events"))
-    copies = (
-        search.groupBy("source_day", "event_id").agg((F.count(F.lit(1)) - 1).alias("extra"))
-        .where(F.col("extra") > 0)
-        .groupBy("source_day")
-        .agg(F.sum("extra").cast("bigint").alias("events"))
-        .select("source_day", F.lit("duplicate").alias("problem"), "events")
+    per_event = search.groupBy("source_day", "event_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()],
+    )
+    per_day = per_event.groupBy("source_day").agg(
+        *[F.sum(name).alias(name) for name in SEARCH_PROBLEMS],
+        F.sum(F.col("n") - 1).alias("duplicate"),
     )
-    return per_row.unionByName(copies)
+    problems = (*SEARCH_PROBLEMS, "duplicate")
+    stacked = per_day.select(
+        "source_day",
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("problem"), F.col(name).cast("bigint").alias("events")) for name in problems
+        ])).alias("p"),
+    ).select("source_day", "p.problem", "p.events")
+    return stacked.where(F.col("events") > 0)
 
 
 def late_search_events(search: DataFrame) -> DataFrame:

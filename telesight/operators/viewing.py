@@ -47,10 +47,25 @@ def records_in_range(raw: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def all_records(raw: DataFrame) -> DataFrame:
-    """Categorised records of every file."""
+    """Categorised records of every file, with ``event_date`` parsed per record."""
     return categorized(viewing_source.flatten(raw))
 
 
+def file_records(raw: DataFrame) -> DataFrame:
+    """Categorised records of every file keyed by ``source_file``, without parsing dates.
+
+    Jobs over all files aggregate by file name first and turn names into dates
+    only on the aggregated rows: a log has one name per day, so this replaces a
+    parse per record by a parse per (file, key) row.
+    """
+    return categorized(raw.select(
+        F.col("_source.Contract").alias("contract"),
+        F.col("_source.AppName").alias("app_name"),
+        F.col("_source.TotalDuration").alias("total_duration"),
+        F.col("source_file"),
+    ))
+
+
 def daily_totals(records: DataFrame, keys: Sequence[str] = (), day_col: str = "event_date") -> DataFrame:
     """One row per ``keys``, contract and day: viewing time per category and record count.
 
@@ -101,9 +116,10 @@ def viewing_profile(
 
 def monthly_viewing_profile(raw: DataFrame, threshold: int = vocab.ACTIVE_DAYS_THRESHOLD) -> DataFrame:
     """The profile of every calendar month present, each month on its own days."""
-    records = all_records(raw).where(F.col("event_date").isNotNull())
-    records = records.withColumn("month", F.date_format("event_date", "yyyyMM"))
-    return profile_from_daily(daily_totals(records, keys=["month"]), keys=["month"], threshold=threshold)
+    daily = daily_totals(file_records(raw), day_col="source_file")
+    dated = daily.withColumn("event_date", viewing_source.file_day(F.col("source_file")))
+    monthly = dated.where(F.col("event_date").isNotNull()).withColumn("month", F.date_format("event_date", "yyyyMM"))
+    return profile_from_daily(monthly, keys=["month"], threshold=threshold)
 
 
 def active_days(
@@ -168,23 +184,35 @@ def duration_by_category(
 
 def daily_category_totals(raw: DataFrame) -> DataFrame:
     """Per file day and category: records, distinct contracts and viewing time."""
+    per_file = file_records(raw).groupBy("source_file", "category", "contract").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("total_duration").alias("total_duration")
+    )
     return (
-        all_records(raw)
+        per_file.withColumn("event_date", viewing_source.file_day(F.col("source_file")))
         .groupBy("event_date", "category")
         .agg(
-            F.count(F.lit(1)).alias("records"),
+            F.sum("records").cast("bigint").alias("records"),
             F.count_distinct("contract").alias("contracts"),
-            F.sum("total_duration").alias("total_duration"),
+            F.sum("total_duration").cast("bigint").alias("total_duration"),
         )
+        .select("event_date", "category", "records", "contracts", "total_duration")
     )
 
 
 def daily_active_contracts(raw: DataFrame) -> DataFrame:
     """Exact distinct contracts and all records per file day."""
     return (
-        viewing_source.flatten(raw)
+        contracts_per_file(raw)
+        .withColumn("event_date", viewing_source.file_day(F.col("source_file")))
         .groupBy("event_date")
-        .agg(F.count_distinct("contract").alias("contracts"), F.count(F.lit(1)).alias("records"))
+        .agg(F.count_distinct("contract").alias("contracts"), F.sum("records").cast("bigint").alias("records"))
+    )
+
+
+def contracts_per_file(raw: DataFrame) -> DataFrame:
+    """Records per file name and contract (null payloads under the null contract)."""
+    return raw.groupBy("source_file", F.col("_source.Contract").alias("contract")).agg(
+        F.count(F.lit(1)).alias("records")
     )
 
 
