@@ -69,3 +69,35 @@ def taste_distribution(profile: DataFrame) -> DataFrame:
     counts = profile.groupBy("taste").agg(F.count(F.lit(1)).alias("contracts"))
     categories = F.when(F.col("taste") == "", F.lit(0)).otherwise(F.size(F.split("taste", "-")))
     return counts.select("taste", "contracts", categories.cast("int").alias("categories"))
+
+
+def monthly_activity_shift(monthly_profile: DataFrame) -> DataFrame:
+    """Per contract and pair of consecutive months present in the log (in month order)
+    where the contract has a profile in both: activity level and favourite category
+    on each side, and whether each changed.
+
+    Months are numbered once (one row per month, a bounded broadcast); the window
+    per contract holds at most one row per month.
+    """
+    rows = monthly_profile.where(F.col("contract").isNotNull())
+    months = monthly_profile.select("month").distinct()
+    numbered = months.select("month", F.row_number().over(Window.orderBy("month")).alias("idx"))
+    indexed = rows.join(F.broadcast(numbered), "month")
+    per_contract = Window.partitionBy("contract").orderBy("idx")
+    paired = indexed.select(
+        "contract",
+        "idx",
+        F.col("month").alias("month_from"),
+        F.col("active").alias("active_from"),
+        F.col("most_watch").alias("most_watch_from"),
+        F.lead("idx").over(per_contract).alias("next_idx"),
+        F.lead("month").over(per_contract).alias("month_to"),
+        F.lead("active").over(per_contract).alias("active_to"),
+        F.lead("most_watch").over(per_contract).alias("most_watch_to"),
+    ).where(F.col("next_idx") == F.col("idx") + 1)
+    return paired.select(
+        "contract", "month_from", "month_to", "active_from", "active_to",
+        (~F.col("active_from").eqNullSafe(F.col("active_to"))).alias("activity_changed"),
+        "most_watch_from", "most_watch_to",
+        (~F.col("most_watch_from").eqNullSafe(F.col("most_watch_to"))).alias("favourite_changed"),
+    )

@@ -20,6 +20,7 @@ from telesight.operators import propagation as PG
 from telesight.operators import quality as QL
 from telesight.operators import replies as R
 from telesight.operators import search as S
+from telesight.operators import sessions as SS
 from telesight.operators import trends as T
 from telesight.operators import viewing as V
 from telesight.operators import viewing_reports as VR
@@ -46,6 +47,11 @@ def monthly_viewing_profile(spark: SparkSession, root: str) -> DataFrame:
     return V.monthly_viewing_profile(catalog.viewing_log(spark, root))
 
 
+def monthly_activity_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Activity level and favourite category of each contract across consecutive months."""
+    return VR.monthly_activity_shift(monthly_viewing_profile(spark, root))
+
+
 def active_days(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active days per contract over the default range."""
     return V.active_days(catalog.viewing_log(spark, root))
@@ -147,6 +153,11 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return S.user_retention(catalog.search_log(spark, root))
 
 
+def search_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's search sessions (30-minute gap), with searches and distinct keywords."""
+    return SS.search_sessions(catalog.search_log(spark, root))
+
+
 def distinct_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Distinct top keywords over all months, to classify once."""
     return S.distinct_top_keywords(monthly_top_keyword(spark, root))
