@@ -37,3 +37,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def recommended_conf(executors: int, cores_per_executor: int = 4) -> dict[str, str]:
+    """Session settings for large runs (hundreds of executors, tens of terabytes).
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed ones
+    and turns joins into broadcasts only after measuring the smaller side, so
+    the shuffle partition count can be set high (about three waves of tasks)
+    and left to shrink at run time.  Scan splits of 256 MB keep a task's input
+    well inside executor memory.  RocksDB keeps streaming state off the JVM
+    heap.  Apply with ``SparkSession.builder.config(map=...)``.
+    """
+    slots = max(1, executors * cores_per_executor)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(3 * slots),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
