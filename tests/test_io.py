@@ -186,3 +186,21 @@ def test_incremental_profile_resubmit_and_resume(spark, data_root, tmp_dir):
     again.process(raw, ["20220415"])
     expected = sorted(V.viewing_profile(raw).collect(), key=str)
     assert sorted(again.publish().collect(), key=str) == expected
+
+
+def test_link_batches_in_time_order_equal_one_pass(spark, data_root, tmp_dir):
+    from telesight.operators import bridge as B
+
+    links = spark.read.parquet(os.path.join(data_root, "odd", "contract_accounts.parquet"))
+    whole = sorted(B.contract_link_current(links).collect(), key=str)
+    times = sorted(r["linked_at"] for r in links.select("linked_at").collect())
+    edges = [times[len(times) // 3], times[2 * len(times) // 3]]
+    store = os.path.join(tmp_dir, "links")
+    batches = [
+        links.where(F.col("linked_at") < edges[0]),
+        links.where((F.col("linked_at") >= edges[0]) & (F.col("linked_at") < edges[1])),
+        links.where(F.col("linked_at") >= edges[1]),
+    ]
+    for batch in batches:
+        stored = P.update_links(spark, store, batch)
+    assert sorted(stored.collect(), key=str) == whole
