@@ -204,3 +204,72 @@ def test_link_batches_in_time_order_equal_one_pass(spark, data_root, tmp_dir):
     for batch in batches:
         stored = P.update_links(spark, store, batch)
     assert sorted(stored.collect(), key=str) == whole
+
+
+def test_ingest_viewing_replaces_only_loaded_days(spark, viewing_dir, tmp_dir):
+    target = os.path.join(tmp_dir, "viewing_table")
+    P.ingest_viewing_files(spark, viewing_dir, target, "20220430", "20220501")
+    first = {(r["doc_id"], str(r["event_date"])) for r in spark.read.parquet(target).collect()}
+    assert len(first) == 5 and (None, "2022-04-30") in first
+    # the same day loaded again replaces itself; the other day stays
+    P.ingest_viewing_files(spark, viewing_dir, target, "20220501", "20220502")
+    rows = spark.read.parquet(target).collect()
+    assert len(rows) == 3 + 2 + 1
+    days = sorted(d for d in os.listdir(target) if d.startswith("event_date="))
+    assert days == ["event_date=2022-04-30", "event_date=2022-05-01", "event_date=2022-05-02"]
+
+
+def test_ingest_search_by_month(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "search_days")
+    schema = "event_id string, event_time timestamp_ntz, user_id string, keyword string, platform string, network_type string"
+    df = spark.createDataFrame(SEARCH_ROWS, schema)
+    df.write.parquet(os.path.join(root, "20220615"))
+    df.limit(1).write.parquet(os.path.join(root, "20220701"))
+    df.write.parquet(os.path.join(root, "extra"))
+    target = os.path.join(tmp_dir, "search_table")
+    got = P.ingest_search_files(spark, root, target)
+    assert sorted((r["period"], r["event_id"]) for r in got.collect()) == [
+        ("202206", "e1"), ("202206", "e2"), ("202206", "e3"), ("202207", "e1")]
+    assert {str(r["file_date"]) for r in got.collect()} == {"2022-06-15", "2022-07-01"}
+
+
+def test_quarantine_keeps_clean_rows_unchanged(spark, data_root, tmp_dir):
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "viewing_log.parquet"))
+    quarantine = os.path.join(tmp_dir, "quarantine")
+    clean = P.quarantine_viewing(raw, quarantine)
+    bad = spark.read.parquet(quarantine)
+    assert clean.count() + bad.count() == raw.count()
+    assert set(clean.columns) == set(raw.columns)
+    assert "clean" not in {r["reason"] for r in bad.select("reason").distinct().collect()}
+
+
+def test_publish_top_keyword_genres_and_shift(spark, data_root, tmp_dir):
+    from telesight.plans import queries as Q
+
+    root = os.path.join(data_root, "odd")
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    search_days = os.path.join(tmp_dir, "search_days")
+    os.makedirs(search_days)
+    table = pq.read_table(os.path.join(root, "search_log.parquet"))
+    for day in set(table.column("source_day").to_pylist()):
+        part = table.filter(pc.equal(table.column("source_day"), day)).drop(["source_day"])
+        pq.write_table(part, os.path.join(search_days, f"{day}.parquet"))
+    top = P.publish_monthly_top_keyword(spark, search_days, os.path.join(tmp_dir, "top"))
+    expected_top = sorted(Q.monthly_top_keyword(spark, root).collect(), key=str)
+    assert sorted(top.select("period", "user_id", "most_search").collect(), key=str) == expected_top
+    enriched = P.publish_genre_enrichment(spark, top, Q.keyword_dictionary(spark, root), os.path.join(tmp_dir, "genres"))
+    assert sorted(enriched.select("period", "user_id", "most_search", "genre").collect(), key=str) == sorted(
+        Q.genre_enrichment(spark, root).collect(), key=str)
+    shift = P.publish_interest_shift(spark, enriched, os.path.join(tmp_dir, "shift"))
+    assert os.path.isdir(os.path.join(tmp_dir, "shift", "202206_202207", "csv"))
+    assert sorted(shift.collect(), key=str) == sorted(Q.interest_shift(spark, root).collect(), key=str)
+
+
+def test_dictionary_store_rerun_changes_nothing(spark, data_root, tmp_dir):
+    replies = spark.read.parquet(os.path.join(data_root, "odd", "model_replies.parquet"))
+    store = os.path.join(tmp_dir, "dictionary")
+    first = sorted(P.update_dictionary(spark, store, replies).collect(), key=str)
+    again = sorted(P.update_dictionary(spark, store, replies).collect(), key=str)
+    assert first == again
