@@ -33,10 +33,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/telesight/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a new folder under the shared
+    checkpoint folder and return the table read back.
+
+    The plan of the result starts at that table, so iterative jobs keep short
+    plans, a lost executor recomputes nothing before it, and the stored columns
+    keep their statistics for the next stage.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def recommended_conf(executors: int, cores_per_executor: int = 4) -> dict[str, str]:
