@@ -21,8 +21,8 @@ from telesight import vocab
 from telesight.functions.genres import is_valid_genre, rule_genre
 from telesight.functions.text import folded_text_udf
 
-WORD_FEATURES = 1 << 16
-CHAR_FEATURES = 1 << 16
+WORD_FEATURES = 1 << 14
+CHAR_FEATURES = 1 << 14
 
 
 def with_text(df: DataFrame, keyword_col: str = "keyword") -> DataFrame:
@@ -121,7 +121,7 @@ def viewing_segments(shares: DataFrame, k: int = 6, seed: int = 42) -> DataFrame
         "contract", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SHARE_COLUMNS]
     )
     assembled = VectorAssembler(inputCols=list(SHARE_COLUMNS), outputCol="features").transform(usable)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40).fit(assembled)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20, tol=1e-4).fit(assembled)
     labelled = model.transform(assembled).select("contract", "segment", *SHARE_COLUMNS)
     names = [vocab.CATEGORY_LABELS[c.replace("_share", "")] for c in SHARE_COLUMNS]
     centres = [
