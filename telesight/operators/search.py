@@ -177,9 +177,9 @@ def search_hourly_profile(search: DataFrame) -> DataFrame:
 def user_retention(search: DataFrame) -> DataFrame:
     """Per period: searching users, new ones versus the previous period, returning next.
 
-    Months are numbered once (a handful of rows, broadcast by a proven bound: one
-    row per month), then each user's few months are compared with ``lag`` and
-    ``lead`` inside a window per user.
+    Months are numbered once from a one-column scan (a handful of rows, broadcast
+    by a proven bound: one row per month), then each user's few months are
+    compared with ``lag`` and ``lead`` inside a window per user.
     """
     present = (
         with_period(search)
@@ -187,7 +187,7 @@ def user_retention(search: DataFrame) -> DataFrame:
         .select("period", "user_id")
         .distinct()
     )
-    months = ordered_index(present, "period")
+    months = ordered_index(with_period(search).select("period"), "period")
     indexed = present.join(F.broadcast(months), "period")
     per_user = Window.partitionBy("user_id").orderBy("idx")
     flags = indexed.select(

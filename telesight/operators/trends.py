@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telesight import vocab
 from telesight.operators.ranking import ordered_index
+from telesight.session import cut_lineage
 
 
 def period_suffixes(first: str, second: str) -> tuple[str, str]:
@@ -61,7 +62,12 @@ def interest_shift(enriched: DataFrame, periods: tuple[str, str] = vocab.DEFAULT
 
 def interest_shift_consecutive(enriched: DataFrame) -> DataFrame:
     """One row per user and pair of adjacent months (in the order of months present)
-    in which the user has a top keyword in both."""
+    in which the user has a top keyword in both.
+
+    The enriched rows are stored once in the checkpoint folder, so numbering the
+    months present does not compute them a second time.
+    """
+    enriched = cut_lineage(enriched)
     rows = enriched.where(F.col("user_id").isNotNull())
     months = ordered_index(enriched, "period")
     indexed = rows.join(F.broadcast(months), "period")

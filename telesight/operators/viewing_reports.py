@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telesight import vocab
+from telesight.session import cut_lineage
 
 
 def _share_of_all(count_col: str) -> F.Column:
@@ -77,8 +78,11 @@ def monthly_activity_shift(monthly_profile: DataFrame) -> DataFrame:
     on each side, and whether each changed.
 
     Months are numbered once (one row per month, a bounded broadcast); the window
-    per contract holds at most one row per month.
+    per contract holds at most one row per month.  The monthly profile is stored
+    once in the checkpoint folder so that numbering the months does not compute
+    it a second time.
     """
+    monthly_profile = cut_lineage(monthly_profile)
     rows = monthly_profile.where(F.col("contract").isNotNull())
     months = monthly_profile.select("month").distinct()
     numbered = months.select("month", F.row_number().over(Window.orderBy("month")).alias("idx"))
