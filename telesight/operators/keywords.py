@@ -23,6 +23,17 @@ def normal_forms(keywords: DataFrame, col: str = "keyword") -> DataFrame:
     return distinct.select("keyword", normal_form_udf(F.col("keyword")).alias("normal_form"))
 
 
+def tagged_keyword_users(search: DataFrame) -> DataFrame:
+    """Searches per (keyword, user) with the keyword's non-empty normal form."""
+    per_user = (
+        search.where(F.col("keyword").isNotNull())
+        .groupBy("keyword", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    forms = normal_forms(per_user).where(F.col("normal_form") != "")
+    return per_user.join(forms, "keyword")
+
+
 def keyword_variant_groups(search: DataFrame) -> DataFrame:
     """Per non-empty normal form: raw variants, searches, users and the most searched variant.
 
@@ -30,13 +41,7 @@ def keyword_variant_groups(search: DataFrame) -> DataFrame:
     normal form; that table is checkpointed to the shared checkpoint folder so
     the raw log is scanned and aggregated once.
     """
-    per_user = (
-        search.where(F.col("keyword").isNotNull())
-        .groupBy("keyword", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    forms = normal_forms(per_user).where(F.col("normal_form") != "")
-    tagged = cut_lineage(per_user.join(forms, "keyword"))
+    tagged = cut_lineage(tagged_keyword_users(search))
     per_variant = tagged.groupBy("normal_form", "keyword").agg(F.sum("n").alias("searches"))
     groups = per_variant.groupBy("normal_form").agg(
         F.count(F.lit(1)).alias("variants"),

@@ -44,8 +44,6 @@ def test_approx_daily_contracts_within_two_percent(spark, data_root, folder):
 def test_approx_quantiles_within_one_percent_rank(spark, data_root, folder):
     root = os.path.join(data_root, folder)
     durations = defaultdict(list)
-    for r in Q.duration_by_category(spark, root).limit(0).collect():
-        pass
     records = spark.read.parquet(os.path.join(root, "viewing_log.parquet"))
     from telesight.operators.viewing import records_in_range
 
@@ -150,3 +148,36 @@ def test_spelling_clusters_brute_force(spark, data_root):
             expected[n] = (smallest, len(group))
     got = {r["normal_form"]: (r["cluster"], r["cluster_size"]) for r in Q.keyword_spelling_clusters(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_normalized_top_title_brute_force(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    rows = spark.read.parquet(os.path.join(root, "search_log.parquet")).collect()
+    counts = Counter((r["source_day"][:6], r["user_id"], normal_form(r["keyword"])) for r in rows)
+    best = {}
+    for (period, user, nf), n in counts.items():
+        key = (-n, nf is None, (nf or "").encode("utf-8"))
+        if (period, user) not in best or key < best[(period, user)][0]:
+            best[(period, user)] = (key, nf, n)
+    expected = {k: (v[1], v[2]) for k, v in best.items()}
+    got = {(r["period"], r["user_id"]): (r["most_search_normal"], r["searches"])
+           for r in Q.monthly_top_title_normalized(spark, root).collect()}
+    assert got == expected
+
+
+def test_normalized_top_title_ignores_case_accents_spacing(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from telesight.operators.keywords import monthly_top_title_normalized
+
+    search = spark.read.parquet(os.path.join(data_root, "sf0.001", "search_log.parquet"))
+    # the same searches with every keyword upper-cased, decomposed and re-spaced
+    @F.pandas_udf("string")
+    def disguise(s):
+        return s.map(lambda k: None if k is None else "  " + unicodedata.normalize("NFD", k.upper()).replace(" ", " \t "))
+
+    changed = search.withColumn("keyword", disguise("keyword"))
+    a = sorted(monthly_top_title_normalized(search).collect(), key=str)
+    b = sorted(monthly_top_title_normalized(changed).collect(), key=str)
+    assert a == b

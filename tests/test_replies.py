@@ -133,3 +133,62 @@ def test_dictionary_merge_in_batches_equals_one_pass(spark, data_root):
         stored = R.merge_dictionary(stored, replies.where(replies.call_id.isin(part)))
         stored = spark.createDataFrame(stored.collect(), stored.schema)
     assert sorted(tuple(r) for r in stored.collect()) == whole
+
+
+def _python_dictionary(calls):
+    best = {}
+    for row in calls:
+        for kw, (genre, status) in zip(row["keywords"], expected_answers(row["keywords"], row["reply"], row["error"])):
+            key = (status == "ok", row["called_at"], row["call_id"])
+            if kw not in best or key > best[kw][0]:
+                best[kw] = (key, genre, status)
+    return {k: (v[1], v[2]) for k, v in best.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extra_keys_and_retry_counts(spark, data_root, folder):
+    replies = spark.read.parquet(os.path.join(data_root, folder, "model_replies.parquet"))
+    calls = replies.collect()
+    extra, per_attempt = {}, {}
+    for row in calls:
+        status = "failed" if row["error"] is not None or row["reply"] is None else _object_status(row["reply"])
+        n_extra = 0
+        if status == "parsed":
+            reply = row["reply"]
+            obj = json.loads(reply[reply.find("{"):reply.rfind("}") + 1], object_pairs_hook=lambda kv: kv)
+            n_extra = len({k for k, _ in obj} - set(row["keywords"]))
+        extra[row["call_id"]] = n_extra
+        key = (row["attempt"], status)
+        calls_n, kw_n = per_attempt.get(key, (0, 0))
+        per_attempt[key] = (calls_n + 1, kw_n + len(row["keywords"]))
+    from telesight.plans import queries as Q
+
+    root = os.path.join(data_root, folder)
+    assert {r["call_id"]: r["extra_keys"] for r in Q.model_reply_audit(spark, root).collect()} == extra
+    assert {(r["attempt"], r["call_status"]): (r["calls"], r["keywords"])
+            for r in Q.retry_effectiveness(spark, root).collect()} == per_attempt
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enrichment_and_shift_match_python(spark, data_root, folder):
+    from telesight.plans import queries as Q
+    from tests.oracle import SQL_ROOT, duckdb_rows
+
+    root = os.path.join(data_root, folder)
+    dictionary = _python_dictionary(spark.read.parquet(os.path.join(root, "model_replies.parquet")).collect())
+    top_sql = (SQL_ROOT / "operators" / "monthly_top_keyword.sql").read_text(encoding="utf-8")
+    _, top = duckdb_rows(root, top_sql)
+    expected = {(p, u): (k, dictionary[k][0] if k is not None and k in dictionary else "Other") for p, u, k in top}
+    got = {(r["period"], r["user_id"]): (r["most_search"], r["genre"]) for r in Q.genre_enrichment(spark, root).collect()}
+    assert got == expected
+    shift = {}
+    for (p, u), (k, g) in expected.items():
+        if u is not None and p in ("202206", "202207"):
+            shift.setdefault(u, {})[p] = (k, g)
+    want = {}
+    for u, sides in shift.items():
+        if len(sides) == 2:
+            (k1, g1), (k2, g2) = sides["202206"], sides["202207"]
+            same = g1 == g2
+            want[u] = (k1, g1, k2, g2, "Unchanged" if same else "Changed", "Unchanged" if same else f"{g1} - {g2}")
+    assert {r["user_id"]: tuple(r)[1:] for r in Q.interest_shift(spark, root).collect()} == want
