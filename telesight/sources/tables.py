@@ -54,3 +54,18 @@ def read_period_csv(spark: SparkSession, root: str, schema: T.StructType) -> Dat
         .csv(f"{root.rstrip('/')}/period=[0-9][0-9][0-9][0-9][0-9][0-9]")
         .withColumn("period", F.regexp_extract(F.col("_metadata.file_path"), r"/period=([0-9]{6})/", 1))
     )
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Append loaded tables by column name, keeping duplicates.
+
+    A column missing from some of them is null there, so days whose schema
+    drifted still line up.  Reading many days as one multi-path scan is
+    preferable; this is for tables that were loaded separately.
+    """
+    if not frames:
+        raise ValueError("no tables to append")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

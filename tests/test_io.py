@@ -273,3 +273,13 @@ def test_dictionary_store_rerun_changes_nothing(spark, data_root, tmp_dir):
     first = sorted(P.update_dictionary(spark, store, replies).collect(), key=str)
     again = sorted(P.update_dictionary(spark, store, replies).collect(), key=str)
     assert first == again
+
+
+def test_union_by_name_aligns_drifted_days(spark):
+    from telesight.sources.tables import union_by_name
+
+    day1 = spark.createDataFrame([("A", "VOD", 1)], "Contract string, AppName string, TotalDuration bigint")
+    day2 = spark.createDataFrame([(2, "B", "x")], "TotalDuration bigint, Contract string, Extra string")
+    got = union_by_name([day1, day2]).collect()
+    assert [(r["Contract"], r["AppName"], r["TotalDuration"], r["Extra"]) for r in got] == [
+        ("A", "VOD", 1, None), ("B", None, 2, "x")]
