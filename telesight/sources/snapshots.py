@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telesight.sources.files import list_names, path_exists
 
@@ -88,6 +87,3 @@ class SnapshotTable:
             version = 1 if current is None else current + 1
         return self.write(df, version)
 
-
-def null_safe_key_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys]) if keys else F.lit(True)
