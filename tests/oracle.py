@@ -20,14 +20,24 @@ def sql_queries() -> dict[str, str]:
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_ROOT.rglob("*.sql"))}
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    return [d[0] for d in cur.description], [str(d[1]) for d in cur.description], cur.fetchall()
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cols, _, rows = duckdb_result(folder, sql)
+    return cols, rows
+
+
+SPARK_TO_DUCKDB = {
+    "string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE",
+    "date": "DATE", "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN",
+}
 
 
 def _norm(v):
@@ -56,8 +66,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 def assert_same(spark_df, folder: str, sql: str) -> None:
     s_cols, s_rows = spark_rows(spark_df)
-    d_cols, d_rows = duckdb_rows(folder, sql)
+    d_cols, d_types, d_rows = duckdb_result(folder, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
+    s_types = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in spark_df.schema]
+    assert s_types == d_types, list(zip(s_cols, s_types, d_types))
     a, b = normalized(s_rows), normalized(d_rows)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
