@@ -128,3 +128,25 @@ def test_streaming_hourly_counts_in_arrival_order(spark, daily_files):
         .agg(F.count(F.lit(1)).alias("searches"))
     )
     assert rows(hourly.read()) == rows(expected)
+
+
+def test_streaming_profile_from_daily_json_files(spark, tmp_path):
+    import json
+
+    from tests.test_golden import EXPECTED_PROFILE, GOLDEN_VIEWING
+
+    feed = tmp_path / "json_feed"
+    feed.mkdir()
+    by_day = {}
+    for i, (contract, app, duration, days) in enumerate(GOLDEN_VIEWING):
+        for d in days:
+            line = json.dumps({"_id": f"{i}-{d}", "_source": {"Contract": contract, "AppName": app, "TotalDuration": duration}})
+            by_day.setdefault(f"202204{d:02d}.json", []).append(line)
+    names = sorted(by_day)
+    paths = ST.StreamPaths(str(tmp_path / "work"))
+    for batch in (names[::2], names[1::2]):
+        for name in batch:
+            (feed / name).write_text("\n".join(by_day[name]) + "\n", encoding="utf-8")
+        table = ST.viewing_profile_stream(ST.viewing_stream(spark, str(feed), file_format="json"), paths)
+    got = {r["contract"]: tuple(r)[1:] for r in table.read().collect()}
+    assert got == EXPECTED_PROFILE
