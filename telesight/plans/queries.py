@@ -88,22 +88,27 @@ def category_share_per_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_count(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts in the April profile, and whether the null-contract row exists."""
     return VR.contract_count(viewing_profile(spark, root))
 
 
 def activity_share(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts and percentage per activity level (High, Low)."""
     return VR.activity_share(viewing_profile(spark, root))
 
 
 def category_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Total viewing time per content category over all contracts, ranked."""
     return VR.category_consumption(viewing_profile(spark, root))
 
 
 def favourite_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts per favourite category, with their share."""
     return VR.favourite_distribution(viewing_profile(spark, root))
 
 
 def taste_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts per taste string, with the number of categories it names."""
     return VR.taste_distribution(viewing_profile(spark, root))
 
 
@@ -126,30 +131,37 @@ def top_keywords_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_keyword_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and user: searches, distinct keywords and the top keyword's share."""
     return S.user_keyword_diversity(catalog.search_log(spark, root))
 
 
 def monthly_keyword_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and keyword: searches, distinct users and competition rank."""
     return S.monthly_keyword_popularity(catalog.search_log(spark, root))
 
 
 def trending_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 keywords whose searches grew most from 202206 to 202207."""
     return S.trending_keywords(_two_month_search(spark, root), k=20)
 
 
 def keyword_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """First and last file day of each keyword, with its days and searches."""
     return S.keyword_first_seen(catalog.search_log(spark, root))
 
 
 def search_platform_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Searches, users and null-keyword searches per month and platform."""
     return S.search_platform_mix(catalog.search_log(spark, root))
 
 
 def search_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Searches and users per month and hour of the client time."""
     return S.search_hourly_profile(catalog.search_log(spark, root))
 
 
 def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Searching users per month, new ones, and those returning the next month."""
     return S.user_retention(catalog.search_log(spark, root))
 
 
@@ -164,10 +176,12 @@ def distinct_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: users with a top keyword, distinct and null top keywords."""
     return S.keyword_cardinality(monthly_top_keyword(spark, root))
 
 
 def genre_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of searches per rule genre and month."""
     return S.genre_monthly_share(catalog.search_log(spark, root))
 
 
@@ -175,26 +189,32 @@ def genre_monthly_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_keywords_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rule genre of every distinct search keyword."""
     return G.classify_keywords_by_rules(catalog.search_log(spark, root))
 
 
 def genre_enrichment_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly top keywords with their rule genre."""
     return G.enrich_with_rules(monthly_top_keyword(spark, root))
 
 
 def interest_shift_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Interest shift 202206 to 202207 on rule genres."""
     return T.interest_shift(G.enrich_with_rules(S.monthly_top_keyword(_two_month_search(spark, root))))
 
 
 def parse_model_reply(spark: SparkSession, root: str) -> DataFrame:
+    """Genre and status of every keyword position of every recorded model call."""
     return R.parse_model_reply(catalog.model_replies(spark, root))
 
 
 def model_reply_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per model call: usable or not, and answers ok, missing or invalid."""
     return R.model_reply_audit(catalog.model_replies(spark, root))
 
 
 def retry_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Calls and keywords per attempt number and call status."""
     return R.retry_effectiveness(catalog.model_replies(spark, root))
 
 
@@ -209,22 +229,27 @@ def genre_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keywords_to_classify(spark: SparkSession, root: str) -> DataFrame:
+    """Top keywords still needing a model call, with how many users have them."""
     return G.keywords_to_classify(monthly_top_keyword(spark, root), keyword_dictionary(spark, root))
 
 
 def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: users whose top keyword has an ok dictionary genre, another entry, or none."""
     return G.dictionary_coverage(monthly_top_keyword(spark, root), keyword_dictionary(spark, root))
 
 
 def label_consensus(spark: SparkSession, root: str) -> DataFrame:
+    """Majority valid human genre per labelled keyword and the annotators' agreement."""
     return G.label_consensus(catalog.keyword_labels(spark, root))
 
 
 def model_label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of ok dictionary genres with the human consensus, per genre."""
     return G.model_label_agreement(keyword_dictionary(spark, root), label_consensus(spark, root))
 
 
 def rules_label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of the rule genres with the human consensus, per genre."""
     return G.rules_label_agreement(label_consensus(spark, root))
 
 
@@ -242,22 +267,27 @@ def interest_shift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interest_shift_consecutive(spark: SparkSession, root: str) -> DataFrame:
+    """Interest shift for every pair of adjacent months present."""
     return T.interest_shift_consecutive(genre_enrichment(spark, root))
 
 
 def change_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Returning users, how many changed genre, and the percentage."""
     return T.change_rate(interest_shift(spark, root))
 
 
 def top_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 most frequent directed genre changes."""
     return T.top_transitions(interest_shift(spark, root), k=10)
 
 
 def genre_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Users per (old genre, new genre) pair among returning users."""
     return T.genre_transition_matrix(interest_shift(spark, root))
 
 
 def genre_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Genres ranked per month by users whose top keyword has them."""
     return T.genre_ranking(genre_enrichment(spark, root))
 
 
@@ -275,6 +305,7 @@ def unified_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bridge_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Profiled contracts that are linked, searching, and returning."""
     return B.bridge_coverage(
         viewing_profile(spark, root),
         contract_link_current(spark, root),
@@ -284,10 +315,12 @@ def bridge_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_rate_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Share of changed interest among linked customers, per activity level."""
     return B.change_rate_by_activity(unified_profile(spark, root))
 
 
 def watch_vs_search_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per (favourite viewing category, latest-month search genre)."""
     return B.watch_vs_search_genre(unified_profile(spark, root))
 
 
@@ -300,26 +333,32 @@ def viewing_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def viewing_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One flattened row per viewing document id."""
     return QL.viewing_log_dedup(catalog.viewing_log(spark, root))
 
 
 def viewing_log_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Viewing records per file and first failing check (or clean)."""
     return QL.viewing_log_validation(catalog.viewing_log(spark, root))
 
 
 def search_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Search events with month and file date, values unchanged."""
     return QL.search_log_ingest(catalog.search_log(spark, root))
 
 
 def search_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per search event id."""
     return QL.search_log_dedup(catalog.search_log(spark, root))
 
 
 def search_log_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Search events per file day and data-quality problem."""
     return QL.search_log_validation(catalog.search_log(spark, root))
 
 
 def late_search_events(spark: SparkSession, root: str) -> DataFrame:
+    """Per file day: late events, largest lateness, and late events of an earlier month."""
     return QL.late_search_events(catalog.search_log(spark, root))
 
 
@@ -332,18 +371,22 @@ def hot_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_active_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct contracts and exact records per file day."""
     return A.approx_daily_active_contracts(catalog.viewing_log(spark, root))
 
 
 def approx_distinct_users_per_keyword(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct users and exact searches per month and keyword."""
     return A.approx_distinct_users_per_keyword(catalog.search_log(spark, root))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of viewing time per category."""
     return A.approx_duration_quantiles(catalog.viewing_log(spark, root))
 
 
 def approx_keyword_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords with at least 0.5% of a month's searches, with approximate counts."""
     return A.approx_keyword_heavy_hitters(catalog.search_log(spark, root))
 
 
@@ -351,14 +394,17 @@ def approx_keyword_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_variant_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords grouped by normal form, with volume and most common spelling."""
     return K.keyword_variant_groups(catalog.search_log(spark, root))
 
 
 def monthly_top_title_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's most searched normal form per month."""
     return K.monthly_top_title_normalized(catalog.search_log(spark, root))
 
 
 def keyword_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Normal forms joined into clusters through chains of one-character edits."""
     return K.keyword_spelling_clusters(catalog.search_log(spark, root))
 
 
@@ -394,36 +440,43 @@ def _search_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_viewing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """April viewing profile kept by a stream over the viewing table."""
     paths = ST.StreamPaths(scratch_path(spark, "streaming_viewing_profile"))
     return ST.viewing_profile_stream(_viewing_source(spark, root), paths).read()
 
 
 def streaming_daily_active_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts and records per file day kept by a stream."""
     paths = ST.StreamPaths(scratch_path(spark, "streaming_daily_active_contracts"))
     return ST.daily_active_contracts_stream(_viewing_source(spark, root), paths).read()
 
 
 def streaming_viewing_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Records, viewing time and first/last day per contract kept by a stream."""
     paths = ST.StreamPaths(scratch_path(spark, "streaming_viewing_totals"))
     return ST.viewing_totals_stream(_viewing_source(spark, root), paths).read()
 
 
 def streaming_top_keyword(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly top keyword per user kept by a stream."""
     paths = ST.StreamPaths(scratch_path(spark, "streaming_top_keyword"))
     return ST.top_keyword_stream(_search_source(spark, root), paths).read()
 
 
 def streaming_keyword_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Searches per keyword and hourly event-time window kept by a stream."""
     paths = ST.StreamPaths(scratch_path(spark, "streaming_keyword_counts_hourly"))
     return ST.keyword_counts_hourly_stream(_search_source(spark, root), paths).read()
 
 
 def streaming_late_event_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Late search events per file day kept by a stream."""
     paths = ST.StreamPaths(scratch_path(spark, "streaming_late_event_monitor"))
     return ST.late_event_monitor_stream(_search_source(spark, root), paths).read()
 
 
 def streaming_search_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each search event emitted once by a deduplicating stream."""
     paths = ST.StreamPaths(scratch_path(spark, "streaming_search_dedup"))
     out = ST.search_dedup_stream(_search_source(spark, root), paths)
     return spark.read.parquet(out)
