@@ -14,6 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reliable checkpoints and the scratch tables of iterative and stateful jobs go
     there, because every executor can reach it and it survives executor loss.
+    When the session names no checkpoint folder, a folder inside the session's
+    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,11 +23,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_telesight_checkpoints"
     sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
