@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telesight import vocab
@@ -153,7 +153,7 @@ def active_days_histogram(
         .agg(F.count(F.lit(1)).alias("contracts"))
     )
     running = F.sum("contracts").over(
-        _whole_ordered("active_days")
+        Window.orderBy("active_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return hist.select(
         "active_days",
@@ -163,12 +163,6 @@ def active_days_histogram(
     )
 
 
-def _whole_ordered(col: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def duration_by_category(
     raw: DataFrame,
     start: str = vocab.DEFAULT_VIEWING_START,

@@ -36,17 +36,26 @@ class SnapshotTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version:010d}"
 
+    def _candidates(self) -> list[int]:
+        found = [_version_of(name) for name in list_names(self.spark, self.root)]
+        return sorted(v for v in found if v is not None)
+
+    def _complete(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self._path(version)}/_SUCCESS")
+
     def versions(self) -> list[int]:
-        found = []
-        for name in list_names(self.spark, self.root):
-            version = _version_of(name)
-            if version is not None and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                found.append(version)
-        return sorted(found)
+        """Every complete snapshot version, ascending."""
+        return [v for v in self._candidates() if self._complete(v)]
 
     def latest_version(self, below: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if below is None or v < below]
-        return candidates[-1] if candidates else None
+        """Highest complete version (below ``below`` when given), checking from the top
+        down so the cost does not grow with the number of snapshots kept."""
+        for version in reversed(self._candidates()):
+            if below is not None and version >= below:
+                continue
+            if self._complete(version):
+                return version
+        return None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The snapshot ``version``, or the latest one; None when there is none."""
