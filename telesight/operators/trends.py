@@ -19,6 +19,39 @@ def period_suffixes(first: str, second: str) -> tuple[str, str]:
     return f"t{m1}", f"t{m2}"
 
 
+def suffixes_for(periods: list[str]) -> list[str]:
+    """Column suffixes of several periods: ``t<month>``, or ``t<yyyyMM>`` for all of them
+    when two periods share a month number."""
+    months = [int(p[4:6]) for p in periods]
+    if len(set(months)) < len(months):
+        return [f"t{p}" for p in periods]
+    return [f"t{m}" for m in months]
+
+
+def align_periods(enriched: DataFrame, periods: list[str]) -> DataFrame:
+    """One wide row per non-null user with a top keyword in every one of ``periods``:
+    ``most_searched_<s>`` and ``category_<s>`` for each period, in the order given.
+
+    All months are folded per user in one aggregation keyed by user (one shuffle
+    whatever the number of months), instead of a chain of joins.
+    """
+    periods = list(periods)
+    rows = enriched.where(F.col("user_id").isNotNull() & F.col("period").isin(periods))
+    sides = [
+        F.first(F.when(F.col("period") == p, F.struct("most_search", "genre")), ignorenulls=True).alias(f"p{i}")
+        for i, p in enumerate(periods)
+    ]
+    folded = rows.groupBy("user_id").agg(*sides)
+    present = None
+    for i in range(len(periods)):
+        cond = F.col(f"p{i}").isNotNull()
+        present = cond if present is None else present & cond
+    columns = []
+    for i, suffix in enumerate(suffixes_for(periods)):
+        columns += [F.col(f"p{i}.most_search").alias(f"most_searched_{suffix}"), F.col(f"p{i}.genre").alias(f"category_{suffix}")]
+    return folded.where(present).select("user_id", *columns)
+
+
 def trend_type(old: Column, new: Column) -> Column:
     """``Unchanged`` when both genres are non-null and equal, else ``Changed``."""
     same = old.isNotNull() & new.isNotNull() & (old == new)
@@ -37,24 +70,12 @@ def interest_shift(enriched: DataFrame, periods: tuple[str, str] = vocab.DEFAULT
     Both months are read together and folded per user in one aggregation (one
     shuffle keyed by user), instead of joining two filtered copies.
     """
-    first, second = periods
-    s1, s2 = period_suffixes(first, second)
-    rows = enriched.where(F.col("user_id").isNotNull() & F.col("period").isin(first, second))
-
-    def side(period: str) -> Column:
-        return F.first(
-            F.when(F.col("period") == period, F.struct("most_search", "genre")), ignorenulls=True
-        )
-
-    folded = rows.groupBy("user_id").agg(side(first).alias("a"), side(second).alias("b"))
-    both = folded.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    old, new = F.col("a.genre"), F.col("b.genre")
-    return both.select(
+    s1, s2 = period_suffixes(*periods)
+    wide = align_periods(enriched, list(periods))
+    old, new = F.col(f"category_{s1}"), F.col(f"category_{s2}")
+    return wide.select(
         "user_id",
-        F.col("a.most_search").alias(f"most_searched_{s1}"),
-        old.alias(f"category_{s1}"),
-        F.col("b.most_search").alias(f"most_searched_{s2}"),
-        new.alias(f"category_{s2}"),
+        f"most_searched_{s1}", f"category_{s1}", f"most_searched_{s2}", f"category_{s2}",
         trend_type(old, new).alias("trending_type"),
         transition(old, new).alias("previous"),
     )

@@ -168,3 +168,17 @@ def test_rule_genres(spark):
 
     got = {r["keyword"]: r["g"] for r in df.select("keyword", rule_genre(F.col("keyword")).alias("g")).collect()}
     assert got == cases
+
+
+def test_align_three_periods_keeps_users_in_all(spark):
+    rows = [("202205", "a", "x", "Drama"), ("202206", "a", "y", "News"), ("202207", "a", "z", "Other"),
+            ("202206", "b", "y", "News"), ("202207", "b", "z", "Other"), ("202205", None, "x", "Drama"),
+            ("202206", None, "x", "Drama"), ("202207", None, "x", "Drama")]
+    enriched = spark.createDataFrame(rows, "period string, user_id string, most_search string, genre string")
+    wide = TR.align_periods(enriched, ["202205", "202206", "202207"])
+    assert wide.columns == ["user_id", "most_searched_t5", "category_t5", "most_searched_t6", "category_t6",
+                            "most_searched_t7", "category_t7"]
+    assert [tuple(r) for r in wide.collect()] == [("a", "x", "Drama", "y", "News", "z", "Other")]
+    same_month = TR.align_periods(enriched, ["202206", "202207"]).columns
+    assert same_month[1] == "most_searched_t6"
+    assert TR.suffixes_for(["202206", "202306"]) == ["t202206", "t202306"]
