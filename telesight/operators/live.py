@@ -1,8 +1,9 @@
 """Classifying keywords with a caller-supplied language model, inside Spark tasks.
 
 Distinct keywords are spread over ``partitions`` tasks; each task cuts its
-keywords into batches of 50 and calls the model on a small thread pool, so the
-number of calls in flight is at most ``partitions * threads``.  A backend is
+keywords into batches of 50 as they stream in and calls the model on a small
+thread pool, so the number of calls in flight is at most
+``partitions * threads`` and a task holds at most ``threads`` batches.  A backend is
 built on the executor from a picklable factory, once per task.  A call that
 raises, or whose reply holds no usable JSON object, is retried with the same
 batch up to ``max_attempts`` times.  Every attempt becomes one row shaped like a
@@ -115,39 +116,64 @@ def _calls_for_batch(backend: Backend, run_id: str, batch: list[str], max_attemp
 
 
 def _classify_partition(factory: BackendFactory, run_id: str, batch_size: int, max_attempts: int, threads: int):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keywords: list[str] = []
+    """Per task: cut the incoming keywords into batches and call the model on a
+    thread pool, ``threads`` batches at a time, so memory holds at most that many
+    batches whatever the task's share of keywords."""
+    columns = [f.name for f in CALL_SCHEMA.fields]
+
+    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[list[str]]:
+        pending: list[str] = []
         for pdf in frames:
-            keywords.extend(pdf["keyword"].tolist())
-        if not keywords:
-            return
-        backend = factory()
-        batches = [keywords[i:i + batch_size] for i in range(0, len(keywords), batch_size)]
+            for keyword in pdf["keyword"].tolist():
+                pending.append(keyword)
+                if len(pending) == batch_size:
+                    yield pending
+                    pending = []
+        if pending:
+            yield pending
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        backend = None
+        wave: list[list[str]] = []
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            results = list(pool.map(lambda b: _calls_for_batch(backend, run_id, b, max_attempts), batches))
-        rows = [row for batch_rows in results for row in batch_rows]
-        yield pd.DataFrame(rows, columns=[f.name for f in CALL_SCHEMA.fields])
+            for batch in batches(frames):
+                wave.append(batch)
+                if len(wave) < max(1, threads):
+                    continue
+                backend = backend or factory()
+                yield _wave_frame(pool, backend, wave, run_id, max_attempts, columns)
+                wave = []
+            if wave:
+                backend = backend or factory()
+                yield _wave_frame(pool, backend, wave, run_id, max_attempts, columns)
 
     return run
 
 
+def _wave_frame(pool, backend, wave, run_id, max_attempts, columns) -> pd.DataFrame:
+    results = pool.map(lambda b: _calls_for_batch(backend, run_id, b, max_attempts), wave)
+    return pd.DataFrame([row for rows in results for row in rows], columns=columns)
+
+
 def classify_keywords_live(
     keywords: DataFrame,
     backend_factory: BackendFactory,
     run_id: str,
     batch_size: int = vocab.MODEL_BATCH_SIZE,
     max_attempts: int = 3,
-    partitions: int = 8,
+    partitions: int | None = None,
     threads: int = 4,
 ) -> DataFrame:
     """Model calls for the distinct non-null values of ``keywords.keyword``.
 
     Each distinct keyword is sent in exactly one batch (plus its retries); an
-    empty input makes no call.  The keyword list of one task is held in memory,
-    so ``partitions`` should grow with the number of keywords to classify.
+    empty input makes no call.  ``partitions`` (default: the session's shuffle
+    partitions) times ``threads`` bounds the calls in flight.
     """
+    spark = keywords.sparkSession
+    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
-    spread = distinct.repartition(partitions, "keyword").sortWithinPartitions("keyword")
+    spread = distinct.repartition(count, "keyword").sortWithinPartitions("keyword")
     return spread.mapInPandas(
         _classify_partition(backend_factory, run_id, batch_size, max_attempts, threads), CALL_SCHEMA
     )
