@@ -283,3 +283,23 @@ def test_union_by_name_aligns_drifted_days(spark):
     got = union_by_name([day1, day2]).collect()
     assert [(r["Contract"], r["AppName"], r["TotalDuration"], r["Extra"]) for r in got] == [
         ("A", "VOD", 1, None), ("B", None, 2, "x")]
+
+
+def test_sorted_export_in_several_ordered_files(spark, data_root, tmp_dir):
+    from telesight.plans import queries as Q
+
+    root = os.path.join(data_root, "odd")
+    top = Q.monthly_top_keyword(spark, root)
+    out = os.path.join(tmp_dir, "sorted_many")
+    P.export_top_keywords_sorted(top, out, ordered_files=6)
+    for period in ("202206", "202207"):
+        folder = os.path.join(out, f"period={period}")
+        users = []
+        for name in sorted(f for f in os.listdir(folder) if f.endswith(".csv")):
+            users += [r["user_id"] for r in spark.read.options(header="true", multiLine="true", escape='"',
+                                                                 nullValue="\\N").schema(TOP_KEYWORD_SCHEMA)
+                      .csv(os.path.join(folder, name)).collect()]
+        non_null = [u for u in users if u is not None]
+        assert non_null == sorted(non_null, reverse=True)
+        assert users.index(None) == len(users) - 1 if None in users else True
+        assert len(users) == top.where(F.col("period") == period).count()
