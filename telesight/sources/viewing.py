@@ -89,7 +89,8 @@ def read_viewing_files(
         if skip_missing:
             paths = existing_paths(spark, paths)
             if not paths:
-                return spark.createDataFrame([], RAW_VIEWING_SCHEMA.add("source_file", T.StringType()))
+                empty = T.StructType([*RAW_VIEWING_SCHEMA.fields, T.StructField("source_file", T.StringType())])
+                return spark.createDataFrame([], empty)
         raw = reader.json(paths)
     return raw.withColumn("source_file", F.col("_metadata.file_name"))
 

@@ -303,3 +303,15 @@ def test_sorted_export_in_several_ordered_files(spark, data_root, tmp_dir):
         assert non_null == sorted(non_null, reverse=True)
         assert users.index(None) == len(users) - 1 if None in users else True
         assert len(users) == top.where(F.col("period") == period).count()
+
+
+def test_all_days_missing_and_skipped_gives_empty_profile(spark, viewing_dir):
+    from telesight.operators import viewing as V
+    from telesight.sources.viewing import RAW_VIEWING_SCHEMA
+
+    before = RAW_VIEWING_SCHEMA.fieldNames()
+    for _ in range(2):
+        raw = read_viewing_files(spark, viewing_dir, "20220601", "20220603", skip_missing=True)
+        assert raw.count() == 0
+    assert RAW_VIEWING_SCHEMA.fieldNames() == before
+    assert V.viewing_profile(raw, "20220601", "20220603").count() == 0
