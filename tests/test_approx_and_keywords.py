@@ -119,8 +119,9 @@ def _levenshtein_one(a, b):
     return any(b[:i] + b[i + 1:] == a for i in range(len(b)))
 
 
-def test_spelling_clusters_brute_force(spark, data_root):
-    root = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_spelling_clusters_brute_force(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     keywords = {r["keyword"] for r in spark.read.parquet(os.path.join(root, "search_log.parquet")).collect()
                 if r["keyword"] is not None}
     nodes = sorted({normal_form(k) for k in keywords if len(normal_form(k)) >= 5})
@@ -132,9 +133,12 @@ def test_spelling_clusters_brute_force(spark, data_root):
             x = parent[x]
         return x
 
+    by_length = defaultdict(list)
+    for n in nodes:
+        by_length[len(n)].append(n)
     for i, a in enumerate(nodes):
-        for b in nodes[i + 1:]:
-            if _levenshtein_one(a, b):
+        for b in by_length[len(a)] + by_length[len(a) + 1]:
+            if a < b and _levenshtein_one(a, b) or (len(b) == len(a) + 1 and _levenshtein_one(a, b)):
                 ra, rb = find(a), find(b)
                 if ra != rb:
                     parent[max(ra, rb)] = min(ra, rb)

@@ -50,3 +50,10 @@ def test_propagation_keeps_labels_and_only_adds(spark, data_root):
     for kw, r in out.items():
         if r["source"] == "propagated":
             assert kw in searched and r["hop"] >= 1 and r["genre"] in vocab.GENRES
+
+
+def test_classifier_is_repeatable(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    first = sorted(Q.keyword_genre_classifier(spark, root).collect())
+    second = sorted(Q.keyword_genre_classifier(spark, root).collect())
+    assert first == second
