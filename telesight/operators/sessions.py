@@ -58,11 +58,15 @@ def search_sessions(search: DataFrame, gap_minutes: int = 30, bucket_minutes: in
         F.sum("searches").cast("bigint").alias("searches"),
         ((F.max("end_t") - F.min("start_t")) / 1_000_000).alias("duration_seconds"),
     )
+    # Distinct keywords per bucket-local session first (same partitioning as the
+    # window, no extra shuffle), so only those rows meet the session numbers.
+    local_keywords = marked.where(F.col("keyword").isNotNull()).select("user_id", "bucket", "local", "keyword").distinct()
     keyword_sets = (
-        marked.join(numbered.select("user_id", "bucket", "local", "session"), ["user_id", "bucket", "local"])
+        local_keywords.join(numbered.select("user_id", "bucket", "local", "session"), ["user_id", "bucket", "local"])
         .groupBy("user_id", "session")
         .agg(F.count_distinct("keyword").alias("distinct_keywords"))
     )
-    return sessions.join(keyword_sets, ["user_id", "session"]).select(
-        "user_id", "session", "session_start", "session_end", "searches", "distinct_keywords", "duration_seconds"
+    return sessions.join(keyword_sets, ["user_id", "session"], "left").select(
+        "user_id", "session", "session_start", "session_end", "searches",
+        F.coalesce(F.col("distinct_keywords"), F.lit(0)).alias("distinct_keywords"), "duration_seconds",
     )
