@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telesight.session import cut_lineage
+
 MICROS_PER_MINUTE = 60_000_000
 
 
@@ -49,9 +51,11 @@ def search_sessions(search: DataFrame, gap_minutes: int = 30, bucket_minutes: in
     )
     per_user = Window.partitionBy("user_id").orderBy("start_t", "bucket", "local")
     joins = F.coalesce(F.col("start_t") - F.lag("end_t").over(per_user) > gap, F.lit(True)).cast("int")
-    numbered = local.withColumn("opens", joins).withColumn(
+    # Numbered local sessions are few (bounded by the time span per user); storing
+    # them once lets the session totals and the keyword counts share them.
+    numbered = cut_lineage(local.withColumn("opens", joins).withColumn(
         "session", F.sum("opens").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
-    )
+    ))
     sessions = numbered.groupBy("user_id", "session").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),
