@@ -57,3 +57,10 @@ def test_classifier_is_repeatable(spark, data_root):
     first = sorted(Q.keyword_genre_classifier(spark, root).collect())
     second = sorted(Q.keyword_genre_classifier(spark, root).collect())
     assert first == second
+
+
+def test_segments_are_repeatable(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    first = sorted(Q.viewing_segments(spark, root).select("contract", "segment", "segment_label").collect())
+    second = sorted(Q.viewing_segments(spark, root).select("contract", "segment", "segment_label").collect())
+    assert first == second
