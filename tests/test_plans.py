@@ -65,3 +65,15 @@ def test_only_reply_parsing_runs_python_in_enrichment(spark, root):
     text = plan(Q.genre_enrichment(spark, root))
     assert text.count("ArrowEvalPython") == 1
     assert "parse_json_object" in text
+
+
+def test_no_job_plans_a_cross_join(spark, data_root):
+    from telesight.__main__ import jobs
+
+    root = os.path.join(data_root, "sf0.001")
+    offenders = []
+    for name, job in sorted(jobs().items()):
+        text = plan(job(spark, root))
+        if "CartesianProduct" in text or "BroadcastNestedLoopJoin" in text:
+            offenders.append(name)
+    assert offenders == []
