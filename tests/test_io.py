@@ -315,3 +315,20 @@ def test_all_days_missing_and_skipped_gives_empty_profile(spark, viewing_dir):
         assert raw.count() == 0
     assert RAW_VIEWING_SCHEMA.fieldNames() == before
     assert V.viewing_profile(raw, "20220601", "20220603").count() == 0
+
+
+def test_closing_the_current_link_falls_back_to_the_previous_open_one(spark, tmp_dir):
+    import datetime as dt
+
+    schema = "link_id bigint, contract string, user_id string, linked_at timestamp_ntz, unlinked_at timestamp_ntz"
+    t1, t2, t3 = dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1), dt.datetime(2022, 3, 1)
+    store = os.path.join(tmp_dir, "links_cdc")
+    first = spark.createDataFrame([(1, "X", "u1", t1, None), (2, "X", "u2", t2, None), (3, "Y", None, t1, None)], schema)
+    got = {r["contract"]: r["user_id"] for r in P.update_links(spark, store, first).collect()}
+    assert got == {"X": "u2", "Y": None}
+    closing = spark.createDataFrame([(2, "X", "u2", t2, t3)], schema)
+    got = {r["contract"]: (r["user_id"], r["link_id"]) for r in P.update_links(spark, store, closing).collect()}
+    assert got == {"X": ("u1", 1), "Y": (None, 3)}
+    gone = spark.createDataFrame([(3, "Y", None, t1, t3)], schema)
+    got = {r["contract"] for r in P.update_links(spark, store, gone).collect()}
+    assert got == {"X"}
