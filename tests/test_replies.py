@@ -192,3 +192,10 @@ def test_enrichment_and_shift_match_python(spark, data_root, folder):
             same = g1 == g2
             want[u] = (k1, g1, k2, g2, "Unchanged" if same else "Changed", "Unchanged" if same else f"{g1} - {g2}")
     assert {r["user_id"]: tuple(r)[1:] for r in Q.interest_shift(spark, root).collect()} == want
+
+
+def test_stored_dictionary_equals_one_pass(spark, data_root):
+    from telesight.plans import queries as Q
+
+    root = os.path.join(data_root, "odd")
+    assert sorted(Q.keyword_dictionary_upsert(spark, root).collect()) == sorted(Q.keyword_dictionary(spark, root).collect())
