@@ -2,7 +2,7 @@
 
 A pre-token is a linked list of byte pieces.  Every neighbouring pair that the
 vocabulary can merge waits in the bucket of its merge rank.  A two-level bitmap marks the
-buckets in use, so the next rank is found by two find-first-set steps, and merging costs
+buckets in use, 256 to a word, so the next rank is found by two find-first-set steps, and merging costs
 the same for each byte of a pre-token of a million letters as of one of ten.
 """
 
@@ -21,8 +21,6 @@ from pyspark.sql.types import StructType
 
 #: How texts are cut into pre-tokens, as published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bits in each word of the lower bitmap level.
-SPAN = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,7 +34,7 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], limit: int = 400_000):
         super().__init__()
-        self.ranks, self.limit, self.size = ranks, limit, max(ranks.values(), default=0) // SPAN + 1
+        self.ranks, self.limit, self.size = ranks, limit, (max(ranks.values(), default=0) >> 8) + 1
         self.split = regex.compile(SPLIT).findall
 
     def __missing__(self, piece: str) -> bytes:
@@ -53,52 +51,53 @@ class Encoder(dict):
     def merge(self, raw: bytes) -> list[int]:
         """Ids of ``raw``: always merge the pair of lowest rank, the leftmost of equals."""
         rank_of, n = self.ranks.get, len(raw)
-        ends = list(range(1, n + 1))  # end of the piece that starts here; 0 once merged away
-        before = list(range(-1, n))
+        ends = list(range(1, n + 1))  # where the piece that starts here ends
+        before = list(range(-1, n))  # where the piece before it starts
+        pair = [rank_of(raw[i : i + 2]) for i in range(n - 1)]  # merge rank of a piece and its successor
+        pair.append(None)
         top, low, buckets = 0, [0] * self.size, {}
-        for i in range(n - 1):
-            rank = rank_of(raw[i : i + 2])
-            if rank is not None:
-                if rank in buckets:
-                    buckets[rank].append(i)  # ascending, so already a heap
+        push = [(rank, i) for i, rank in enumerate(pair) if rank is not None]
+        while True:
+            for rank, i in push:
+                waiting = buckets.get(rank)
+                if waiting:
+                    heappush(waiting, i)
                 else:
                     buckets[rank] = [i]
-                    low[rank // SPAN] |= 1 << rank % SPAN
-                    top |= 1 << rank // SPAN
-        while top:
-            word = (top & -top).bit_length() - 1
-            bits = low[word]
-            rank = word * SPAN + (bits & -bits).bit_length() - 1
-            waiting = buckets[rank]
-            i = heappop(waiting)
-            if not waiting:
-                del buckets[rank]
-                low[word] = bits = bits & (bits - 1)
-                if not bits:
-                    top &= top - 1
+                    word = rank >> 8
+                    low[word] |= 1 << (rank & 255)
+                    top |= 1 << word
+            while top:
+                word = (top & -top).bit_length() - 1
+                bits = low[word]
+                rank = (word << 8) + (bits & -bits).bit_length() - 1
+                waiting = buckets[rank]
+                i = heappop(waiting) if len(waiting) > 1 else waiting.pop()
+                if not waiting:
+                    bits &= bits - 1
+                    low[word] = bits
+                    if not bits:
+                        top &= top - 1
+                if pair[i] == rank:
+                    break  # else one of the two was merged since: a stale entry
+            else:
+                break
             middle = ends[i]
-            if not middle or middle == n:
-                continue  # this piece was merged into another
-            end = ends[middle]
-            if rank_of(raw[i:end]) != rank:
-                continue  # one of the two has grown since
-            ends[i], ends[middle] = end, 0
+            end = ends[i] = ends[middle]
+            pair[middle] = None
+            push = []
             if end < n:
                 before[end] = i
-            pairs = []
+                rank = pair[i] = rank_of(raw[i : ends[end]])
+                if rank is not None:
+                    push.append((rank, i))
+            else:
+                pair[i] = None
             if i:
-                pairs.append((before[i], end))
-            if end < n:
-                pairs.append((i, ends[end]))
-            for start, stop in pairs:
-                rank = rank_of(raw[start:stop])
+                start = before[i]
+                rank = pair[start] = rank_of(raw[start:end])
                 if rank is not None:
-                    if rank in buckets:
-                        heappush(buckets[rank], start)
-                    else:
-                        buckets[rank] = [start]
-                        low[rank // SPAN] |= 1 << rank % SPAN
-                        top |= 1 << rank // SPAN
+                    push.append((rank, start))
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[raw[i : ends[i]]])
