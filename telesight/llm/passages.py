@@ -8,8 +8,10 @@ else.  Every word covered by a repeating window is removed.
 2. The recurring phrases are sent to the shards of documents that hold them.  Each shard
    compiles its phrases into an Aho-Corasick automaton and streams its documents through
    it, which locates every occurrence.
-3. The windows around these occurrences are compared by 128-bit digests of their words
-   over the whole corpus.  Those found twice or more confirm the passage.
+3. The windows that chose one occurrence lie side by side.  Their whole stretch of words
+   is compared over the corpus first, by digest and phrase: inside copied passages that
+   settles all its windows at once.  Only stretches that share a phrase but differ, at the
+   edges of passages, are compared window by window.
 
 Only short phrases and digests are compared across documents; texts meet nothing but
 their own shard's phrases.
@@ -22,7 +24,6 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,8 +34,9 @@ from telesight.session import cut_lineage
 WINDOW = 35
 #: Words in a phrase.  Eight 16-bit word symbols are one pair of 64-bit keys.
 PHRASE = 8
-#: Windows whose digests are sent on in one batch.
-BATCH = 200_000
+#: Odd base of the rolling hash, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def phrase_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,58 +95,75 @@ def _automaton(a: list[int], b: list[int]) -> ahocorasick.Automaton:
     return automaton
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
+def _stretches(text: str, automaton, words: WordHashes, window: int) -> tuple | None:
+    """The stretches of windows whose phrase the automaton finds: phrase keys, first
+    window, number of windows, digest of the stretch, and digests of all their windows."""
+    hashes = words.of(split_words(text))
+    hit = np.zeros(len(hashes) + 1, bool)
+    for end, _ in automaton.iter(_symbols(hashes & np.uint64(0xFFFF))):
+        hit[end - PHRASE + 1] = True
+    a, b = phrase_keys(hashes)
+    chosen = chosen_phrases(a, b, window)
+    if not hit[chosen].any():
+        return None
+    first = np.flatnonzero(np.diff(chosen, prepend=-1))
+    size = np.diff(first, append=len(chosen))
+    recurs = hit[chosen[first]]
+    inside = np.repeat(recurs, size)
+    n = len(hashes) + 1
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(BASE, n)[:-1], dtype=np.uint64)])
+    back = _powers(INVERSE, n)
+    digests = (total[window:] - total[:-window]) * back[: n - window]
+    first, size = first[recurs], size[recurs]
+    stretch = (total[first + size + window - 1] - total[first]) * back[first] + size.astype(np.uint64)
+    at = chosen[first]
+    return a[at], b[at], first, size, stretch, digests[inside]
+
+
 def _locate(window: int):
-    """Task function over rows sorted by shard, phrases before documents: digests of the
-    windows whose phrase recurs."""
-
-    def candidates(text: str, automaton, words: WordHashes) -> tuple[np.ndarray, list[bytes]]:
-        split = split_words(text)
-        hashes = words.of(split)
-        hit = np.zeros(len(split) + 1, bool)
-        for end, _ in automaton.iter(_symbols(hashes & np.uint64(0xFFFF))):
-            hit[end - PHRASE + 1] = True
-        if not hit.any():
-            return np.zeros(0, np.int64), []
-        chosen = chosen_phrases(*phrase_keys(hashes), window)
-        return np.flatnonzero(hit[chosen]), split
+    """Task function over rows sorted by shard, phrases before documents: the stretches of
+    windows around every occurrence of a recurring phrase."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, a, b, automaton = WordHashes(), None, [], [], None
-        rows: list[tuple] = []
-        names = ["doc_id", "_text_key", "at", "high", "low"]
-
-        def batch_of(rows):
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
-
         for batch in batches:
+            found, owners = [], []
             for row in batch.to_pylist():
                 if row["_shard"] != shard:
                     shard, a, b, automaton = row["_shard"], [], [], None
                 if row["a"] is not None:
                     a.append(row["a"])
                     b.append(row["b"])
-                    continue
-                if not a or not row["text"]:
-                    continue
-                automaton = automaton or _automaton(a, b)
-                at, split = candidates(row["text"], automaton, words)
-                for i in at.tolist():
-                    digest = xxhash.xxh3_128_digest(b" ".join(split[i : i + window]))
-                    high, low = int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True)
-                    rows.append((row["doc_id"], row["_text_key"], i, high, low))
-                    if len(rows) >= BATCH:
-                        yield batch_of(rows)
-                        rows = []
-        if rows:
-            yield batch_of(rows)
+                elif a and row["text"]:
+                    automaton = automaton or _automaton(a, b)
+                    stretches = _stretches(row["text"], automaton, words, window)
+                    if stretches:
+                        found.append(stretches)
+                        owners.append((row["doc_id"], row["_text_key"], len(stretches[0])))
+            if found:
+                keys_a, keys_b, first, size, stretch, digests = (np.concatenate(x) for x in zip(*found))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), _signed(digests))
+                ids = pa.array([i for i, _, n in owners for _ in range(n)], pa.int64())
+                texts = pa.array([k for _, k, n in owners for _ in range(n)], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [ids, texts, pa.array(first, pa.int32()), pa.array(size, pa.int32()), _signed(keys_a), _signed(keys_b),
+                     _signed(stretch), lists],
+                    ["doc_id", "_text_key", "at", "size", "a", "b", "stretch", "digests"],
+                )
 
     return run
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Where repeating windows start: ``doc_id, _text_key, starts`` (array), only for
-    documents that have any.  ``_text_key`` tells texts with the same id apart."""
+    """Where repeating windows start: ``doc_id, _text_key, starts`` (array of ``at`` and
+    ``size``, the number of windows from there), only for documents that have any.
+    ``_text_key`` tells texts with the same id apart."""
     spark = docs.sparkSession
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("_text_key", F.xxhash64("text"))
@@ -159,11 +178,28 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     together = recurring.unionByName(keyed, allowMissingColumns=True)
     streams = together.repartition("_shard").sortWithinPartitions("_shard", F.col("a").isNull())
-    found = cut_lineage(
-        streams.mapInArrow(_locate(window), "doc_id long, _text_key long, at int, high long, low long"), "windows"
+    schema = "doc_id long, _text_key long, at int, size int, a long, b long, stretch long, digests array<long>"
+    found = cut_lineage(streams.mapInArrow(_locate(window), schema), "stretches")
+
+    stretch = ["a", "b", "stretch"]
+    contents = cut_lineage(found.groupBy(*stretch).agg(F.count(F.lit(1)).alias("n")), "contents")
+    whole = contents.where("n > 1").select(*stretch, F.lit(None).cast("array<int>").alias("some"))
+    # Phrases with different surroundings, at least one of which is not settled yet.
+    differ = contents.groupBy("a", "b").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+    differ = differ.where("kinds > 1 and least = 1").select("a", "b")
+    edges = found.select(*stretch, "digests").join(differ, ["a", "b"], "left_semi")
+    edges = edges.groupBy(*stretch).agg(F.first("digests").alias("digests"), F.count(F.lit(1)).alias("n"))
+    windows = edges.select(*stretch, "n", F.posexplode("digests").alias("place", "digest"))
+    windows = cut_lineage(windows, "edge-windows")
+    twice = windows.groupBy("a", "b", "digest").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    partly = windows.where("n = 1").join(twice, ["a", "b", "digest"], "left_semi").groupBy(*stretch)
+    settled = whole.unionByName(partly.agg(F.collect_set("place").alias("some")))
+
+    runs = F.when(F.col("some").isNull(), F.array(F.struct("at", "size"))).otherwise(
+        F.transform("some", lambda i: F.struct((F.col("at") + i).alias("at"), F.lit(1).alias("size")))
     )
-    repeated = found.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("high", "low")
-    return found.join(repeated, ["high", "low"]).groupBy("doc_id", "_text_key").agg(F.collect_set("at").alias("starts"))
+    marked = found.drop("digests").join(settled, stretch).select("doc_id", "_text_key", runs.alias("runs"))
+    return marked.groupBy("doc_id", "_text_key").agg(F.flatten(F.collect_list("runs")).alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -194,9 +230,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     continue
                 split = split_words(text)
                 edges = np.zeros(len(split) + 1, np.int64)
-                at = at.to_numpy()
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + window, -1)
+                first, size = at.field("at").to_numpy(), at.field("size").to_numpy()
+                np.add.at(edges, first, 1)
+                np.add.at(edges, first + size + window - 1, -1)
                 stays = np.flatnonzero(np.cumsum(edges)[:-1] == 0).tolist()
                 out.append((len(split), len(split) - len(stays), b" ".join([split[i] for i in stays])))
             n, gone, texts = zip(*out) if out else ((), (), ())
