@@ -30,8 +30,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 #: In a band's bucket up to this size every two texts are compared.
 SMALL = 32
-#: In larger buckets all are compared with this many of the most central texts at first.
-HUBS = 8
+#: In larger buckets all are compared with this many of the most central texts in each round.
+HUBS = 2
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -142,37 +142,31 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
     In a small bucket all are compared.  In a large one all are compared with its most
     central nodes, those that meet the most others over all bands, such as the original
-    of many variants.  Nodes that find no link there elect their own centres, twice as
-    many each time, until each has a link in its bucket or has been compared with all
-    that have none.
+    of many variants.  Nodes without any link then elect centres among themselves, and so
+    on until a round finds no link.  The pairs of each round grow with the members, not
+    with their square.
     """
     sized = cut_lineage(
         members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "band"), "buckets"
     )
     small = sized.where(F.col("size") <= SMALL).select("band", "node")
     pairs = small.join(small.withColumnRenamed("node", "other"), "band").where("node < other")
-    links = [cut_lineage(_similar(pairs.select(*_ordered("node", "other")).distinct(), sets, similarity), "links")]
-    large = sized.where(F.col("size") > SMALL)
-    if large.isEmpty():
-        return links[0]
+    links = cut_lineage(_similar(pairs.select(*_ordered("node", "other")).distinct(), sets, similarity), "links")
     central = sized.groupBy("node").agg(F.sum("size").alias("met"))
-    large = cut_lineage(large.select("band", "node").join(central, "node"), "large-buckets")
-    open_nodes, hubs = large, HUBS
-    while not open_nodes.isEmpty():
+    large = cut_lineage(sized.where(F.col("size") > SMALL).select("band", "node").join(central, "node"), "large-buckets")
+    electors = large
+    while not electors.isEmpty():
         place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), "node"))
-        centres = open_nodes.withColumn("_place", place).where(F.col("_place") <= hubs).select("band", F.col("node").alias("hub"))
-        pairs = large.join(centres, "band").where("node != hub")
-        found = cut_lineage(_similar(pairs.select(*_ordered("node", "hub")).distinct(), sets, similarity), "links")
-        links.append(found)
-        ends = found.unionByName(found.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        reached = centres.join(ends.withColumnRenamed("src", "hub"), "hub").select("band", F.col("dst").alias("node"))
-        done = reached.unionByName(centres.withColumnRenamed("hub", "node")).distinct()
-        open_nodes = cut_lineage(open_nodes.join(done, ["band", "node"], "left_anti"), "open-nodes")
-        hubs *= 2
-    merged = links[0]
-    for more in links[1:]:
-        merged = merged.unionByName(more)
-    return merged
+        centres = electors.withColumn("_place", place).where(F.col("_place") <= HUBS).select("band", F.col("node").alias("hub"))
+        pairs = large.join(centres, "band").where("node != hub").select(*_ordered("node", "hub")).distinct()
+        found = cut_lineage(_similar(pairs, sets, similarity), "links")
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        linked = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
+        tried = centres.select(F.col("hub").alias("node"))
+        electors = cut_lineage(electors.join(linked.unionByName(tried).distinct(), "node", "left_anti"), "electors")
+    return links
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
