@@ -49,13 +49,18 @@ def phrase_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def chosen_phrases(a: np.ndarray, b: np.ndarray, window: int) -> np.ndarray:
     """For each window, the place of its phrase: the leftmost with the smallest hash."""
+    width, n = window - PHRASE + 1, len(a)
+    if n < width:
+        return np.zeros(0, np.int64)
     mixed = (a * np.uint64(0x9E3779B97F4A7C15)) ^ ((b + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F))
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    width = window - PHRASE + 1
-    if len(mixed) < width:
-        return np.zeros(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(mixed, width)
-    return np.arange(len(views)) + views.argmin(axis=1)
+    # Hash above, place below: minima over 1, 2, 4 ... phrases, then two that overlap.
+    least, span = (mixed & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64), 1
+    while 2 * span <= width:
+        least, span = np.minimum(least[:-span], least[span:]), 2 * span
+    windows = n - width + 1
+    least = np.minimum(least[:windows], least[width - span : width - span + windows])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -81,16 +86,17 @@ def _phrases(window: int):
 
 
 def _symbols(keys: np.ndarray) -> str:
-    """One character for each 16-bit word symbol, outside the surrogate range."""
-    return (keys.astype(np.uint32) + 0x10000).astype("<u4").tobytes().decode("utf-32-le")
+    """Four hexadecimal digits for each 16-bit word symbol.  The automaton looks through
+    the branches of a node one by one, so few letters make it fast."""
+    return keys.astype(">u2").tobytes().hex()
 
 
 def _automaton(a: list[int], b: list[int]) -> ahocorasick.Automaton:
     both = np.stack([np.array(a, np.int64), np.array(b, np.int64)], axis=1).view(np.uint64).astype(">u8")
     text = _symbols(np.frombuffer(both.tobytes(), ">u2"))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for i in range(0, len(text), PHRASE):
-        automaton.add_word(text[i : i + PHRASE])
+    for i in range(0, len(text), 4 * PHRASE):
+        automaton.add_word(text[i : i + 4 * PHRASE])
     automaton.make_automaton()
     return automaton
 
@@ -101,13 +107,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def _stretches(text: str, automaton, words: WordHashes, window: int) -> tuple | None:
+def _stretches(text: str | None, automaton, words: WordHashes, window: int) -> tuple | None:
     """The stretches of windows whose phrase the automaton finds: phrase keys, first
     window, number of windows, digest of the stretch, and digests of all their windows."""
     hashes = words.of(split_words(text))
     hit = np.zeros(len(hashes) + 1, bool)
     for end, _ in automaton.iter(_symbols(hashes & np.uint64(0xFFFF))):
-        hit[end - PHRASE + 1] = True
+        if end % 4 == 3:  # at the end of a word
+            hit[end // 4 - PHRASE + 1] = True
     a, b = phrase_keys(hashes)
     chosen = chosen_phrases(a, b, window)
     if not hit[chosen].any():
@@ -134,18 +141,19 @@ def _locate(window: int):
         words, shard, a, b, automaton = WordHashes(), None, [], [], None
         for batch in batches:
             found, owners = [], []
-            for row in batch.to_pylist():
-                if row["_shard"] != shard:
-                    shard, a, b, automaton = row["_shard"], [], [], None
-                if row["a"] is not None:
-                    a.append(row["a"])
-                    b.append(row["b"])
-                elif a and row["text"]:
+            columns = [batch[c].to_pylist() for c in ("_shard", "a", "b", "doc_id", "_text_key")]
+            for i, (own_shard, key_a, key_b, doc_id, text_key) in enumerate(zip(*columns)):
+                if own_shard != shard:
+                    shard, a, b, automaton = own_shard, [], [], None
+                if key_a is not None:
+                    a.append(key_a)
+                    b.append(key_b)
+                elif a:
                     automaton = automaton or _automaton(a, b)
-                    stretches = _stretches(row["text"], automaton, words, window)
+                    stretches = _stretches(batch["text"][i].as_py(), automaton, words, window)
                     if stretches:
                         found.append(stretches)
-                        owners.append((row["doc_id"], row["_text_key"], len(stretches[0])))
+                        owners.append((doc_id, text_key, len(stretches[0])))
             if found:
                 keys_a, keys_b, first, size, stretch, digests = (np.concatenate(x) for x in zip(*found))
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), _signed(digests))
