@@ -57,10 +57,13 @@ def training_rows(labels: DataFrame) -> DataFrame:
 
 
 def split_keywords(labels: DataFrame, holdout: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Distinct labelled keywords split into training and held-out keywords."""
+    """Distinct labelled keywords split into training and held-out keywords.
+
+    The split depends on keyword and seed alone, not on how the rows are partitioned.
+    """
+    place = F.pmod(F.xxhash64("keyword", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
     keywords = labels.select("keyword").distinct()
-    train, held = keywords.randomSplit([1.0 - holdout, holdout], seed=seed)
-    return train, held
+    return keywords.where(place >= holdout), keywords.where(~F.coalesce(place >= holdout, F.lit(False)))
 
 
 def predict_genres(model: PipelineModel, keywords: DataFrame, keyword_col: str = "keyword") -> DataFrame:
@@ -111,22 +114,30 @@ def load_genre_model(path: str) -> PipelineModel:
 SHARE_COLUMNS = ("tv_share", "movies_share", "sports_share", "kids_share", "entertainment_share")
 
 
-def viewing_segments(shares: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
+def viewing_segments(shares: DataFrame, k: int = 6, seed: int = 42, rounds: int = 20, tasks: int = 32) -> DataFrame:
     """Cluster contracts by their five category shares (k-means, fixed seed).
 
+    At most ``rounds`` rounds move the centres.  The rows are dealt to ``tasks`` tasks in a
+    fixed order and the segments are numbered by their centres, so the same data give
+    the same segments under any session settings.
+
     Contracts without a positive total have no shares and form segment ``-1``.
     Each segment is named by the category with the largest mean share.
     """
     usable = shares.where(F.col("total") > 0).select(
         "contract", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SHARE_COLUMNS]
     )
-    assembled = VectorAssembler(inputCols=list(SHARE_COLUMNS), outputCol="features").transform(usable)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20, tol=1e-4).fit(assembled)
-    labelled = model.transform(assembled).select("contract", "segment", *SHARE_COLUMNS)
+    dealt = usable.repartition(tasks, "contract").sortWithinPartitions("contract", *SHARE_COLUMNS)
+    assembled = VectorAssembler(inputCols=list(SHARE_COLUMNS), outputCol="features").transform(dealt)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=rounds, tol=1e-4).fit(assembled)
+    found = [[round(float(x), 9) for x in centre] for centre in model.clusterCenters()]
+    number = {i: n for n, i in enumerate(sorted(range(len(found)), key=found.__getitem__, reverse=True))}
+    segment = F.element_at(F.array(*[F.lit(number[i]) for i in range(len(found))]), F.col("cluster") + 1)
+    labelled = model.transform(assembled).withColumn("segment", segment).select("contract", "segment", *SHARE_COLUMNS)
     names = [vocab.CATEGORY_LABELS[c.replace("_share", "")] for c in SHARE_COLUMNS]
     centres = [
-        (i, names[max(range(len(centre)), key=lambda j: centre[j])], *[float(x) for x in centre])
-        for i, centre in enumerate(model.clusterCenters())
+        (number[i], names[max(range(len(centre)), key=lambda j: centre[j])], *centre)
+        for i, centre in enumerate(found)
     ]
     centre_df = shares.sparkSession.createDataFrame(
         centres, ["segment", "segment_label", *[f"centre_{c}" for c in SHARE_COLUMNS]]

@@ -108,7 +108,7 @@ def _calls_for_batch(backend: Backend, run_id: str, batch: list[str], max_attemp
         try:
             reply = backend(list(batch))
         except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"[:1000]
+            error = f"{type(exc).__name__}: {exc}"
         rows.append((_call_id(run_id, batch, attempt), run_id, datetime.now(), list(batch), attempt, reply, error))
         if error is None and _usable(reply):
             break
@@ -161,19 +161,18 @@ def classify_keywords_live(
     run_id: str,
     batch_size: int = vocab.MODEL_BATCH_SIZE,
     max_attempts: int = 3,
-    partitions: int | None = None,
+    partitions: int = 8,
     threads: int = 4,
 ) -> DataFrame:
     """Model calls for the distinct non-null values of ``keywords.keyword``.
 
     Each distinct keyword is sent in exactly one batch (plus its retries); an
-    empty input makes no call.  ``partitions`` (default: the session's shuffle
-    partitions) times ``threads`` bounds the calls in flight.
+    empty input makes no call.  ``partitions`` times ``threads`` bounds the calls
+    in flight, whatever the session's settings.
     """
-    spark = keywords.sparkSession
-    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
-    spread = distinct.repartition(count, "keyword").sortWithinPartitions("keyword")
+    # A range partitioning with its own number is neither dropped nor merged by the optimiser.
+    spread = distinct.repartitionByRange(partitions, "keyword").sortWithinPartitions("keyword")
     return spread.mapInPandas(
         _classify_partition(backend_factory, run_id, batch_size, max_attempts, threads), CALL_SCHEMA
     )

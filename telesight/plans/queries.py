@@ -433,17 +433,22 @@ def viewing_profile_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams over the stored tables
 #
-# Each job streams the table file of the data root through its streaming plan,
+# Each job streams the stored table of the data root through its streaming plan,
 # with progress, state and output in a new folder under the checkpoint root,
 # and returns the published table once every file present is consumed.
 
 
+def _stream_path(root: str, table: str) -> str:
+    """The table as a pattern, which a stream reads alike whether it is a file or a folder of files."""
+    return f"{root.rstrip('/')}/{table}.parque[t]"
+
+
 def _viewing_source(spark: SparkSession, root: str) -> DataFrame:
-    return ST.viewing_stream(spark, root, glob=f"{catalog.VIEWING_LOG}.parquet")
+    return ST.viewing_stream(spark, _stream_path(root, catalog.VIEWING_LOG))
 
 
 def _search_source(spark: SparkSession, root: str) -> DataFrame:
-    return ST.search_stream(spark, root, glob=f"{catalog.SEARCH_LOG}.parquet")
+    return ST.search_stream(spark, _stream_path(root, catalog.SEARCH_LOG))
 
 
 def streaming_viewing_profile(spark: SparkSession, root: str) -> DataFrame:

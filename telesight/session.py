@@ -14,8 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reliable checkpoints and the scratch tables of iterative and stateful jobs go
     there, because every executor can reach it and it survives executor loss.
-    When the session names no checkpoint folder, a folder inside the session's
-    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
+    A local session that names none uses a folder inside its warehouse; on a cluster a
+    missing folder is an error, because executors cannot read each other's disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_telesight_checkpoints"
     sc.setCheckpointDir(configured)

@@ -42,7 +42,7 @@ def read_search_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw search frame from the daily entries under ``root``.
 
     Each entry is a file or a folder named ``yyyyMMdd`` (optionally ``.parquet``);
-    other entries are ignored.  The day comes from each row's own path, never from
+    other entries, and names that are no date, are ignored.  The day comes from each row's own path, never from
     listing order, and columns are matched by name against a declared schema.
     """
     base = root.rstrip("/")
@@ -52,7 +52,7 @@ def read_search_files(spark: SparkSession, root: str) -> DataFrame:
         .parquet(f"{base}/{DAY_ENTRY_GLOB}")
         .withColumn("source_day", F.regexp_extract(F.col("_metadata.file_path"), DAY_ENTRY_PATTERN, 1))
     )
-    return raw.where(F.col("source_day") != "").select(*SEARCH_COLUMNS)
+    return raw.where(source_day_date(F.col("source_day")).isNotNull()).select(*SEARCH_COLUMNS)
 
 
 def with_period(search: DataFrame) -> DataFrame:

@@ -38,9 +38,26 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _strings(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def escaped(df: DataFrame) -> DataFrame:
+    """Text that starts with a backslash gets another, so it is never taken for a null."""
+    slash = F.lit("\\")
+    return df.withColumns({c: F.when(F.col(c).startswith(slash), F.concat(slash, F.col(c))).otherwise(F.col(c)) for c in _strings(df)})
+
+
+def unescaped(df: DataFrame) -> DataFrame:
+    """Undo :func:`escaped`."""
+    return df.withColumns({
+        c: F.when(F.col(c).startswith(F.lit("\\\\")), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)) for c in _strings(df)
+    })
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """CSV with a header, read back exactly as written by :func:`write_csv`."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return unescaped(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path))
 
 
 def read_period_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -49,11 +66,12 @@ def read_period_csv(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     The month comes from each row's own folder name, so listing order never matters,
     and entries that are not such folders are ignored.
     """
-    return (
+    stored = (
         spark.read.options(**CSV_READ_OPTIONS).schema(schema)
         .csv(f"{root.rstrip('/')}/period=[0-9][0-9][0-9][0-9][0-9][0-9]")
         .withColumn("period", F.regexp_extract(F.col("_metadata.file_path"), r"/period=([0-9]{6})/", 1))
     )
+    return unescaped(stored)
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:

@@ -96,9 +96,13 @@ def run_keyed_stream(
     table = SnapshotTable(spark, paths.table(table_name), keys)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, version=batch_id + 1)
-        if after_batch is not None:
-            after_batch(batch, batch_id, table)
+        batch.persist()  # else each use would repeat the stateful stage
+        try:
+            table.upsert(batch, version=batch_id + 1)
+            if after_batch is not None:
+                after_batch(batch, batch_id, table)
+        finally:
+            batch.unpersist()
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -199,29 +203,17 @@ def top_keyword_stream(search: DataFrame, paths: StreamPaths, trigger: dict | No
     return top_table
 
 
-def keyword_counts_hourly_stream(
-    search: DataFrame,
-    paths: StreamPaths,
-    lateness: str = "3 days",
-    trigger: dict | None = None,
-) -> SnapshotTable:
-    """Searches per keyword and hourly event-time window.
-
-    The watermark keeps a window's state until ``lateness`` past the latest event
-    time seen, so events up to that late still update their own hour; the table
-    keeps every window after its state is dropped.  Event times are wall-clock
-    values; watermark and windows use them read in the session time zone and the
-    window start is given back as wall-clock time, so hours align exactly when
-    the session zone's offset is a whole number of hours (for example UTC).
+def keyword_counts_hourly_stream(search: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> SnapshotTable:
+    """Searches per keyword and hour of the event time, as stored.
+
+    There is no watermark: client clocks may be wrong, and one event dated ahead would
+    make a watermark drop all that follow.  The running counts stay in the state store,
+    one for each hour and keyword; keep them in RocksDB on a cluster.
     """
-    rows = search.where(F.col("event_time").isNotNull() & F.col("keyword").isNotNull()).withColumn(
-        "event_instant", F.col("event_time").cast("timestamp")
-    )
     hourly = (
-        rows.withWatermark("event_instant", lateness)
-        .groupBy(F.window("event_instant", "1 hour"), "keyword")
+        search.where(F.col("event_time").isNotNull() & F.col("keyword").isNotNull())
+        .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "keyword")
         .agg(F.count(F.lit(1)).alias("searches"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "keyword", "searches")
     )
     return run_keyed_stream(hourly, ["window_start", "keyword"], paths, "hourly", None, trigger)
 
