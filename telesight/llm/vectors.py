@@ -124,14 +124,20 @@ def first_lists(nodes: DataFrame, width: int, count: int, seed: int, explore: fl
     return _measured(ordered.mapInArrow(_close_in_bucket(explore), "src long, dst long").distinct(), nodes, explore)
 
 
-def descend(edges: DataFrame, nodes: DataFrame, explore: float) -> DataFrame:
+def descend(edges: DataFrame, nodes: DataFrame, explore: float, cosine: float) -> DataFrame:
     """One round: measure each vector with the neighbours of its ``NEIGHBOURS`` nearest.
-    Returns the edges that are new."""
+    Returns the edges that are new.
+
+    A vector whose list is full of links searches no further: its links are counted in its
+    whole component.
+    """
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "cosine"))
     nearest = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("cosine"), "dst"))
-    lists = both.withColumn("_place", nearest).where(F.col("_place") <= NEIGHBOURS).select("src", "dst")
+    lists = both.withColumn("_place", nearest).where(F.col("_place") <= NEIGHBOURS)
+    links = F.count_if(F.col("cosine") >= cosine).over(Window.partitionBy("src"))
+    lists = lists.select("src", "dst", links.alias("_links"))
     onward = lists.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
-    pairs = lists.join(onward, "dst").select(F.least("src", "next").alias("src"), F.greatest("src", "next").alias("dst"))
+    pairs = lists.where(F.col("_links") < NEIGHBOURS).join(onward, "dst").select(F.least("src", "next").alias("src"), F.greatest("src", "next").alias("dst"))
     fresh = pairs.where("src < dst").distinct().join(edges.select("src", "dst"), ["src", "dst"], "left_anti")
     return _measured(fresh, nodes, explore)
 
@@ -206,7 +212,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, explore: float = EX
         edges = cut_lineage(first_lists(nodes, shape["width"], shape["n"], seed, explore), "neighbours")
         known = edges.count()
         while known:
-            fresh = cut_lineage(descend(edges, nodes, explore), "neighbours")
+            fresh = cut_lineage(descend(edges, nodes, explore, cosine), "neighbours")
             found = fresh.count()
             edges, known = edges.unionByName(fresh), known + found
             if found <= 0.01 * known:
