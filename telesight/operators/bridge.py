@@ -35,34 +35,35 @@ def merge_open_links(stored_open: DataFrame | None, batch: DataFrame) -> DataFra
     """Open links after applying a batch of link rows on top of the stored open links.
 
     A batch row replaces any stored row of the same ``link_id``; a closed row
-    therefore removes its link.  The current bridge is :func:`current_links` of
+    therefore removes its link, also one that the same batch opens.  The current bridge is :func:`current_links` of
     the result, so applying the history in batches gives the same table as one
     pass.
     """
     rows = batch.select("link_id", "contract", "user_id", "linked_at", "unlinked_at")
+    closed = rows.where(F.col("unlinked_at").isNotNull()).select("link_id")
+    opened = open_links(rows).join(closed, "link_id", "left_anti").select(*rows.columns)
     if stored_open is None:
-        merged = rows
-    else:
-        kept = stored_open.select(*rows.columns).join(rows.select("link_id"), "link_id", "left_anti")
-        merged = kept.unionByName(rows)
-    return open_links(merged)
+        return opened
+    kept = stored_open.select(*rows.columns).join(rows.select("link_id"), "link_id", "left_anti")
+    return kept.unionByName(opened)
 
 
 def unified_profile(profile: DataFrame, bridge: DataFrame, shift: DataFrame, s1: str = "t6", s2: str = "t7") -> DataFrame:
     """One row per non-null contract of the viewing profile with its search interest.
 
     The bridge is unique per contract and the shift unique per user, so both left
-    joins keep exactly one row per contract.
+    joins keep exactly one row per contract.  Users are looked up for linked contracts
+    only: contracts without an account never meet on a null user.
     """
     viewers = profile.where(F.col("contract").isNotNull()).select("contract", "active", "most_watch", "taste")
-    links = bridge.select("contract", "user_id")
+    links = bridge.where(F.col("user_id").isNotNull()).select("contract", "user_id")
     trends = shift.where(F.col("user_id").isNotNull()).select(
         "user_id",
         F.col(f"category_{s1}").alias("category_t6"),
         F.col(f"category_{s2}").alias("category_t7"),
         "trending_type",
     )
-    return viewers.join(links, "contract", "left").join(trends, "user_id", "left").select(
+    return viewers.join(links.join(trends, "user_id", "left"), "contract", "left").select(
         "contract", "active", "most_watch", "taste", "user_id", "category_t6", "category_t7", "trending_type"
     )
 
@@ -71,17 +72,15 @@ def bridge_coverage(profile: DataFrame, bridge: DataFrame, search: DataFrame, sh
     """How many profiled contracts are linked, have searches, and have an interest shift.
 
     Each join is unique on its key (bridge per contract, searchers and shift per
-    user), so one pass of left joins and a single aggregate gives all counts.
+    user), so one pass of left joins and a single aggregate gives all counts.  Users are
+    looked up for linked contracts only.
     """
     contracts = profile.where(F.col("contract").isNotNull()).select("contract")
     links = bridge.where(F.col("user_id").isNotNull()).select("contract", "user_id")
     searchers = search.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("searched", F.lit(True))
     returning = shift.select("user_id").distinct().withColumn("returned", F.lit(True))
-    flags = (
-        contracts.join(links, "contract", "left")
-        .join(searchers, "user_id", "left")
-        .join(returning, "user_id", "left")
-    )
+    accounts = links.join(searchers, "user_id", "left").join(returning, "user_id", "left")
+    flags = contracts.join(accounts, "contract", "left")
     return flags.agg(
         F.count(F.lit(1)).alias("contracts"),
         F.count("user_id").alias("linked"),
