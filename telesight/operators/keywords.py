@@ -3,7 +3,7 @@ clusters of one-character typos."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telesight.functions.text import normal_form_udf
@@ -68,42 +68,51 @@ def monthly_top_title_normalized(search: DataFrame) -> DataFrame:
     )
 
 
+def text_key(text: Column) -> Column:
+    """16 bytes that stand for a text of any length in shuffles."""
+    return F.unhex(F.md5(text))
+
+
 def spelling_edges(nodes: DataFrame) -> DataFrame:
-    """Edges between nodes at Levenshtein distance exactly 1, without comparing all pairs.
+    """Edges between the keys of nodes at Levenshtein distance exactly 1, without comparing
+    all pairs.  ``nodes`` holds ``node`` and its :func:`text_key` as ``id``.
 
     A node of length L has L single-character deletions.  Two nodes of equal
     length differ by one substitution exactly when they share the deletion at
     the same position; all members of such a group are mutually linked, so each
     is linked to the group's smallest member (a star, same components).  A node
     is one insertion away from another exactly when one of its deletions equals
-    that node, which is an equi-join of deletions against nodes.
+    that node, which is an equi-join of deletions against nodes.  Only keys are
+    shuffled, so a long keyword costs its length, not the square of it.
     """
     deletions = nodes.select(
-        "node",
+        "id",
         F.posexplode(F.expr(
             "transform(sequence(0, char_length(node) - 1), i -> concat(substr(node, 1, i), substr(node, i + 2)))"
         )).alias("pos", "deleted"),
-    )
-    substitution_groups = deletions.groupBy("pos", "deleted").agg(F.min("node").alias("centre"))
+    ).withColumn("deleted", text_key(F.col("deleted")))
+    substitution_groups = deletions.groupBy("pos", "deleted").agg(F.min("id").alias("centre"))
     substitutions = deletions.join(substitution_groups, ["pos", "deleted"]).where(
-        F.col("node") != F.col("centre")
-    ).select(F.col("node").alias("src"), F.col("centre").alias("dst"))
-    insertions = deletions.join(nodes.select(F.col("node").alias("deleted")), "deleted").select(
-        F.col("node").alias("src"), F.col("deleted").alias("dst")
+        F.col("id") != F.col("centre")
+    ).select(F.col("id").alias("src"), F.col("centre").alias("dst"))
+    insertions = deletions.join(nodes.select(F.col("id").alias("deleted")), "deleted").select(
+        F.col("id").alias("src"), F.col("deleted").alias("dst")
     )
     return substitutions.unionByName(insertions).distinct()
 
 
 def keyword_spelling_clusters(search: DataFrame, min_chars: int = MIN_CLUSTER_CHARS) -> DataFrame:
-    """Clusters of normal forms linked through chains of one-character edits."""
+    """Clusters of normal forms linked through chains of one-character edits, named by
+    their smallest member."""
     forms = normal_forms(search)
     nodes = (
         forms.select(F.col("normal_form").alias("node"))
         .where(F.char_length("node") >= min_chars)
         .distinct()
+        .withColumn("id", text_key(F.col("node")))
     )
-    components = connected_components(nodes.select(F.col("node").alias("id")), spelling_edges(nodes))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return components.join(sizes, "component").select(
-        F.col("vertex").alias("normal_form"), F.col("component").alias("cluster"), "cluster_size"
-    )
+    nodes = cut_lineage(nodes, "normal-forms")
+    components = connected_components(nodes.select("id"), spelling_edges(nodes)).withColumnRenamed("vertex", "id")
+    members = nodes.join(components, "id")
+    clusters = members.groupBy("component").agg(F.min("node").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(clusters, "component").select(F.col("node").alias("normal_form"), "cluster", "cluster_size")
