@@ -4,8 +4,9 @@ State is a Parquet table of per-contract, per-day category totals partitioned
 by ``event_date``.  Processing a batch of days overwrites exactly those day
 partitions (dynamic partition overwrite), so a day submitted again replaces its
 earlier totals instead of adding to them.  A second table, written after the
-state of a batch, records the days processed; after a stop, the next run reads
-that record and processes only the days still missing.  The published
+state of a batch, records the days processed and whether they had any records;
+after a stop, the next run reads that record and processes only the days still
+missing.  Totals of a day that was sent again without records no longer count.  The published
 profile is recomputed from the state of the range.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from telesight import vocab
@@ -74,8 +75,11 @@ class IncrementalProfile:
             return []
         records = V.categorized(flatten(raw.where(F.col("source_file").isin([f"{d}.json" for d in wanted]))))
         daily = V.daily_totals(records).drop("records")
-        sinks.write_parquet_partitions(daily, self.state_path, "event_date")
-        marks = self.spark.createDataFrame([(d,) for d in wanted], "day string").withColumn(
+        seen = Observation()
+        found = F.collect_set(F.date_format("event_date", "yyyyMMdd")).alias("days")
+        sinks.write_parquet_partitions(daily.observe(seen, found), self.state_path, "event_date")
+        filled = set(seen.get["days"] or [])
+        marks = self.spark.createDataFrame([(d, d in filled) for d in wanted], "day string, has_records boolean").withColumn(
             "processed_at", F.current_timestamp()
         )
         sinks.write_parquet_partitions(marks, self.processed_path, "day")
@@ -93,7 +97,11 @@ class IncrementalProfile:
         if not path_exists(self.spark, self.state_path):
             return V.daily_totals(V.categorized(flatten(self.spark.createDataFrame([], _RAW_SCHEMA)))).drop("records")
         state = self.spark.read.parquet(self.state_path)
-        in_range = [f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in self.days]
+        empty = set()
+        if path_exists(self.spark, self.processed_path):
+            marks = self.spark.read.schema("day string, has_records boolean").parquet(self.processed_path)
+            empty = {r["day"] for r in marks.where("not has_records").collect()}
+        in_range = [f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in self.days if d not in empty]
         return state.where(F.col("event_date").cast("string").isin(in_range))
 
     def publish(self) -> DataFrame:

@@ -6,8 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from telesight.operators import learning, live
+from telesight.operators import bridge, keywords, learning, live, viewing
 from telesight.plans import queries
+from telesight.plans.incremental import IncrementalProfile
 from telesight.sources import search as search_source
 from telesight.sources import sinks, tables
 from telesight.streaming import jobs
@@ -68,3 +69,33 @@ def test_days_that_are_no_date_are_ignored(spark, tmp_dir):
     for day in ("20220601", "20229999"):
         spark.createDataFrame([("a", None, "1", "x", "web", "4g")], search_source.SEARCH_SCHEMA).write.parquet(f"{tmp_dir}/{day}")
     assert [r.source_day for r in search_source.read_search_files(spark, tmp_dir).collect()] == ["20220601"]
+
+
+def test_link_opened_and_closed_in_one_batch_is_closed(spark):
+    schema = "link_id long, contract string, user_id string, linked_at timestamp_ntz, unlinked_at timestamp_ntz"
+    day = datetime.datetime(2022, 6, 1)
+    batch = [(1, "a", "u", day, None), (1, "a", "u", day, day), (2, "b", "v", day, None)]
+    merged = bridge.merge_open_links(None, spark.createDataFrame(batch, schema))
+    assert [r.contract for r in merged.collect()] == ["b"]
+    again = bridge.merge_open_links(merged, spark.createDataFrame([(2, "b", "v", day, day), (3, "b", "w", day, None)], schema))
+    assert [r.user_id for r in again.collect()] == ["w"]
+
+
+def test_day_sent_again_without_records_loses_its_totals(spark, data_root, tmp_dir):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "viewing_log.parquet"))
+    job = IncrementalProfile(spark, tmp_dir)
+    job.process(raw, job.days)
+    left = raw.where(F.col("source_file") != "20220405.json")
+    job.process(left, ["20220405"])
+    assert rows(job.publish()) == rows(viewing.viewing_profile(left))
+    job.process(raw, ["20220405"])
+    assert rows(job.publish()) == rows(viewing.viewing_profile(raw))
+
+
+def test_spelling_clusters_are_chains_of_single_edits(spark):
+    words = ["naruto", "narutoo", "narito", "boruto", "x" * 3000, "x" * 3001, "frozen", "frozen", None, "abcd", "abce"]
+    search = spark.createDataFrame([(w,) for w in words], "keyword string")
+    found = {r.normal_form[:9]: (r.cluster[:9], r.cluster_size) for r in keywords.keyword_spelling_clusters(search).collect()
+             if len(r.normal_form) < 3001}
+    assert found == {"naruto": ("narito", 3), "narutoo": ("narito", 3), "narito": ("narito", 3), "boruto": ("boruto", 1),
+                     "x" * 9: ("x" * 9, 2), "frozen": ("frozen", 1)}
