@@ -5,6 +5,8 @@ coordinate of the signature keeps the dart that arrives first, so two texts agre
 coordinate with the probability of their weighted Jaccard similarity, and a text needs
 about ``k log k`` darts however long it is.  Bands of the signature bring likely pairs
 together, the true similarity is computed for each pair, and linked texts form a group.
+In large buckets central texts join most members first; then only members of different
+groups are compared, block by block.
 
 Texts with the same shingles are one node from the start, so copies cost nothing.
 """
@@ -30,8 +32,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 #: In a band's bucket up to this size every two texts are compared.
 SMALL = 32
-#: In larger buckets all are compared with this many of the most central texts in each round.
+#: In larger buckets all are compared with this many of the most central texts first.
 HUBS = 2
+#: Most texts and shingles, on average, in a block of a large bucket; shingles in a matrix.
+BLOCK, BLOCK_SHINGLES, WIDTH = 512, 1 << 22, 4096
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -137,36 +141,70 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(F.col("_common") / joined >= similarity).select("src", "dst")
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between the nodes that share a bucket (``band, node``).
-
-    In a small bucket all are compared.  In a large one all are compared with its most
-    central nodes, those that meet the most others over all bands, such as the original
-    of many variants.  Nodes without any link then elect centres among themselves, and so
-    on until a round finds no link.  The pairs of each round grow with the members, not
-    with their square.
+def _links(small: DataFrame, large: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between nodes that share a bucket: all links within ``small`` buckets, and in
+    ``large`` ones those to the most central nodes, which meet the most others over all
+    bands, such as the original of many variants."""
+    pairs = small.join(small.select("band", F.col("node").alias("other")), "band").where("node < other")
+    central = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), "node"))
+    met = large.groupBy("node").agg(F.sum("size").alias("met"))
+    hubs = large.join(met, "node").withColumn("_place", central).where(F.col("_place") <= HUBS)
+    spokes = large.join(hubs.select("band", F.col("node").alias("hub")), "band").where("node != hub")
+    both = pairs.select(*_ordered("node", "other")).unionByName(spokes.select(*_ordered("node", "hub")))
+    return cut_lineage(_similar(both.distinct(), sets, similarity), "links")
+
+
+def common_shingles(sets: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``rows`` shares with each of ``columns``; no place is in both."""
+    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
+    _, shingle, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = times[shingle] > 1
+    owner, shingle = owner[shared], (np.cumsum(times > 1) - 1)[shingle[shared]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    common = np.zeros((len(rows), len(columns)), np.float32)
+    for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, WIDTH):
+        part = slice(*np.searchsorted(shingle, [start, start + WIDTH]))
+        holds = np.zeros((len(sets), WIDTH), np.float32)
+        holds[owner[part], shingle[part] - start] = 1
+        common += holds[rows] @ holds[columns].T
+    return common
+
+
+def _joined_groups(similarity: float):
+    """Task function for two blocks of a bucket: the pairs of groups that a link joins."""
+
+    def run(table: pa.Table) -> pa.Table:
+        group = table["component"].combine_chunks().dictionary_encode()
+        sets, aside = table["shingles"].combine_chunks(), table["aside"].to_numpy()
+        rows, columns = np.flatnonzero(aside), np.flatnonzero(~aside)
+        size, own = np.diff(sets.offsets.to_numpy()), group.indices.to_numpy()
+        common = common_shingles(sets, rows, columns).astype(np.float64)
+        near = common / (size[rows, None] + size[columns] - common) >= similarity
+        i, j = np.nonzero(near & (own[rows, None] != own[columns]))
+        found = np.unique(np.stack([own[rows[i]], own[columns[j]]]), axis=1)
+        return pa.table({"src": group.dictionary.take(pa.array(found[0])), "dst": group.dictionary.take(pa.array(found[1]))})
+
+    return run
+
+
+def links_between_groups(large: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of groups (``src, dst``) with a link between them inside a large bucket.
+
+    All members outside a bucket's largest group are compared with all members.  Both sides
+    are cut into blocks, and a task compares two blocks by matrix products, so the rows
+    that are shuffled grow with the members times the blocks, not with the pairs.
     """
-    sized = cut_lineage(
-        members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "band"), "buckets"
-    )
-    small = sized.where(F.col("size") <= SMALL).select("band", "node")
-    pairs = small.join(small.withColumnRenamed("node", "other"), "band").where("node < other")
-    links = cut_lineage(_similar(pairs.select(*_ordered("node", "other")).distinct(), sets, similarity), "links")
-    central = sized.groupBy("node").agg(F.sum("size").alias("met"))
-    large = cut_lineage(sized.where(F.col("size") > SMALL).select("band", "node").join(central, "node"), "large-buckets")
-    electors = large
-    while not electors.isEmpty():
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), "node"))
-        centres = electors.withColumn("_place", place).where(F.col("_place") <= HUBS).select("band", F.col("node").alias("hub"))
-        pairs = large.join(centres, "band").where("node != hub").select(*_ordered("node", "hub")).distinct()
-        found = cut_lineage(_similar(pairs, sets, similarity), "links")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        linked = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
-        tried = centres.select(F.col("hub").alias("node"))
-        electors = cut_lineage(electors.join(linked.unionByName(tried).distinct(), "node", "left_anti"), "electors")
-    return links
+    rows = large.select("band", "node", "n_shingles").join(groups.withColumnRenamed("vertex", "node"), "node")
+    parts = rows.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("long"))
+    blocks = F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("long") / BLOCK_SHINGLES)).cast("int")
+    mixed = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), blocks.alias("blocks"), F.count(F.lit(1)).alias("kinds"))
+    rows = rows.join(mixed.where("kinds > 1"), "band")
+    own, every = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    aside = rows.where("component != main").select("band", "node", "component", F.lit(True).alias("aside"), own.alias("x"), every.alias("y"))
+    whole = rows.select("band", "node", "component", F.lit(False).alias("aside"), every.alias("x"), own.alias("y"))
+    met = aside.unionByName(whole).join(sets, "node").select("band", "x", "y", "aside", "component", "shingles")
+    return met.groupBy("band", "x", "y").applyInArrow(_joined_groups(similarity), "src binary, dst binary").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -183,9 +221,10 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     signed = cut_lineage(
         rows.mapInArrow(_sign, "doc_id long, text_key long, node binary, bands array<long>, n_shingles long"), "signatures"
     )
-    nodes = signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    members = nodes.where("bands is not null").select("node", F.explode("bands").alias("band"))
-    shared = cut_lineage(members.join(members.groupBy("band").count().where("count > 1"), "band").select("band", "node"), "members")
+    nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
+    members = nodes.where("bands is not null").select("node", "n_shingles", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = cut_lineage(members.join(sizes, "band"), "members")
     # One text for each node that shares a bucket.
     one = F.min(F.struct("doc_id", "text_key")).alias("one")
     chosen = signed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(one)
@@ -193,8 +232,13 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     same = (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     texts = rows.join(chosen, same).select("node", "text").dropDuplicates(["node"])
     sets = cut_lineage(texts.mapInArrow(_shingle_sets, "node binary, shingles array<long>"), "shingles")
-    links = _links(shared, sets, similarity)
-    groups = connected_components(nodes.select(F.col("node").alias("id")), links)
+    small, large = shared.where(F.col("size") <= SMALL), shared.where(F.col("size") > SMALL)
+    groups = connected_components(nodes.select(F.col("node").alias("id")), _links(small, large, sets, similarity))
+    if not large.isEmpty():
+        groups = cut_lineage(groups, "groups")
+        between = cut_lineage(links_between_groups(large, groups, sets, similarity), "links-between")
+        merged = connected_components(groups.select(F.col("component").alias("id")), between)
+        groups = groups.join(merged.toDF("component", "whole"), "component").select("vertex", F.col("whole").alias("component"))
     named = signed.select("doc_id", "text_key", "node").join(groups.withColumnRenamed("vertex", "node"), "node")
     sizes = named.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return named.join(sizes, "component").select(

@@ -9,6 +9,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -84,6 +85,35 @@ def test_large_group_of_variants_finds_its_original(spark):
     assert {r.group_id for r in found} == {0}
 
 
+def test_variants_group_as_comparing_all_pairs_does(spark):
+    """More variants than a small bucket holds; many are linked only through one another."""
+    random, base = np.random.default_rng(11), words(6, 300).split()
+    texts = []
+    for i in range(120):
+        changed = list(base if i % 3 else texts[int(random.integers(len(texts)))][1].split() if texts else base)
+        for j in random.integers(300, size=int(random.integers(4, 12))):
+            changed[j] = f"new{i}x{j}"
+        texts.append((i, " ".join(changed)))
+    sets = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in (t.split() for _, t in texts)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) / len(a | b) >= 0.8 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 1 and max(collections.Counter(group).values()) > 2
+    found = neardup.group_near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+
+
+def test_common_shingles_equal_set_intersections(monkeypatch):
+    monkeypatch.setattr(neardup, "WIDTH", 7)
+    random = np.random.default_rng(3)
+    sets = [np.unique(random.integers(40, size=n)) for n in (0, 1, 20, 30, 60)]
+    common = neardup.common_shingles(pa.array(sets, pa.list_(pa.int64())), np.array([0, 2, 3]), np.array([1, 4]))
+    assert common.tolist() == [[len(np.intersect1d(sets[i], sets[j])) for j in (1, 4)] for i in (0, 2, 3)]
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     elements = np.arange(1, 401, dtype=np.uint64) * np.uint64(7919)
     a, b = np.full(400, 2.5), np.full(400, 1.5)
