@@ -1,8 +1,9 @@
 """Named jobs over a data root.
 
 Every function takes ``(spark, root)``, reads the tables ``<root>/<name>.parquet``
-it needs and returns a lazy DataFrame.  Defaults follow the service: viewing
-range 2022-04-01 to 2022-04-30, search months 202206 and 202207.
+it needs and returns a lazy DataFrame.  Jobs over a day range take ``start`` and ``end``
+(``yyyyMMdd``), jobs that compare two months take ``periods``, top lists take ``k``.
+Defaults follow the service: 2022-04-01 to 2022-04-30, months 202206 and 202207.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ from telesight.streaming import jobs as ST
 # ---------------------------------------------------------------- viewing
 
 
-def viewing_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per contract: time per category, activity level, favourite and taste (April)."""
-    return V.viewing_profile(catalog.viewing_log(spark, root))
+def viewing_profile(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
+    """Per contract: time per category, activity level, favourite and taste (default range April)."""
+    return V.viewing_profile(catalog.viewing_log(spark, root), start, end)
 
 
 def monthly_viewing_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -52,19 +55,25 @@ def monthly_activity_shift(spark: SparkSession, root: str) -> DataFrame:
     return VR.monthly_activity_shift(monthly_viewing_profile(spark, root))
 
 
-def active_days(spark: SparkSession, root: str) -> DataFrame:
+def active_days(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
     """Distinct active days per contract over the default range."""
-    return V.active_days(catalog.viewing_log(spark, root))
+    return V.active_days(catalog.viewing_log(spark, root), start, end)
 
 
-def active_days_histogram(spark: SparkSession, root: str) -> DataFrame:
+def active_days_histogram(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
     """Contracts per number of active days around the activity threshold."""
-    return V.active_days_histogram(catalog.viewing_log(spark, root))
+    return V.active_days_histogram(catalog.viewing_log(spark, root), start, end)
 
 
-def duration_by_category(spark: SparkSession, root: str) -> DataFrame:
+def duration_by_category(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
     """Viewing time and records per contract and category, long form."""
-    return V.duration_by_category(catalog.viewing_log(spark, root))
+    return V.duration_by_category(catalog.viewing_log(spark, root), start, end)
 
 
 def daily_category_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -87,29 +96,39 @@ def category_share_per_contract(spark: SparkSession, root: str) -> DataFrame:
     return V.category_share_per_contract(viewing_profile(spark, root))
 
 
-def contract_count(spark: SparkSession, root: str) -> DataFrame:
-    """Contracts in the April profile, and whether the null-contract row exists."""
-    return VR.contract_count(viewing_profile(spark, root))
+def contract_count(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
+    """Contracts in the viewing profile, and whether the null-contract row exists."""
+    return VR.contract_count(viewing_profile(spark, root, start, end))
 
 
-def activity_share(spark: SparkSession, root: str) -> DataFrame:
+def activity_share(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
     """Contracts and percentage per activity level (High, Low)."""
-    return VR.activity_share(viewing_profile(spark, root))
+    return VR.activity_share(viewing_profile(spark, root, start, end))
 
 
-def category_consumption(spark: SparkSession, root: str) -> DataFrame:
+def category_consumption(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
     """Total viewing time per content category over all contracts, ranked."""
-    return VR.category_consumption(viewing_profile(spark, root))
+    return VR.category_consumption(viewing_profile(spark, root, start, end))
 
 
-def favourite_distribution(spark: SparkSession, root: str) -> DataFrame:
+def favourite_distribution(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
     """Contracts per favourite category, with their share."""
-    return VR.favourite_distribution(viewing_profile(spark, root))
+    return VR.favourite_distribution(viewing_profile(spark, root, start, end))
 
 
-def taste_distribution(spark: SparkSession, root: str) -> DataFrame:
+def taste_distribution(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
     """Contracts per taste string, with the number of categories it names."""
-    return VR.taste_distribution(viewing_profile(spark, root))
+    return VR.taste_distribution(viewing_profile(spark, root, start, end))
 
 
 # ---------------------------------------------------------------- search
@@ -125,9 +144,9 @@ def monthly_top_keyword(spark: SparkSession, root: str) -> DataFrame:
     return S.monthly_top_keyword(catalog.search_log(spark, root))
 
 
-def top_keywords_per_user(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's three most searched keywords per month."""
-    return S.top_keywords_per_user(catalog.search_log(spark, root), k=3)
+def top_keywords_per_user(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Each user's ``k`` most searched keywords per month."""
+    return S.top_keywords_per_user(catalog.search_log(spark, root), k=k)
 
 
 def user_keyword_diversity(spark: SparkSession, root: str) -> DataFrame:
@@ -140,9 +159,11 @@ def monthly_keyword_popularity(spark: SparkSession, root: str) -> DataFrame:
     return S.monthly_keyword_popularity(catalog.search_log(spark, root))
 
 
-def trending_keywords(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 keywords whose searches grew most from 202206 to 202207."""
-    return S.trending_keywords(_two_month_search(spark, root), k=20)
+def trending_keywords(
+    spark: SparkSession, root: str, periods: tuple[str, str] = vocab.DEFAULT_PERIODS, k: int = 20
+) -> DataFrame:
+    """The ``k`` keywords whose searches grew most from the first month to the second."""
+    return S.trending_keywords(_two_month_search(spark, root, periods), periods, k)
 
 
 def keyword_first_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -256,14 +277,18 @@ def rules_label_agreement(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- trends
 
 
-def _two_month_search(spark: SparkSession, root: str) -> DataFrame:
-    return in_periods(catalog.search_log(spark, root), vocab.DEFAULT_PERIODS)
+def _two_month_search(
+    spark: SparkSession, root: str, periods: tuple[str, str] = vocab.DEFAULT_PERIODS
+) -> DataFrame:
+    return in_periods(catalog.search_log(spark, root), periods)
 
 
-def interest_shift(spark: SparkSession, root: str) -> DataFrame:
-    """Genre change of each returning user's top keyword, 202206 to 202207."""
-    top = S.monthly_top_keyword(_two_month_search(spark, root))
-    return T.interest_shift(G.enrich_with_dictionary(top, keyword_dictionary(spark, root)))
+def interest_shift(
+    spark: SparkSession, root: str, periods: tuple[str, str] = vocab.DEFAULT_PERIODS
+) -> DataFrame:
+    """Genre change of each returning user's top keyword between two months."""
+    top = S.monthly_top_keyword(_two_month_search(spark, root, periods))
+    return T.interest_shift(G.enrich_with_dictionary(top, keyword_dictionary(spark, root)), periods)
 
 
 def interest_shift_consecutive(spark: SparkSession, root: str) -> DataFrame:
@@ -271,19 +296,25 @@ def interest_shift_consecutive(spark: SparkSession, root: str) -> DataFrame:
     return T.interest_shift_consecutive(genre_enrichment(spark, root))
 
 
-def change_rate(spark: SparkSession, root: str) -> DataFrame:
+def change_rate(
+    spark: SparkSession, root: str, periods: tuple[str, str] = vocab.DEFAULT_PERIODS
+) -> DataFrame:
     """Returning users, how many changed genre, and the percentage."""
-    return T.change_rate(interest_shift(spark, root))
+    return T.change_rate(interest_shift(spark, root, periods))
 
 
-def top_transitions(spark: SparkSession, root: str) -> DataFrame:
-    """The 10 most frequent directed genre changes."""
-    return T.top_transitions(interest_shift(spark, root), k=10)
+def top_transitions(
+    spark: SparkSession, root: str, periods: tuple[str, str] = vocab.DEFAULT_PERIODS, k: int = 10
+) -> DataFrame:
+    """The ``k`` most frequent directed genre changes."""
+    return T.top_transitions(interest_shift(spark, root, periods), k=k)
 
 
-def genre_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+def genre_transition_matrix(
+    spark: SparkSession, root: str, periods: tuple[str, str] = vocab.DEFAULT_PERIODS
+) -> DataFrame:
     """Users per (old genre, new genre) pair among returning users."""
-    return T.genre_transition_matrix(interest_shift(spark, root))
+    return T.genre_transition_matrix(interest_shift(spark, root, periods))
 
 
 def genre_ranking(spark: SparkSession, root: str) -> DataFrame:
