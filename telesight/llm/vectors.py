@@ -3,9 +3,9 @@
 A neighbour graph starts from random hyperplane tables and is refined by joining each
 vector with the neighbours of its neighbours, until a round finds hardly anything new.
 Links above the threshold form components.  A list that is full of links is enlarged to
-its whole component, in which links are counted exactly, block by block.  An audit then
-compares sample vectors with all others; a link it finds between two components is added
-and the search goes on with new tables, until an audit finds none.
+its whole component and to every component near it, which are compared exactly, block by
+block.  An audit then compares sample vectors with all others; a link it finds between two
+components is added and the search goes on with new tables, until an audit finds none.
 
 Equal vectors are one node with a weight.  Only sketches, lists of ``NEIGHBOURS`` and
 counts are shuffled, never all pairs of a group.
@@ -34,7 +34,8 @@ NEIGHBOURS = 8
 TABLES, AHEAD = 32, 3
 #: Sign bits that estimate a cosine before any vector is moved.
 SKETCH_BITS = 256
-#: Vectors of an audit, compared with all others.
+#: Vectors of an audit of up to 10,000, compared with all others.  Audits grow with the
+#: square root of the table.
 AUDIT = 1000
 #: Vectors in a block of a component.
 BLOCK = 1024
@@ -115,10 +116,14 @@ def _measured(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     return found.where(F.col("cosine") >= least)
 
 
-def first_lists(nodes: DataFrame, width: int, count: int, seed: int, explore: float) -> DataFrame:
-    """Neighbours found by sorting the vectors into the buckets of hyperplane tables."""
+def hyperplane_tables(nodes: DataFrame, width: int, count: int, seed: int) -> DataFrame:
+    """``bucket, node, signs``: the bucket of every vector in each table, and its sketch."""
     bits = min(30, max(4, math.ceil(math.log2(count + 1)) - 2))
-    sketches = nodes.select("node", "unit").mapInArrow(_sketches(width, bits, seed), "bucket long, node long, signs binary")
+    return nodes.select("node", "unit").mapInArrow(_sketches(width, bits, seed), "bucket long, node long, signs binary")
+
+
+def first_lists(sketches: DataFrame, nodes: DataFrame, explore: float) -> DataFrame:
+    """Neighbours found by sorting the vectors into the buckets of hyperplane tables."""
     # A range partitioning also splits a bucket that holds a large share of all vectors.
     ordered = sketches.repartitionByRange("bucket", "signs", "node").sortWithinPartitions("bucket", "signs", "node")
     return _measured(ordered.mapInArrow(_close_in_bucket(explore), "src long, dst long").distinct(), nodes, explore)
@@ -128,8 +133,8 @@ def descend(edges: DataFrame, nodes: DataFrame, explore: float, cosine: float) -
     """One round: measure each vector with the neighbours of its ``NEIGHBOURS`` nearest.
     Returns the edges that are new.
 
-    A vector whose list is full of links searches no further: its links are counted in its
-    whole component.
+    A vector whose list is full of links is left to ``links_between_components`` and
+    ``links_per_node``, which compare it with whole components instead of longer lists.
     """
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "cosine"))
     nearest = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("cosine"), "dst"))
@@ -142,6 +147,88 @@ def descend(edges: DataFrame, nodes: DataFrame, explore: float, cosine: float) -
     return _measured(fresh, nodes, explore)
 
 
+def _near_components(cosine: float):
+    """Task function over buckets: which vectors may have a link into which larger component."""
+    expected = SKETCH_BITS * math.acos(cosine) / math.pi
+    most = expected + 4 * math.sqrt(expected)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket")
+        bucket, node, component, size, own = (table[c].to_numpy() for c in ("bucket", "node", "component", "members", "own"))
+        signs = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint64).reshape(len(table), -1)
+        across = table["lo"][0].as_py() != table["hi"][0].as_py()
+        at, ahead, found = np.arange(len(table)), 0, [np.zeros((0, 2), np.int64)]
+        while len(at):
+            ahead += 1
+            at = at[at + ahead < len(table)]
+            at = at[bucket[at] == bucket[at + ahead]]
+            a = at[(component[at] != component[at + ahead]) & (np.maximum(size[at], size[at + ahead]) > NEIGHBOURS)]
+            if across:
+                a = a[own[a] != own[a + ahead]]
+            a = a[np.bitwise_count(signs[a] ^ signs[a + ahead]).sum(axis=1) <= most]
+            b = a + ahead
+            first = (size[a] > size[b]) | ((size[a] == size[b]) & (component[a] > component[b]))
+            found.append(np.stack([np.where(first, node[b], node[a]), np.where(first, component[a], component[b])], axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"node": pairs[:, 0], "host": pairs[:, 1]})
+
+    return run
+
+
+def _link_into_host(cosine: float):
+    """Task function for a block of guests and one of their host: a link of each guest that has any."""
+
+    def run(table: pa.Table) -> pa.Table:
+        node, guest = table["node"].to_numpy(), table["guest"].to_numpy(zero_copy_only=False)
+        unit = table["unit"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        a, b = node[guest], node[~guest]
+        if not len(a) or not len(b):
+            return pa.table({"src": a[:0], "dst": a[:0]})
+        cosines = unit[guest] @ unit[~guest].T
+        best = cosines.argmax(axis=1)
+        linked = cosines[np.arange(len(a)), best] >= cosine
+        a, b = a[linked], b[best[linked]]
+        return pa.table({"src": np.minimum(a, b), "dst": np.maximum(a, b)})
+
+    return run
+
+
+def links_between_components(sketches: DataFrame, members: DataFrame, count: int, cosine: float) -> DataFrame:
+    """Links (``src, dst``) that join a component of more than ``NEIGHBOURS`` vectors to others.
+
+    All members of a bucket are compared by their sketches.  A vector that may be linked
+    with one member of a larger component is then compared with all its members.  Both steps
+    cut large groups into blocks, so the rows that are shuffled grow with the members times
+    the blocks, not with the pairs.
+    """
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    rows = sketches.join(members.select("node", "component").join(sizes, "component"), "node")
+    rows = cut_lineage(rows, "buckets")
+    mixed = rows.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.max("members").alias("_most"), F.min("component").alias("_a"), F.max("component").alias("_b")
+    ).where((F.col("_most") > NEIGHBOURS) & (F.col("_a") != F.col("_b")))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    spread = max(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, count * TABLES // 50_000)
+    group = F.when(F.col("size") > BLOCK // 4, F.col("bucket")).otherwise(-1 - F.pmod(F.xxhash64("bucket"), F.lit(spread)))
+    rows = rows.join(mixed.select("bucket", "size"), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "bucket", "node", "signs", "component", "members", "own", group.alias("g"),
+        F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"),
+    )
+    near = rows.groupBy("g", "lo", "hi").applyInArrow(_near_components(cosine), "node long, host long")
+    near = cut_lineage(near.distinct(), "near")
+
+    hosts = near.groupBy("host").agg(F.count(F.lit(1)).alias("guests")).join(sizes.withColumnRenamed("component", "host"), "host")
+    hosts = hosts.select("host", F.ceil(F.col("guests") / BLOCK).cast("int").alias("_x"), F.ceil(F.col("members") / BLOCK).cast("int").alias("_y"))
+    part = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    guests = near.join(hosts, "host").join(members.select("node", "unit"), "node")
+    guests = guests.select("host", "node", "unit", F.lit(True).alias("guest"), part("_x").alias("x"), every("_y").alias("y"))
+    own = members.select(F.col("component").alias("host"), "node", "unit").join(hosts, "host")
+    own = own.select("host", "node", "unit", F.lit(False).alias("guest"), every("_x").alias("x"), part("_y").alias("y"))
+    return guests.unionByName(own).groupBy("host", "x", "y").applyInArrow(_link_into_host(cosine), "src long, dst long")
+
+
 def links_per_node(members: DataFrame, cosine: float) -> DataFrame:
     """``node, others``: exact number of linked vectors of other nodes, from rows of
     ``node, component, unit, copies``.
@@ -177,9 +264,10 @@ def links_per_node(members: DataFrame, cosine: float) -> DataFrame:
     return counted.groupBy("node").agg(F.sum("others").alias("others"))
 
 
-def missed_links(members: DataFrame, cosine: float, seed: int) -> DataFrame:
-    """Links between components (``src, dst``) that ``AUDIT`` sample vectors have to any other."""
-    sample = members.orderBy(F.xxhash64("node", F.lit(seed))).limit(AUDIT).select("node", "component", "unit").toPandas()
+def missed_links(members: DataFrame, count: int, cosine: float, seed: int) -> DataFrame:
+    """Links between components (``src, dst``) that sample vectors have to any other."""
+    size = math.ceil(AUDIT * max(1.0, math.sqrt(count / 10_000)))
+    sample = members.orderBy(F.xxhash64("node", F.lit(seed))).limit(size).select("node", "component", "unit").toPandas()
     node, component = sample["node"].to_numpy(), sample["component"].to_numpy()
     shared = members.sparkSession.sparkContext.broadcast(np.stack(sample["unit"].to_numpy()))
 
@@ -187,14 +275,22 @@ def missed_links(members: DataFrame, cosine: float, seed: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 rows = batch.slice(at, BLOCK)
-                other = rows["component"].to_numpy()
-                i, j = np.nonzero((_matrix(rows["unit"]) @ shared.value.T >= cosine) & (other[:, None] != component))
-                a, b = rows["node"].to_numpy()[i], node[j]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["src", "dst"])
+                other, unit = rows["component"].to_numpy(), _matrix(rows["unit"])
+                for start in range(0, len(node), 4 * BLOCK):
+                    part = slice(start, start + 4 * BLOCK)
+                    i, j = np.nonzero((unit @ shared.value[part].T >= cosine) & (other[:, None] != component[part]))
+                    a, b = rows["node"].to_numpy()[i], node[part][j]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["src", "dst"])
 
     return members.select("node", "component", "unit").mapInArrow(compare, "src long, dst long").distinct()
 
 
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the ``component`` that ``links`` put them in."""
+    found = connected_components(nodes.select(F.col("node").alias("id")), links).withColumnRenamed("vertex", "node")
+    return cut_lineage(nodes.join(found, "node").select("node", "component", "unit", "copies"), "members")
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, explore: float = EXPLORE) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id, embedding``): ``vec_id, n_links,
     component_id, kept``.
@@ -209,7 +305,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, explore: float = EX
     links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).where("false")
     members, seed = None, 0
     while shape["n"]:
-        edges = cut_lineage(first_lists(nodes, shape["width"], shape["n"], seed, explore), "neighbours")
+        sketches = cut_lineage(hyperplane_tables(nodes, shape["width"], shape["n"], seed), "sketches")
+        edges = cut_lineage(first_lists(sketches, nodes, explore), "neighbours")
         known = edges.count()
         while known:
             fresh = cut_lineage(descend(edges, nodes, explore, cosine), "neighbours")
@@ -218,11 +315,12 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, explore: float = EX
             if found <= 0.01 * known:
                 break
         links = links.unionByName(edges.where(F.col("cosine") >= cosine).select("src", "dst"))
-        components = connected_components(nodes.select(F.col("node").alias("id")), links)
-        members = cut_lineage(
-            nodes.join(components.withColumnRenamed("vertex", "node"), "node").select("node", "component", "unit", "copies"), "members"
-        )
-        missed = cut_lineage(missed_links(members, cosine, seed), "missed")
+        members = _components(nodes, links)
+        between = cut_lineage(links_between_components(sketches, members, shape["n"], cosine), "between")
+        if not between.isEmpty():
+            links = links.unionByName(between)
+            members = _components(nodes, links)
+        missed = cut_lineage(missed_links(members, shape["n"], cosine, seed), "missed")
         if missed.isEmpty():
             break
         links, seed = links.unionByName(missed), seed + 1

@@ -188,6 +188,27 @@ def test_linked_vectors_equal_brute_force(spark):
     assert found[181].component_id == 180 and all(found[i].kept and not found[i].n_links for i in (900, 901, 902))
 
 
+def test_single_links_join_dense_groups(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "AUDIT", 1)
+    random, groups = np.random.default_rng(11), []
+    for _ in range(12):  # two dense groups on either side of one linked pair
+        axes = np.linalg.qr(random.standard_normal((64, 64)))[0]
+        half = np.arccos(0.951) / 2
+        for side in (1, -1):
+            end = np.cos(half) * axes[0] + side * np.sin(half) * axes[1]
+            away = np.cos(half + 0.2) * axes[0] + side * np.sin(half + 0.2) * axes[1]
+            groups.append(np.vstack([end, away + 0.015 * random.standard_normal((60, 64))]))
+    x = np.vstack(groups).astype("f4").astype(float)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    side = np.arange(len(x)) // 61
+    assert (near & (side[:, None] != side)).sum() == 24  # one link a pair of groups, seen from both ends
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in vectors.link_vectors(rows).collect()}
+    assert [found[i].component_id for i in range(len(x))] == [i // 122 * 122 for i in range(len(x))]
+    assert [found[i].n_links for i in range(len(x))] == (near.sum(axis=1) - 1).tolist()
+
+
 def test_archives_return_what_was_written(spark, tmp_dir):
     big = "<p>é\r\n\r\nWARC/1.1</p>" * 90
     pages = spark.createDataFrame([(1, "http://a/", big), (2, "http://b/", big), (3, None, "x"), (4, "http://c/", "x"), (5, "u", None)],
