@@ -3,15 +3,16 @@
 A sequence holds up to ``CAPACITY`` tokens.  Longer documents are cut into full pieces;
 the rest, at their start, is packed like a short document.  Lengths are whole numbers up
 to the capacity, so the number of pieces of each length describes the whole problem,
-whatever the size of the corpus.  Bin completion solves it on these counts: around the
-largest length left, the undominated fillings are searched by branch and bound, and the
-best one is used as often as its lengths last.  The plan is then dealt out to the pieces
-by their rank among pieces of the same length, on all executors.
+whatever the size of the corpus.  Bin completion solves it on these counts.  A first plan
+takes the fullest sequence around the largest length left, as often as its lengths last.
+Unless it meets the lower bound, branch and bound over the undominated fillings looks for
+plans with fewer sequences.  The plan is then dealt out to the pieces by their rank among
+pieces of the same length, on all executors.
 """
 
 from __future__ import annotations
 
-import zlib
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from telesight.session import cut_lineage
 
 CAPACITY = 1024
 END = 2
-#: Partial fillings looked at for one sequence before the best one so far is taken.
-SEARCH = 20_000
+#: Fillings tried for plans that are better than the first one.
+SEARCH = 5_000
 #: Ranks within a length are counted in this many parts, so a very common length is shared out.
 PARTS = 64
 
@@ -64,54 +65,124 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
-def fill(room: int, counts: np.ndarray, search: int = SEARCH) -> list[int]:
-    """Lengths, largest first, that fill ``room`` best from the pieces left.
+def fillings(room: int, counts: np.ndarray) -> Iterator[list[int]]:
+    """All ways to fill ``room`` from the pieces left, as lengths, largest first.
 
-    Depth-first over fillings in order of their largest member.  The first one found is
-    the best fit, which is the incumbent; a branch is left when even a perfect rest
-    wastes no less.  Of two fillings of the same size the one with larger members comes
-    first and dominates: it leaves the small pieces, which are easier to place.
+    The fullest come first, and of the same size those with larger members, which leave
+    the small pieces that are easier to place.
     """
-    lengths = np.flatnonzero(counts)
-    best, best_size, looked = [], 0, 0
-    stack = [(room, len(lengths), [])]
-    total = np.cumsum(lengths * counts[lengths])
-    while stack and best_size < room and looked < search:
-        left, below, chosen = stack.pop()
-        looked += 1
-        at = min(below, int(np.searchsorted(lengths, left, "right"))) - 1
-        if room - left > best_size:
-            best, best_size = chosen, room - left
-        if at < 0 or room - left + min(left, int(total[at])) <= best_size:
-            continue
-        length = int(lengths[at])
-        stack.append((left, at, chosen))  # without this length
-        if chosen.count(length) < counts[length]:
-            stack.append((left - length, at + 1, [*chosen, length]))
-    return best
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    reach = [1]  # bit s: the smallest lengths up to here can add up to s
+    for length in lengths:
+        sums, n, step = reach[-1], min(int(counts[length]), room // length), 1
+        while n:
+            step = min(step, n)
+            sums |= sums << (length * step)
+            n, step = n - step, step * 2
+        reach.append(sums & ((2 << room) - 1))
+    for size in range(room, -1, -1):
+        stack = [(len(lengths), size, [])] if reach[-1] >> size & 1 else []
+        while stack:
+            at, left, chosen = stack.pop()
+            if not left:
+                yield chosen
+                continue
+            length = lengths[at - 1]
+            for n in range(min(int(counts[length]), left // length) + 1):
+                if reach[at - 1] >> (left - n * length) & 1:
+                    stack.append((at - 1, left - n * length, chosen + [length] * n))
+
+
+def dominated(filling: list[int], room: int, counts: np.ndarray) -> bool:
+    """Whether a piece that is left out could take the place of some members (or of none).
+    They fit wherever that piece would go, so the exchange never needs more sequences."""
+    slack, one, more = room - sum(filling), 0, 0
+    for length in filling:
+        more |= (one | more) << length
+        one |= 1 << length
+    out = counts.copy()
+    np.subtract.at(out, filling, 1)
+    spare = sum(1 << x for x in np.flatnonzero(out[: room + 1]).tolist())
+    # An equal piece in place of one member changes nothing.
+    return any(spare & ((more | 1) << d | (one << d if d else 0)) for d in range(slack + 1))
+
+
+def least_sequences(counts: np.ndarray) -> int:
+    """Lower bound on the sequences for ``counts`` (Martello and Toth's L2).
+
+    Pieces over half the capacity need one each.  For every k, those of more than capacity
+    - k have no room for pieces of k or more, which only fit beside the others.
+    """
+    capacity = len(counts) - 1
+    number, total = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
+    half, k = capacity // 2, np.arange(1, capacity // 2 + 1)
+    beside = (number[capacity - k] - number[half]) * capacity - (total[capacity - k] - total[half])
+    extra = -(-(total[half] - total[k - 1] - beside) // capacity)
+    return int(number[-1] - number[half] + max(0, extra.max(initial=0)))
+
+
+def _steps(left: np.ndarray) -> Iterator[tuple[int, list[int]] | None]:
+    """Next steps of a plan, ``(how often, lengths)``, around the largest length left; None for
+    a dominated one.  First each filling as often as it lasts, then less often."""
+    largest = int(np.flatnonzero(left)[-1])
+    rest, room = left.copy(), len(left) - 1 - largest
+    rest[largest] -= 1
+    for fewer in (False, True):
+        for filling in fillings(room, rest):
+            if dominated(filling, room, rest):
+                yield None
+                continue
+            chosen = [largest, *filling]
+            times = min(int(left[x]) // chosen.count(x) for x in set(chosen))
+            yield from ((n, chosen) for n in (range(times - 1, 0, -1) if fewer else (times,)))
+
+
+def _after(left: np.ndarray, times: int, chosen: list[int]) -> np.ndarray:
+    left = left.copy()
+    np.subtract.at(left, chosen, times)
+    return left
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:
+def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, search: int = SEARCH) -> list[tuple[int, list[int]]]:
     """``(how often, lengths)`` of the sequences that hold ``counts`` pieces of each length.
 
-    Each step uses up at least one length, or all but a few of its pieces, so the plan is
-    short whatever the counts.
+    The search goes on from the plans that leave the first choice least often, and ends
+    when the lower bound is met, nothing is left to try, or after ``search`` fillings.
     """
-    left = np.zeros(capacity + 1, np.int64)
+    start = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
-        left[length] = n
-    plan = []
-    for largest in range(capacity, 0, -1):
-        while left[largest]:
-            left[largest] -= 1
-            rest = fill(capacity - largest, left)
-            left[largest] += 1
-            chosen = [largest, *rest]
-            times = min(int(left[x]) // chosen.count(x) for x in set(chosen))
-            for x in chosen:
-                left[x] -= times
-            plan.append((times, chosen))
-    return plan
+        start[length] = n
+    left, best = start, []
+    while left.any():
+        largest = int(np.flatnonzero(left)[-1])
+        chosen = [largest, *next(fillings(capacity - largest, _after(left, 1, [largest])))]
+        times = min(int(left[x]) // chosen.count(x) for x in set(chosen))
+        left = _after(left, times, chosen)
+        best.append((times, chosen))
+    fewest, bound = sum(n for n, _ in best), least_sequences(start)
+    if fewest == bound:
+        return best
+    # Entries: departures from the first choice, -depth, order, sequences used, pieces left, plan, next steps.
+    queue, seen, order = [(0, 0, 0, 0, start, [], _steps(start))], {}, 0
+    while queue and fewest > bound and order < search:
+        away, depth, _, used, left, plan, steps = heapq.heappop(queue)
+        if used + least_sequences(left) >= fewest:
+            continue
+        step, order = next(steps, False), order + 1
+        if step is False:
+            continue
+        heapq.heappush(queue, (away + (step is not None), depth, order, used, left, plan, steps))
+        if step is None:
+            continue
+        rest, total, longer = _after(left, *step), used + step[0], [*plan, step]
+        if not rest.any():
+            if total < fewest:
+                best, fewest = longer, total
+        elif total + least_sequences(rest) < fewest and seen.get(key := rest.tobytes(), fewest) > total:
+            seen[key] = total
+            order += 1
+            heapq.heappush(queue, (away, depth - 1, order, total, rest, longer, _steps(rest)))
+    return best
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -4,6 +4,7 @@ All texts, credentials and pages here are made up for the tests.
 """
 
 import collections
+import functools
 import hashlib
 import os
 import re
@@ -174,6 +175,32 @@ def test_packing_is_gapless_and_tight(odd, ranks):
     assert packing.pack(packing.with_checksum(packing.tokenise(odd.limit(0), ranks))).count() == 0
 
 
+def test_plans_need_no_more_sequences_than_the_best_one():
+    for n in (2, 1000):
+        counts = {510: n, 480: n, 410: n, 400: n, 300: n, 190: n, 350: 2 * n}
+        plan = packing.plan_sequences(counts, 1000)
+        held = collections.Counter()
+        for times, lengths in plan:
+            assert sum(lengths) <= 1000
+            held.update({x: times * k for x, k in collections.Counter(lengths).items()})
+        assert held == counts and sum(times for times, _ in plan) == 3 * n
+
+    @functools.cache
+    def fewest(left):  # all ways to fill the sequence of the first piece
+        if not left:
+            return 0
+        rest = left[1:]
+        ways = {tuple(x for i, x in enumerate(rest) if not k >> i & 1) for k in range(1 << len(rest))
+                if left[0] + sum(x for i, x in enumerate(rest) if k >> i & 1) <= 30}
+        return 1 + min(map(fewest, ways))
+
+    random = np.random.default_rng(3)
+    for _ in range(60):
+        pieces = tuple(sorted(random.integers(4, 20, 9).tolist(), reverse=True))
+        plan = packing.plan_sequences(collections.Counter(pieces), 30)
+        assert sum(times for times, _ in plan) == fewest(pieces)
+
+
 def test_linked_vectors_equal_brute_force(spark):
     random = np.random.default_rng(7)
     x = random.standard_normal((300, 16))
