@@ -1,12 +1,18 @@
 """Licences of web pages and files, from notices in the text and from their directories.
 
-A passage that may be a licence notice is compared with known notices by the cosine of
-their sparse TF-IDF vectors.  A page without a notice of its own takes the licence of the
+Around each word that notices turn on, such as "licensed" or "permission", the text is
+compared with known notices by the cosine of their TF-IDF vectors.  The window of words is
+as long as the notice and lies as the notice would, so line breaks, comment signs and the
+text around it do not count.  A page without a notice of its own takes the licence of the
 nearest directory above it whose licence file or index page has one.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,47 +40,69 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Proprietary", "Copyright. All rights reserved."),
 )
-#: A passage is looked at when it holds one of these.
-CUE = r"(?i)licen[cs]e|public domain|all rights reserved|permission is hereby|redistribution and use|free software"
+#: Words that notices turn on.  Those that occur in a notice are its cues.
+CUE = r"licens|copyright$|permission$|redistribution$|domain$|reserved$|cc0$"
 #: Files that state the licence of their directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|index)(\.[a-z]+)?$|/$"
 SIMILARITY = 0.7
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
-
-
-def passages(files: DataFrame) -> DataFrame:
-    """``path, passage`` of each passage with a cue: the text between tags or line breaks."""
-    lines = F.split(F.regexp_replace("text", r"(?i)</?(b|i|a|em|strong|span|code)\b[^>]*>", ""), r"<[^>]*>|\n")
-    return files.select("path", F.explode(F.filter(lines, lambda x: x.rlike(CUE))).alias("passage"))
+def notice_vectors(notices=NOTICES) -> tuple[list[tuple], dict[str, float]]:
+    """The notices as TF-IDF vectors, and the weight of each of their words.
 
+    One row for each cue of each notice: ``cue, at`` (its place), ``length, licence, notice,
+    vector`` (divided by its norm).
+    """
+    split = [re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", text.lower()) for _, text in notices]
+    df = Counter(word for words in split for word in set(words))
+    weight = {word: math.log((len(notices) + 1) / n) for word, n in df.items()}
+    rows = []
+    for k, ((licence, _), words) in enumerate(zip(notices, split)):
+        vector = {word: n * weight[word] for word, n in Counter(words).items()}
+        norm = math.sqrt(sum(v * v for v in vector.values()))
+        unit = {word: v / norm for word, v in vector.items()}
+        rows += [(cue, words.index(cue), len(words), licence, k, unit) for cue in sorted(set(words)) if re.match(CUE, cue)]
+    return rows, weight
 
-def score_passages(found: DataFrame, notices=NOTICES) -> DataFrame:
-    """Best notice of each distinct passage: ``passage, licence, score`` (cosine, 0 to 1).
 
-    Document frequencies are counted over all distinct passages and the notices.  Equal
-    scores go to the licence first in the alphabet.
-    """
-    spark: SparkSession = found.sparkSession
-    known = spark.createDataFrame([(k, *n) for k, n in enumerate(notices)], "notice int, licence string, passage string")
-    texts = cut_lineage(found.select("passage").distinct(), "passages")
-    terms = lambda df, *keys: df.select(*keys, F.explode(_words(F.col("passage"))).alias("word")).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("tf"))
-    own, theirs = terms(texts, "passage"), terms(known, "notice", "licence")
-    total = texts.count() + len(notices)
-    weight = F.log((F.lit(total) + 1) / F.col("df")) * F.col("tf")
-    df = own.select("word").unionByName(theirs.select("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    own = own.join(df, "word").select("passage", "word", weight.alias("w"))
-    theirs = theirs.join(df, "word").select("notice", "licence", "word", weight.alias("v"))
-    norm = own.groupBy("passage").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("n"))
-    notice_norm = theirs.groupBy("notice").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("m"))
-    # The notices are a fixed list of a few hundred words.
-    dots = own.join(F.broadcast(theirs), "word").groupBy("passage", "notice", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dots.join(F.broadcast(notice_norm), "notice").join(norm, "passage")
-    scored = scored.withColumn("score", F.least(F.lit(1.0), F.col("dot") / F.col("n") / F.col("m")))
-    best = F.max(F.struct(F.round("score", 9).alias("score"), (-F.col("notice")).alias("order"), "licence")).alias("best")
-    return scored.groupBy("passage").agg(best).select("passage", "best.licence", "best.score")
+def _words(text: Column) -> Column:
+    plain = F.regexp_replace(F.regexp_replace(text, r"(?i)</?(b|i|a|em|strong|span|code)\b[^>]*>", ""), r"</?[A-Za-z!][^>]*>", " ")
+    plain = F.regexp_replace(F.lower(plain), "licenc", "licens")
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+
+
+def score_notices(files: DataFrame, similarity: float = SIMILARITY, notices=NOTICES) -> DataFrame:
+    """Notices in ``files`` (``path, text``): ``path, licence, score`` (cosine, 0 to 1),
+    ``length`` and ``notice``, for each cue and notice that reach ``similarity``."""
+    spark: SparkSession = files.sparkSession
+    rows, weight = notice_vectors(notices)
+    known = spark.createDataFrame(rows, "cue string, at int, length int, licence string, notice int, vector map<string,double>")
+    cues, reach = sorted({row[0] for row in rows}), max(row[2] for row in rows)
+    pattern = "(?i)" + "|".join(cue.replace("licens", "licen[cs]") for cue in cues if not any(c != cue and c in cue for c in cues))
+    words = files.where(F.col("text").rlike(pattern)).select("path", _words(F.col("text")).alias("words"))
+    places = F.filter(F.sequence(F.lit(1), F.size("words")), lambda k: F.get("words", k - 1).isin(cues))
+    first = lambda k: F.greatest(F.lit(1), k - reach)
+    around = F.transform(places, lambda k: F.struct(
+        F.get("words", k - 1).alias("cue"), (k - first(k)).alias("place"), F.slice("words", first(k), F.lit(2 * reach + 1)).alias("words")
+    ))
+    found = words.where(F.size("words") > 0).select("path", F.explode(around).alias("c")).select("path", "c.*")
+    # Words that no notice has weigh most.
+    weights = F.create_map(*[F.lit(x) for pair in weight.items() for x in pair])
+    unknown = F.lit(math.log(len(notices) + 1))
+    found = found.withColumn("terms", F.transform("words", lambda w: F.struct(w.alias("w"), F.coalesce(F.try_element_at(weights, w), unknown).alias("g"))))
+    # The notices are a fixed list.
+    met = found.drop("words").join(F.broadcast(known), "cue")
+    start = F.greatest(F.lit(0), F.col("place") - F.col("at"))
+    window = F.slice("terms", start + 1, F.col("length") + F.col("place") - F.col("at") - start)
+    total = lambda values, term: F.aggregate(values, F.lit(0.0), lambda s, t: s + term(t))
+    met = met.select("path", "licence", "length", "notice", "vector", window.alias("window"))
+    dot = total(F.col("window"), lambda t: t["g"] * F.coalesce(F.try_element_at("vector", t["w"]), F.lit(0.0)))
+    # A repeated word only adds to the norm, so this leaves out no notice that is similar enough.
+    met = met.withColumn("dot", dot).where(F.col("dot") >= similarity * F.sqrt(total(F.col("window"), lambda t: t["g"] * t["g"])) - 1e-9)
+    times = lambda t: F.size(F.filter("window", lambda u: u["w"] == t["w"]))
+    norm = F.sqrt(total(F.col("window"), lambda t: t["g"] * t["g"] * times(t)))
+    score = F.round(F.least(F.lit(1.0), F.col("dot") / norm), 9)
+    return met.select("path", "licence", score.alias("score"), "length", "notice").where(F.col("score") >= similarity)
 
 
 def directories(path: Column) -> Column:
@@ -94,13 +122,13 @@ def find_licences(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     stated_by``.
 
     ``stated_by`` is the path itself, or the directory the licence is inherited from.
-    Without either all three are null.  Several notices on one page: the best match.
-    Null paths are left out, null texts state nothing.
+    Without either all three are null.  Several notices on one page: the best match, then
+    the longest notice.  "All rights reserved" counts only without another notice, since it
+    also stands above open licences.  Null paths are left out, null texts state nothing.
     """
-    found = cut_lineage(passages(files.where("path is not null")), "notices")
-    scores = score_passages(found).where(F.col("score") >= similarity)
-    best = F.max(F.struct("score", "licence")).alias("own")
-    own = cut_lineage(found.join(scores, "passage").groupBy("path").agg(best).select("path", "own.licence", "own.score"), "own")
+    found = score_notices(files.where("path is not null"), similarity)
+    best = F.max(F.struct(F.col("licence") != "Proprietary", "score", "length", -F.col("notice"), "licence")).alias("own")
+    own = cut_lineage(found.groupBy("path").agg(best).select("path", "own.licence", "own.score"), "own")
     paths = files.select("path").where("path is not null").distinct()
     stated = own.where(F.col("path").rlike(LICENCE_FILE)).withColumn("directory", directories(F.col("path"))[0])
     stated = stated.where("directory is not null").groupBy("directory").agg(F.max(F.struct("score", "licence")).alias("s"))

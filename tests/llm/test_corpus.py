@@ -262,6 +262,17 @@ def test_licences_come_from_the_page_or_the_nearest_directory(spark):
     assert found["a/y.py"] == ("Apache-2.0", "a/y.py") and found["z/q"] == (None, None) and len(found) == 6
 
 
+def test_notices_count_across_line_breaks_and_inside_paragraphs(spark):
+    texts = {
+        "MIT": "We measured rivers for ten years. The tables are large. Released under\nthe MIT License. Write to us.",
+        "BSD-3-Clause": "/* Redistribution and use in source and binary\n * forms, with or without modification, are\n"
+                        " * permitted provided that the following\n * conditions are met: */",
+        "MPL-2.0": "# This Source Code Form is subject to the terms of\n# the Mozilla Public License, v. 2.0. If a copy",
+    }
+    files = spark.createDataFrame([(f"{k}/x", text) for k, text in texts.items()], "path string, text string")
+    assert {r.path: r.licence for r in licenses.find_licences(files).collect()} == {f"{k}/x": k for k in texts}
+
+
 def test_pipeline_stages_keep_the_columns_and_the_clean_documents(spark, odd):
     docs = odd
     for _, stage in corpus_pipeline.STAGES[:-1]:
