@@ -273,6 +273,65 @@ def test_notices_count_across_line_breaks_and_inside_paragraphs(spark):
     assert {r.path: r.licence for r in licenses.find_licences(files).collect()} == {f"{k}/x": k for k in texts}
 
 
+def test_wrapped_headers_and_licence_files_are_told_apart(spark):
+    gnu = """/* This {0} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {1}General Public
+ * License as published by the Free Software Foundation; either
+ * version {2} of the License, or (at your option) any later version.
+ *
+ * This {0} is distributed in the hope that it will be useful, */"""
+    bsd = """Copyright (c) 2015, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+{0}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE"""
+    third = """
+* Neither the name of the copyright holder nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.
+"""
+    texts = {
+        "GPL-2.0": gnu.format("program", "", "2"), "GPL-3.0": gnu.format("program", "", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser ", "2.1"), "LGPL-3.0": gnu.format("library", "Lesser ", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero ", "3"), "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(third),
+        "MIT": """The MIT License (MIT)
+
+Copyright (c) 2015 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES""",
+        "MPL-2.0": """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+        "Apache-2.0": "We measured rivers for ten years. The tables are large. Licensed under\nthe Apache Licence, Version 2.0. Write to us.",
+        "CC-BY-SA-3.0": "<p>Photos by the club.</p><p>Licensed under <a href='x'>CC BY-SA 3.0</a>.</p>",
+        "Proprietary": "Copyright 2015 The Authors. All rights reserved.",
+        None: "She asked for permission to park. The driver's license was in the other domain, reserved for guests.",
+    }
+    files = [(f"{k}/LICENSE", text) for k, text in texts.items()] + [(f"{k}/src/x.c", "int x;") for k in texts]
+    found = {r.path: r.licence for r in licenses.find_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {path: next(k for k in texts if path.startswith(f"{k}/")) for path, _ in files}
+
+
 def test_pipeline_stages_keep_the_columns_and_the_clean_documents(spark, odd):
     docs = odd
     for _, stage in corpus_pipeline.STAGES[:-1]:
