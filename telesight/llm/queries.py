@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telesight.llm import (
-    bpe, exact, language, licenses, neardup, packing, passages, secret_scan, vectors, warc,
+    bpe, divergence, exact, interpolation, language, licenses, neardup, packing, passages, secret_scan, spelling, vectors, warc,
 )
 from telesight.session import scratch_path
 
@@ -116,3 +116,22 @@ def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     """The training sequence and place of every piece of every document."""
     pieces = packing.tokenise(_table(spark, root, "documents"), _ranks(tokenizers))
     return packing.pack(packing.with_checksum(pieces))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model learned from four fifths of the documents finds each of them."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1, F.lit(False))
+    return interpolation.score_texts(docs, ~held_out).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words each uses more."""
+    return divergence.compare_sources(_table(spark, root, "documents"))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The common form of every word, after planting a typing error in one of 97 words."""
+    return spelling.spelling_variants(_table(spark, root, "documents"), typo_every=97)
