@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from telesight.session import cut_lineage
 
 #: Tokens after which a chunk ends with the document at hand.
-CHUNK = 1_000_000
+CHUNK = 500_000
 #: About so many different words or pairs are counted by one task at a time.
-COUNTED = 2_000_000
+COUNTED = 1_000_000
 #: Added to every count in the plain word model that the score is compared with.
 ADDED = 0.5
 #: Classes of context frequency (powers of two) and of estimates (powers of a half).
@@ -38,13 +38,17 @@ COUNT_FIELDS = "chunk long, bucket long, totals binary, new_words long"
 SCORE_FIELDS = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _bytes(numbers: np.ndarray) -> bytes:
-    """Numbers as bytes of equal weight together: most are small, so most bytes are 0 and compress."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers in few bytes, to shuffle and store: bytes of equal weight lie together, as most
+    of the higher ones are 0."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _numbers(data: bytes, kind) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _unpack(data: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little") * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def split_chunks(docs: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def split_chunks(docs: DataFrame) -> DataFrame:
             ids, training, ends = zip(*docs)
             lengths = np.diff(ends, prepend=0)
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, places), np.uint64, len(places))
-            values = (number, ids, training, ends, hashes.tobytes(), _bytes(np.concatenate(tokens)), length, int(lengths[np.array(training)].sum()))
+            values = (number, ids, training, ends, hashes.tobytes(), _pack(np.concatenate(tokens)), length, int(lengths[np.array(training)].sum()))
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64(), pa.int64())
             names = ["chunk", "doc_ids", "training", "ends", "words", "tokens", "n_tokens", "n_training"]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
@@ -100,18 +104,17 @@ class Chunk:
         self.doc_ids, self.training = row["doc_ids"], np.array(row["training"], bool)
         self.ends = np.array(row["ends"], np.int64)
         self.starts = np.r_[0, self.ends[:-1]]
-        self.words, self.tokens = np.frombuffer(row["words"], np.uint64), _numbers(row["tokens"], np.uint32)
+        self.words, self.tokens = np.frombuffer(row["words"], np.uint64), _unpack(row["tokens"], np.uint32)
         self.before = np.r_[np.uint32(0), self.tokens[:-1]]
         self.lengths = np.diff(self.ends, prepend=0)
         pairs = self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.tokens]
-        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
+        self.pairs, self.pair = np.unique(pairs >> np.uint64(8), return_inverse=True)  # 56 bits tell pairs apart
         self.order = np.argsort(self.words)
 
 
 def _requests(buckets: int):
     """Each chunk's words and pairs with their counts in training texts, cut into buckets by value."""
-    # Even buckets hold words, odd ones pairs.
-    cuts = np.array([k * 2**64 // buckets for k in range(1, buckets)], np.uint64)
+    cuts = [np.array([k * 2**bits // buckets for k in range(1, buckets)], np.uint64) for bits in (64, 56)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +124,10 @@ def _requests(buckets: int):
                 learn = np.repeat(chunk.training, chunk.lengths)
                 words = np.bincount(chunk.tokens[learn], minlength=len(chunk.words))[chunk.order]
                 pairs = np.bincount(chunk.pair[learn], minlength=len(chunk.pairs))
-                rows = []
+                rows = []  # even buckets hold words, odd ones pairs
                 for kind, (keys, counts) in enumerate(((chunk.words[chunk.order], words), (chunk.pairs, pairs))):
-                    ends = np.r_[0, np.searchsorted(keys, cuts), len(keys)].tolist()
-                    rows += [(row["chunk"], 2 * b + kind, keys[lo:hi].tobytes(), _bytes(counts[lo:hi].astype(np.uint32)))
+                    ends = np.r_[0, np.searchsorted(keys, cuts[kind]), len(keys)].tolist()
+                    rows += [(row["chunk"], 2 * b + kind, _pack(np.diff(keys[lo:hi], prepend=np.uint64(0))), _pack(counts[lo:hi].astype(np.uint32)))
                              for b, (lo, hi) in enumerate(zip(ends, ends[1:])) if lo < hi]
                 kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["chunk", "bucket", "keys", "counts"])
@@ -134,8 +137,8 @@ def _requests(buckets: int):
 
 def _totals(asked: pa.Table) -> pa.Table:
     """Answers to the requests in one bucket: the total of each word or pair over all chunks."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in asked["keys"]]
-    counts = np.concatenate([_numbers(c.as_py(), np.uint32) for c in asked["counts"]])
+    keys = [np.cumsum(_unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in asked["keys"]]
+    counts = np.concatenate([_unpack(c.as_py(), np.uint32) for c in asked["counts"]])
     found, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, counts, len(found)).astype(np.int64)
     answers = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
@@ -143,7 +146,7 @@ def _totals(asked: pa.Table) -> pa.Table:
     if asked["bucket"][0].as_py() % 2 == 0:
         new[0] = int((total > 0).sum())
     return pa.table({
-        "chunk": asked["chunk"], "bucket": asked["bucket"], "totals": pa.array([_bytes(a) for a in answers], pa.binary()),
+        "chunk": asked["chunk"], "bucket": asked["bucket"], "totals": pa.array([_pack(a) for a in answers], pa.binary()),
         "new_words": pa.array(new, pa.int64()),
     })
 
@@ -154,7 +157,7 @@ class Counted(Chunk):
     def __init__(self, row: dict):
         super().__init__(row)
         answers = sorted(row["answers"], key=lambda a: a["bucket"])
-        words, pairs = (np.concatenate([_numbers(a["totals"], np.int64) for a in answers if a["bucket"] % 2 == kind]) for kind in (0, 1))
+        words, pairs = (np.concatenate([_unpack(a["totals"], np.int64) for a in answers if a["bucket"] % 2 == kind]) for kind in (0, 1))
         self.word_n = np.empty(len(self.words), np.int64)
         self.word_n[self.order] = words
         self.pair_n = pairs
