@@ -20,10 +20,11 @@ from telesight.plans import pipelines, queries
 from telesight.sources import sinks
 
 
-#: Jobs that read a folder of raw daily files and write to an output folder.
+#: Jobs that write several tables to an output folder, from raw daily files or from stored tables.
 PUBLISHING = {
     "publish_viewing_profile": pipelines.publish_viewing_profile,
     "publish_monthly_top_keyword": pipelines.publish_monthly_top_keyword,
+    "publish_month": pipelines.publish_month,
 }
 
 
@@ -66,7 +67,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"{args.job} needs --output")
     spark = SparkSession.builder.appName(f"telesight-{args.job}").getOrCreate()
     if publishes:
-        job(spark, args.root, args.output, **options)
+        result = job(spark, args.root, args.output, **options)
+        if args.job == "publish_month":
+            result.show(truncate=False)
         return
     result = job(spark, args.root, **options)
     if args.output:

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telesight import vocab
+from telesight.operators.graph import connected_components
+from telesight.operators.search import top_from_counts, with_period
+from telesight.operators.viewing import daily_totals, profile_from_daily, records_in_range
+from telesight.session import cut_lineage
+
 LINK_COLUMNS = ("contract", "user_id", "link_id", "linked_at")
 
 
@@ -111,3 +117,97 @@ def watch_vs_search_genre(unified: DataFrame) -> DataFrame:
     return counts.select(
         "most_watch", "search_genre", "contracts", (F.lit(100.0) * F.col("contracts") / total).alias("share_pct")
     )
+
+
+def link_periods(links: DataFrame) -> DataFrame:
+    """Per account, the times during which each contract was linked to it, as an array of
+    ``contract, from, to`` in which the periods of one contract never overlap.
+
+    ``to`` is null while a link lasts.  Links without an account or that end before they
+    begin hold at no time.
+    """
+    whole = links.where(
+        F.col("user_id").isNotNull() & F.col("contract").isNotNull() & (F.col("unlinked_at").isNull() | (F.col("unlinked_at") > F.col("linked_at")))
+    ).select("user_id", "contract", F.col("linked_at").alias("from"), F.col("unlinked_at").alias("to"))
+    # A link that starts while an earlier one lasts continues it.
+    order = Window.partitionBy("user_id", "contract").orderBy("from", F.col("to").asc_nulls_last())
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    lasts = F.coalesce(F.bool_or(F.col("to").isNull()).over(earlier) | (F.max("to").over(earlier) >= F.col("from")), F.lit(False))
+    runs = whole.withColumn("starts", (~lasts).cast("int")).withColumn("run", F.sum("starts").over(order))
+    merged = runs.groupBy("user_id", "contract", "run").agg(
+        F.min("from").alias("from"), F.when(~F.bool_or(F.col("to").isNull()), F.max("to")).alias("to")
+    )
+    return merged.groupBy("user_id").agg(F.collect_list(F.struct("contract", "from", "to")).alias("links"))
+
+
+def contract_search_profile(search: DataFrame, links: DataFrame) -> DataFrame:
+    """Per month and contract: searches, accounts and top keyword of the accounts linked to it
+    when each search was made; searches without a contract go to the null contract.
+
+    Every search meets at most one row, the links of its account, so a search counts once for
+    each contract.  Searches are then counted per account and keyword before anything is
+    grouped by contract, which spreads the null contract over all tasks.
+    """
+    at = F.col("event_time")
+    holds = F.filter("links", lambda x: (x["from"] <= at) & (x["to"].isNull() | (x["to"] > at)))
+    tagged = with_period(search).join(link_periods(links), "user_id", "left")
+    counts = tagged.select(
+        "period", "user_id", "keyword", F.explode_outer(F.transform(holds, lambda x: x["contract"])).alias("contract")
+    ).groupBy("period", "contract", "user_id", "keyword").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(counts, "contract-searches")
+    per_keyword = counts.groupBy("period", F.col("contract").alias("user_id"), "keyword").agg(F.sum("n").alias("searches"))
+    top = top_from_counts(per_keyword).select("period", F.col("user_id").alias("contract"), "most_search")
+    totals = counts.groupBy("period", "contract", "user_id").agg(F.sum("n").alias("n")).groupBy("period", "contract").agg(
+        F.sum("n").cast("bigint").alias("searches"), F.count("user_id").alias("accounts")
+    )
+    same = (totals["period"] == top["period"]) & totals["contract"].eqNullSafe(top["contract"])
+    return totals.join(top, same).select(totals["period"], totals["contract"], "searches", "accounts", "most_search")
+
+
+def households(links: DataFrame) -> DataFrame:
+    """``kind, key, household`` for every contract (kind ``c``) and account (``u``) of the link
+    history: those joined by any chain of links, ended ones too, are one household, named by
+    its first contract."""
+    contract, account = F.concat(F.lit("c"), "contract"), F.concat(F.lit("u"), "user_id")
+    ties = links.where(F.col("contract").isNotNull()).select(contract.alias("src"), account.alias("dst")).distinct()
+    ties = cut_lineage(ties, "ties")
+    vertices = ties.select(F.col("src").alias("id")).unionByName(ties.where("dst is not null").select(F.col("dst").alias("id")))
+    # Contracts come before accounts, so the smallest member is the first contract.
+    parts = connected_components(vertices, ties.where("dst is not null"))
+    rest = F.expr("substring(vertex, 2)")
+    return parts.select(F.substring("vertex", 1, 1).alias("kind"), rest.alias("key"), F.expr("substring(component, 2)").alias("household"))
+
+
+def household_profile(
+    viewing: DataFrame, search: DataFrame, links: DataFrame,
+    start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END,
+) -> DataFrame:
+    """One row per household: its contracts and accounts, what it watches in the day range and
+    what it searches for.
+
+    The records of all its contracts count as those of one contract; a contract without links
+    is a household of its own.  Both logs are reduced to days per contract and keywords per
+    account before they meet the households.
+    """
+    members = cut_lineage(households(links), "households")
+    contracts = members.where("kind = 'c'").select(F.col("key").alias("contract"), "household")
+    accounts = members.where("kind = 'u'").select(F.col("key").alias("user_id"), "household")
+
+    daily = daily_totals(records_in_range(viewing, start, end), day_col="day").where("contract is not null")
+    daily = cut_lineage(daily.join(contracts, "contract", "left").withColumn("household", F.coalesce("household", "contract")), "household-days")
+    days = daily.groupBy(F.col("household").alias("contract"), "day").agg(*[F.sum(c).alias(c) for c in vocab.ALL_CATEGORIES])
+    watched = profile_from_daily(days).select(F.col("contract").alias("household"), "active", "most_watch", "taste")
+    size = contracts.unionByName(daily.select("contract", "household")).distinct().groupBy("household").agg(F.count(F.lit(1)).alias("contracts"))
+
+    counts = search.where("user_id is not null").groupBy("user_id", "keyword").agg(F.count(F.lit(1)).alias("n")).join(accounts, "user_id")
+    counts = counts.groupBy("household", "keyword").agg(F.sum("n").alias("searches"))
+    counts = cut_lineage(counts.select(F.lit("all").alias("period"), F.col("household").alias("user_id"), "keyword", "searches"), "household-searches")
+    top = top_from_counts(counts).select(F.col("user_id").alias("household"), "most_search")
+    searched = counts.groupBy(F.col("user_id").alias("household")).agg(F.sum("searches").alias("searches"))
+
+    linked = accounts.groupBy("household").agg(F.count(F.lit(1)).alias("accounts"))
+    whole = size.join(linked, "household", "left").join(watched, "household", "left").join(searched, "household", "left").join(top, "household", "left")
+    return whole.select(
+        "household", "contracts", F.coalesce("accounts", F.lit(0)).alias("accounts"), "active", "most_watch", "taste",
+        F.coalesce("searches", F.lit(0)).cast("bigint").alias("searches"), "most_search",
+    )

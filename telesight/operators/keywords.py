@@ -12,6 +12,10 @@ from telesight.operators.search import keyword_counts, top_from_counts
 from telesight.session import cut_lineage
 
 MIN_CLUSTER_CHARS = 5
+#: Shorter forms are left alone: one letter makes another title of them.
+MIN_REPAIR_CHARS = 5
+#: How many times as many users the intended title has as a typing error of it, at least.
+REPAIR_RATIO = 4
 
 
 def normal_forms(keywords: DataFrame, col: str = "keyword") -> DataFrame:
@@ -116,3 +120,49 @@ def keyword_spelling_clusters(search: DataFrame, min_chars: int = MIN_CLUSTER_CH
     members = nodes.join(components, "id")
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
     return members.join(clusters, "component").select(F.col("node").alias("normal_form"), "cluster", "cluster_size")
+
+
+def intended_forms(groups: DataFrame, min_chars: int = MIN_REPAIR_CHARS, ratio: float = REPAIR_RATIO) -> DataFrame:
+    """``normal_form, intended``: for forms that are most likely a typing error of another one,
+    that form.  ``groups`` holds ``normal_form, users``.
+
+    An error is one letter changed, dropped, added or two neighbours swapped.  A form with
+    many users is a title of its own, so the other must have ``ratio`` times as many; of
+    several, the one with most users most likely led to the error.  Digits tell titles apart,
+    so they stay.  Forms one error apart share what is left after dropping one letter from
+    each, so they meet by joining on that; a dropped letter leaves few forms for each rest.
+    """
+    forms = groups.where(F.char_length("normal_form") >= min_chars - 1).select(
+        F.col("normal_form").alias("form"), text_key(F.col("normal_form")).alias("key"), "users"
+    )
+    # Position -1 is the whole form, which equals the rest of a form with one letter more.
+    rests = F.expr(
+        "transform(sequence(-1, char_length(form) - 1), i -> struct(i as at, "
+        "if(i < 0, form, concat(substr(form, 1, i), substr(form, i + 2))) as rest))"
+    )
+    entries = cut_lineage(forms.select("form", "users", F.inline(rests)).withColumn("rest", text_key(F.col("rest"))), "rests")
+    other = entries.select(F.col("form").alias("intended"), F.col("users").alias("more"), F.col("at").alias("there"), "rest")
+    near = entries.where(F.char_length("form") >= min_chars).join(other, "rest").where(
+        (F.col("form") != F.col("intended")) & (F.col("more") >= ratio * F.greatest("users", F.lit(1)))
+        & ((F.col("at") < 0) | (F.col("there") < 0) | (F.abs(F.col("at") - F.col("there")) <= 1))
+    )
+    # Dropping letters side by side also meets forms like abcd and acbe; these are two errors apart.
+    swapped = (F.char_length("form") == F.char_length("intended")) & (F.abs(F.col("at") - F.col("there")) == 1)
+    first = F.least("at", "there")
+    turned = F.expr("concat(substr(form, 1, first), substr(form, first + 2, 1), substr(form, first + 1, 1), substr(form, first + 3))")
+    digits = lambda c: F.regexp_replace(c, r"\P{Nd}", "")
+    near = near.withColumn("first", first).where((~swapped | (turned == F.col("intended"))) & (digits("form") == digits("intended")))
+    best = near.groupBy("form").agg(F.min(F.struct((-F.col("more")).alias("less"), "intended")).alias("best"))
+    return best.select(F.col("form").alias("normal_form"), F.col("best.intended").alias("intended"))
+
+
+def keyword_spelling_repair(search: DataFrame) -> DataFrame:
+    """Every distinct keyword with the title its user most likely meant: the most common
+    spelling of its normal form, or of the form that it is a typing error of.  Null for
+    keywords with an empty normal form."""
+    groups = cut_lineage(keyword_variant_groups(search), "variant-groups")
+    repaired = groups.select("normal_form").join(intended_forms(groups), "normal_form", "left")
+    titles = repaired.select("normal_form", F.coalesce("intended", "normal_form").alias("meant")).join(
+        groups.select(F.col("normal_form").alias("meant"), F.col("top_variant").alias("title")), "meant"
+    )
+    return normal_forms(search).join(titles, "normal_form", "left").select("keyword", "title")

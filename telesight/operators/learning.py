@@ -1,7 +1,7 @@
-"""Learned models with Spark ML: a keyword-to-genre classifier trained on human
-labels, and viewing segments clustered from category shares.
+"""Learned models: a keyword-to-genre classifier trained on human labels, viewing segments
+clustered from category shares, and the risk that a contract stops watching.
 
-Both train and score as distributed Spark ML pipelines; only the per-keyword
+The first two train and score as distributed Spark ML pipelines; only the per-keyword
 text folding (accent removal) runs in an Arrow-batched pandas UDF, once per
 distinct keyword.
 """
@@ -9,17 +9,22 @@ distinct keyword.
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telesight import vocab
 from telesight.functions.genres import is_valid_genre, rule_genre
 from telesight.functions.text import folded_text_udf
+from telesight.operators.viewing import active_day_lists
+from telesight.session import cut_lineage
+from telesight.sources.viewing import parse_day
 
 WORD_FEATURES = 1 << 14
 CHAR_FEATURES = 1 << 14
@@ -150,3 +155,47 @@ def viewing_segments(shares: DataFrame, k: int = 6, seed: int = 42, rounds: int
         .unionByName(rest.withColumn("segment_label", F.lit("none")))
         .select("contract", "segment", "segment_label", *SHARE_COLUMNS)
     )
+
+
+#: Days ahead that a lapse is predicted for, and days back that predict it.
+AHEAD, BACK = 7, 28
+
+
+def _recent_activity(days: Column, end) -> list[Column]:
+    """What a contract did up to the day ``end``, as whole numbers: silent days at the end, and
+    active days in the last week, the week before and the last four weeks."""
+    ago = F.filter(F.transform(days, lambda d: F.datediff(F.lit(end), d)), lambda n: n >= 0)
+    within = lambda lo, hi: F.size(F.filter(ago, lambda n: (n >= lo) & (n < hi)))
+    return [F.least(F.array_min(ago), F.lit(BACK)).alias("silent"), within(0, 7).alias("week"), within(7, 14).alias("before"), within(0, BACK).alias("recent")]
+
+
+def fit_lapse_weights(rows: np.ndarray) -> np.ndarray:
+    """Logistic regression from rows of four activity numbers, contracts and lapsed contracts."""
+    x = np.c_[np.ones(len(rows)), rows[:, :4]]
+    n, lapsed = rows[:, 4], rows[:, 5]
+    weights, penalty = np.zeros(5), np.array([1e-3, 0.1, 0.1, 0.1, 0.1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-(x @ weights)))
+        slope = x.T @ (lapsed - n * p) - penalty * weights
+        weights = weights + np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+    return weights
+
+
+def lapse_risk(raw: DataFrame, start: str, end: str) -> DataFrame:
+    """``contract, risk``: how likely each contract has no record in the week after ``end``.
+
+    The model learns from the same range cut a week earlier, where that week is known.  Contracts
+    with equal activity are counted together, so the driver gets at most a few ten thousand
+    rows, whatever the number of contracts, and the result does not depend on partitions.
+    """
+    last = parse_day(end)
+    cut = last - timedelta(days=AHEAD)
+    if cut < parse_day(start):
+        raise ValueError(f"{start} to {end} holds no earlier week to learn from; give more than {AHEAD} days")
+    active = cut_lineage(active_day_lists(raw, start, end), "active-days")
+    names = ["silent", "week", "before", "recent"]
+    known = active.where(F.get("days", 0) <= F.lit(cut)).select(*_recent_activity(F.col("days"), cut), (F.element_at("days", -1) <= F.lit(cut)).alias("lapsed"))
+    counts = known.groupBy(*names).agg(F.count(F.lit(1)), F.count_if("lapsed")).orderBy(*names).collect()
+    weights = fit_lapse_weights(np.array(counts, float).reshape(-1, 6))
+    odds = sum((F.lit(float(w)) * F.col(c) for w, c in zip(weights[1:], names)), F.lit(float(weights[0])))
+    return active.select("contract", *_recent_activity(F.col("days"), last)).select("contract", (1 / (1 + F.exp(-odds))).alias("risk"))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telesight import vocab
+from telesight.operators.genres import enrich_with_dictionary
 from telesight.operators.ranking import ordered_index
+from telesight.operators.search import top_from_counts
 from telesight.session import cut_lineage
+from telesight.sources.search import in_periods, source_day_date
 
 
 def period_suffixes(first: str, second: str) -> tuple[str, str]:
@@ -160,3 +166,56 @@ def genre_ranking(enriched: DataFrame) -> DataFrame:
         F.rank().over(by_period.orderBy(F.col("users").desc())).cast("int").alias("rank"),
         (F.lit(100.0) * F.col("users") / F.sum("users").over(by_period)).alias("share_pct"),
     )
+
+
+def genre_shift_by_platform(shift: DataFrame, search: DataFrame, period: str) -> DataFrame:
+    """Change rate of returning users by the platform each searched on most in ``period``.
+
+    Platforms compete like keywords do: a missing one can win, ties go to the first by code
+    points.  Every returning user searched in ``period``, so each counts in one row.
+    """
+    used = in_periods(search, [period]).where(F.col("user_id").isNotNull()).groupBy("user_id", "platform").agg(
+        F.count(F.lit(1)).alias("searches")
+    )
+    main = top_from_counts(used.withColumn("period", F.lit(period)), keyword_col="platform")
+    rows = shift.select("user_id", "trending_type").join(main.select("user_id", F.col("most_search").alias("platform")), "user_id")
+    counts = rows.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("returning_users"),
+        F.count_if(F.col("trending_type") == "Changed").alias("changed"),
+        F.count_if(F.col("trending_type") == "Unchanged").alias("unchanged"),
+    )
+    return counts.withColumn("changed_pct", F.lit(100.0) * F.col("changed") / F.col("returning_users"))
+
+
+def genre_histories(search: DataFrame, dictionary: DataFrame, step: str = "week") -> DataFrame:
+    """``user_id, genres``: the genre of each user's top keyword in every ``week`` (from
+    Monday) or ``month`` with a search, in time order."""
+    if step not in ("week", "month"):
+        raise ValueError(f"step must be week or month, got {step!r}")
+    day = source_day_date(F.col("source_day"))
+    dated = search.where(F.col("user_id").isNotNull() & day.isNotNull())
+    counts = dated.groupBy(F.trunc(day, step).alias("period"), "user_id", "keyword").agg(F.count(F.lit(1)).alias("searches"))
+    interest = enrich_with_dictionary(top_from_counts(counts), dictionary)
+    steps = F.array_sort(F.collect_list(F.struct("period", "genre")))
+    return interest.groupBy("user_id").agg(F.transform(steps, lambda x: x["genre"]).alias("genres"))
+
+
+def genre_paths(histories: DataFrame, min_share: str = "0.01") -> DataFrame:
+    """Sequences of two or more genres that at least ``min_share`` of the users pass through in
+    that order, with others between or not.
+
+    ``min_share`` is a decimal in text, so that a share met exactly counts.  Histories hold
+    one genre per week or month, so paths end by themselves and need no limit of length.
+    """
+    histories = cut_lineage(histories, "genre-histories")
+    size = histories.agg(F.count(F.lit(1)).alias("users"), F.coalesce(F.max(F.size("genres")), F.lit(0)).alias("steps")).first()
+    if size["steps"] < 2:
+        return histories.sparkSession.createDataFrame([], "path string, length int, users bigint, share_pct double")
+    share = Fraction(min_share)
+    miner = PrefixSpan(minSupport=float(share) * (1 - 1e-9), maxPatternLength=size["steps"])
+    found = miner.findFrequentSequentialPatterns(histories.select(F.transform("genres", lambda g: F.array(g)).alias("sequence")))
+    enough = F.col("freq") * share.denominator >= share.numerator * size["users"]
+    return found.where(enough & (F.size("sequence") > 1)).select(
+        F.array_join(F.flatten("sequence"), " - ").alias("path"), F.size("sequence").alias("length"), F.col("freq").alias("users"),
+        (F.lit(100.0) * F.col("freq") / size["users"]).alias("share_pct"),
+    )

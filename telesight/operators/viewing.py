@@ -242,3 +242,58 @@ def category_share_per_contract(profile: DataFrame) -> DataFrame:
             for c in five
         ],
     )
+
+
+def active_day_lists(raw: DataFrame, start: str, end: str) -> DataFrame:
+    """``contract, days``: the distinct active days of each non-null contract, in order.
+
+    A contract reaches the shuffle as a set of days, at most one for each day of the range.
+    """
+    records = viewing_source.in_day_range(raw, start, end).where(F.col("_source.Contract").isNotNull())
+    files = records.groupBy(F.col("_source.Contract").alias("contract")).agg(F.collect_set("source_file").alias("files"))
+    return files.select("contract", F.array_sort(F.transform("files", viewing_source.file_day)).alias("days"))
+
+
+def viewing_lapses(
+    raw: DataFrame,
+    start: str = vocab.DEFAULT_VIEWING_START,
+    end: str = vocab.DEFAULT_VIEWING_END,
+) -> DataFrame:
+    """Per non-null contract: active days, the last of them, the silence since then and the
+    longest pause between two active days."""
+    active = active_day_lists(raw, start, end)
+    pauses = F.zip_with(
+        F.slice("days", 2, F.size("days")), F.slice("days", F.lit(1), F.size("days") - 1), lambda day, before: F.datediff(day, before) - 1
+    )
+    last = F.element_at("days", -1)
+    return active.select(
+        "contract",
+        F.size("days").cast("bigint").alias("active_days"),
+        last.alias("last_day"),
+        F.datediff(F.lit(viewing_source.parse_day(end)), last).alias("silent_days"),
+        F.coalesce(F.array_max(pauses), F.lit(0)).alias("longest_pause"),
+    )
+
+
+def category_daily_trend(raw: DataFrame, days: int = 7) -> DataFrame:
+    """Per category and day with any record: viewing time and contracts, with their averages
+    over the rows of the last ``days`` calendar days.
+
+    Each day has all six categories, so a day on which one was not watched counts as 0 and
+    a day without a log not at all.  Windows hold one row per day.
+    """
+    totals = F.struct(F.coalesce("total_duration", F.lit(0)).alias("total_duration"), "contracts")
+    by_day = daily_category_totals(raw).where(F.col("event_date").isNotNull()).groupBy("event_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", totals))).alias("found")
+    )
+    grid = by_day.select("event_date", "found", F.explode(F.array(*map(F.lit, vocab.ALL_CATEGORIES))).alias("category"))
+    found = F.try_element_at("found", "category")
+    full = grid.select("event_date", "category", *[
+        F.coalesce(found[c], F.lit(0)).alias(c) for c in ("total_duration", "contracts")
+    ])
+    trailing = Window.partitionBy("category").orderBy(F.unix_date("event_date")).rangeBetween(1 - days, 0)
+    return full.select(
+        "event_date", "category", "total_duration", "contracts",
+        F.avg("total_duration").over(trailing).alias("avg_duration_7d"),
+        F.avg("contracts").over(trailing).alias("avg_contracts_7d"),
+    )

@@ -19,6 +19,7 @@ from telesight.operators import learning as ML
 from telesight.operators import live as L
 from telesight.operators import propagation as PG
 from telesight.operators import quality as QL
+from telesight.operators import recommendations as RC
 from telesight.operators import replies as R
 from telesight.operators import search as S
 from telesight.operators import sessions as SS
@@ -29,7 +30,7 @@ from telesight.plans import catalog
 from telesight.plans import pipelines as P
 from telesight.plans.incremental import IncrementalProfile
 from telesight import vocab
-from telesight.session import scratch_path
+from telesight.session import cut_lineage, scratch_path
 from telesight.sources.search import in_periods
 from telesight.sources.tables import TOP_KEYWORD_SCHEMA, read_period_csv
 from telesight.streaming import jobs as ST
@@ -96,6 +97,18 @@ def category_share_per_contract(spark: SparkSession, root: str) -> DataFrame:
     return V.category_share_per_contract(viewing_profile(spark, root))
 
 
+def viewing_lapses(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
+    """How long each contract has been silent at the end of the range, and its longest earlier pause."""
+    return V.viewing_lapses(catalog.viewing_log(spark, root), start, end)
+
+
+def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Viewing time and contracts per category and day, with their trailing 7-day averages."""
+    return V.category_daily_trend(catalog.viewing_log(spark, root))
+
+
 def contract_count(
     spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
 ) -> DataFrame:
@@ -206,6 +219,24 @@ def genre_monthly_share(spark: SparkSession, root: str) -> DataFrame:
     return S.genre_monthly_share(catalog.search_log(spark, root))
 
 
+def title_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` titles that each user has not searched yet but is most likely to want.
+
+    The model and its result on hidden titles are stored under the checkpoint root.
+    """
+    counts = cut_lineage(RC.user_titles(catalog.search_log(spark, root)), "user-titles")
+    path = scratch_path(spark, "title_model")
+    model = RC.fit_titles(counts)
+    model.save(path)
+    RC.evaluate_titles(counts, k).write.json(f"{path}/evaluation")
+    return RC.recommend_titles(model, counts, k)
+
+
+def titles_searched_together(spark: SparkSession, root: str, min_share: float = 0.001) -> DataFrame:
+    """Pairs of titles that the same users search, with how much more often than by chance."""
+    return RC.titles_searched_together(catalog.search_log(spark, root), min_share)
+
+
 # ---------------------------------------------------------------- genres
 
 
@@ -322,6 +353,19 @@ def genre_ranking(spark: SparkSession, root: str) -> DataFrame:
     return T.genre_ranking(genre_enrichment(spark, root))
 
 
+def genre_shift_by_platform(
+    spark: SparkSession, root: str, periods: tuple[str, str] = vocab.DEFAULT_PERIODS
+) -> DataFrame:
+    """Share of changed interest by the platform each user searched on most in the second month."""
+    return T.genre_shift_by_platform(interest_shift(spark, root, periods), catalog.search_log(spark, root), periods[1])
+
+
+def genre_paths(spark: SparkSession, root: str, step: str = "week", min_share: str = "0.01") -> DataFrame:
+    """Sequences of genres that many users' interest passes through over weeks or months."""
+    histories = T.genre_histories(catalog.search_log(spark, root), keyword_dictionary(spark, root), step)
+    return T.genre_paths(histories, min_share)
+
+
 # ---------------------------------------------------------------- customers
 
 
@@ -330,6 +374,20 @@ def contract_link_current(spark: SparkSession, root: str) -> DataFrame:
     return B.contract_link_current(catalog.contract_accounts(spark, root))
 
 
+def contract_search_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Searches per month and contract, by the accounts linked when each search was made."""
+    return B.contract_search_profile(catalog.search_log(spark, root), catalog.contract_accounts(spark, root))
+
+
+def household_profile(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
+    """What each household watches and searches for: all contracts and accounts ever tied together."""
+    return B.household_profile(
+        catalog.viewing_log(spark, root), catalog.search_log(spark, root), catalog.contract_accounts(spark, root), start, end
+    )
+
+
 def unified_profile(spark: SparkSession, root: str) -> DataFrame:
     """Viewing profile joined with the linked account's interest shift."""
     return B.unified_profile(viewing_profile(spark, root), contract_link_current(spark, root), interest_shift(spark, root))
@@ -439,9 +497,22 @@ def keyword_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
     return K.keyword_spelling_clusters(catalog.search_log(spark, root))
 
 
+def keyword_spelling_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The title that each search keyword most likely meant."""
+    return K.keyword_spelling_repair(catalog.search_log(spark, root))
+
+
 # ---------------------------------------------------------------- published tables
 
 
+def monthly_refresh(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END,
+    periods: tuple[str, str] = vocab.DEFAULT_PERIODS,
+) -> DataFrame:
+    """Every published table refreshed in one run, with the rows of each output."""
+    return P.publish_month(spark, root, scratch_path(spark, "monthly_refresh"), start, end, periods)
+
+
 def top_keyword_export_sorted(spark: SparkSession, root: str) -> DataFrame:
     """Monthly top keywords exported as CSV per month in descending user order, read back."""
     out = scratch_path(spark, "top_keyword_export")
@@ -576,3 +647,10 @@ def keyword_genre_propagation(spark: SparkSession, root: str) -> DataFrame:
 def viewing_segments(spark: SparkSession, root: str) -> DataFrame:
     """Contracts clustered into viewing segments by their category shares."""
     return ML.viewing_segments(category_share_per_contract(spark, root))
+
+
+def lapse_risk(
+    spark: SparkSession, root: str, start: str = vocab.DEFAULT_VIEWING_START, end: str = vocab.DEFAULT_VIEWING_END
+) -> DataFrame:
+    """How likely each contract is to watch nothing in the week after the range."""
+    return ML.lapse_risk(catalog.viewing_log(spark, root), start, end)

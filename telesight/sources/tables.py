@@ -7,10 +7,14 @@ empty string, null, quotes, commas, newlines and leading zeros survive.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telesight.sources.files import list_names
+
 # Text written for a null, distinct from the empty string.
 CSV_NULL = "\\N"
 
@@ -74,6 +78,23 @@ def read_period_csv(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     return unescaped(stored)
 
 
+def read_month_files(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+    """Finished monthly tables named ``yyyyMM.csv`` in ``folder`` as one table with ``period``.
+
+    ``columns`` maps headers to column names.  Each file is matched by its own headers, so
+    their order may differ; a header missing from a file gives nulls.  Entries with other names are ignored.  Values
+    are text and stay as written by :func:`telesight.sources.sinks.write_csv`.
+    """
+    months = []
+    for name in list_names(spark, folder):  # one entry a month
+        if re.fullmatch(r"[0-9]{6}\.csv", name):
+            month = spark.read.options(**CSV_READ_OPTIONS).csv(f"{folder.rstrip('/')}/{name}")
+            known = [F.col(f"`{header}`").alias(column) for header, column in columns.items() if header in month.columns]
+            months.append(month.select(F.lit(name[:6]).alias("period"), *known))
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in ("period", *columns.values())))
+    return unescaped(union_by_name([empty, *months]))
+
+
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Append loaded tables by column name, keeping duplicates.
 

@@ -95,6 +95,9 @@ PROFILE_TABLE = "customer_content_consumption_profile"
 TRENDING_TABLE = "user_behavior_trending"
 
 # Header names of the original exports, restored on request by the CSV sinks.
+#: Headers of the finished monthly genre tables.
+ENRICHED_EXPORT_NAMES: dict[str, str] = {"user_id": "user_id", "most_search": "Most_Search", "genre": "Genre"}
+
 PROFILE_EXPORT_NAMES: dict[str, str] = {
     "contract": "Contract",
     "error": "Error",
