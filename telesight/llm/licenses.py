@@ -43,8 +43,9 @@ NAMES = (
 )
 _GNU = ("This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} "
         "as published by the Free Software Foundation, either version {3} of the License, or (at your option) any later version.")
-_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+_BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+              "following conditions are met:")
+_BSD = (_BSD_START + " 1. Redistributions of source code must retain the above copyright notice, this list of "
         "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
         "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
         "distribution. ")
@@ -57,6 +58,7 @@ TEXTS = (
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
              "granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("BSD", _BSD_START),
     ("BSD-2-Clause", _BSD + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR "
                             "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY"),
     ("BSD-3-Clause", _BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
@@ -77,6 +79,7 @@ TEXTS = (
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
                 "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
                 "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
@@ -90,6 +93,9 @@ TEXTS = (
     ("Proprietary", "All rights reserved."),
 )
 NOTICES = (*((licence, f"{verb} under {name}.") for licence, name in NAMES for verb in ("Licensed", "Released")), *TEXTS)
+#: What is only reported where nothing more definite is found, least definite first: the second
+#: is the text that all BSD licences begin with.
+INDEFINITE = ("Proprietary", "BSD")
 #: Words that notices turn on.  Those that occur in a notice are its cues.
 CUE = r"licens|copyright$|permission$|redistribution$|domain$|reserved$|cc0$"
 #: Files that state the licence of their directory.
@@ -174,10 +180,12 @@ def find_licences(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ``stated_by`` is the path itself, or the directory the licence is inherited from.
     Without either all three are null.  Several notices on one page: the best match, then
     the longest notice.  "All rights reserved" counts only without another notice, since it
-    also stands above open licences.  Null paths are left out, null texts state nothing.
+    also stands above open licences; the beginning of a BSD licence is reported as ``BSD``
+    unless the rest tells which one.  Null paths are left out, null texts state nothing.
     """
     found = score_notices(files.where("path is not null"), similarity)
-    best = F.max(F.struct(F.col("licence") != "Proprietary", "score", "length", -F.col("notice"), "licence")).alias("own")
+    definite = F.when(F.col("licence") == INDEFINITE[0], 0).when(F.col("licence") == INDEFINITE[1], 1).otherwise(2)
+    best = F.max(F.struct(definite, "score", "length", -F.col("notice"), "licence")).alias("own")
     own = cut_lineage(found.groupBy("path").agg(best).select("path", "own.licence", "own.score"), "own")
     paths = files.select("path").where("path is not null").distinct()
     stated = own.where(F.col("path").rlike(LICENCE_FILE)).withColumn("directory", directories(F.col("path"))[0])

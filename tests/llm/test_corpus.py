@@ -265,7 +265,7 @@ def test_licences_come_from_the_page_or_the_nearest_directory(spark):
 def test_notices_count_across_line_breaks_and_inside_paragraphs(spark):
     texts = {
         "MIT": "We measured rivers for ten years. The tables are large. Released under\nthe MIT License. Write to us.",
-        "BSD-3-Clause": "/* Redistribution and use in source and binary\n * forms, with or without modification, are\n"
+        "BSD": "/* Redistribution and use in source and binary\n * forms, with or without modification, are\n"
                         " * permitted provided that the following\n * conditions are met: */",
         "MPL-2.0": "# This Source Code Form is subject to the terms of\n# the Mozilla Public License, v. 2.0. If a copy",
     }
