@@ -10,6 +10,8 @@ done by DataFrame functions; the trained model is one number per pair of charact
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,12 @@ HEX = "[0-9a-f]{32,}"
 OPAQUE = "[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "struct<start:int,kind:int,end:int>"
+#: Between separators: letters, digits, or few changes between them, as in 2019, v12, 12th or 1024x768.
+PLAIN = "^([A-Za-z]*[0-9]*[A-Za-z]*|[0-9]+[A-Za-z]+[0-9]+)$"
+#: Stands for characters of a secret; Unicode reserves it for use inside programs.
+FILL = "\uFDD0"
+#: Matches whose spans are collected together.
+RUN = 256
 
 #: Characters from '+' to 'z' have a place in the model; others share the last one.
 FIRST, WIDTH = 43, 81
@@ -32,30 +40,56 @@ SAMPLE_DOCUMENTS = 2000
 MIN_LOG_ODDS = 15.0
 
 
-def _found(text: Column, pattern: str, kind: int, long_enough=None) -> Column:
-    """Spans of the leftmost non-overlapping matches, in code points, end exclusive.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    ``split`` returns the text between the matches, so each match starts where the
-    lengths before it end.
+
+class _Matches:
+    """The leftmost non-overlapping matches of a pattern in a text, and the text between them.
+
+    ``split`` returns the text between the matches, so each match starts where the lengths
+    before it end.  All steps take time in proportion to the text.
     """
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if long_enough else hits
-    parts = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value"))
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        fits = part["hit"].isNotNull()
-        if long_enough:
-            fits = fits & (F.length(part["value"]) >= long_enough)
-        return F.struct(
-            end.alias("at"), F.when(fits, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans")
-        )
-
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+
+    def __init__(self, text: Column, pattern: str, fits: Callable[[Column], Column], value_group: int = 0):
+        gaps = F.split(text, pattern, -1)
+        hits, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, value_group))
+        zipped = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value"))
+        self.text, self.any = text, text.rlike(pattern)
+        # The text after the last match has no match of its own.
+        self.parts = F.transform(zipped, lambda p: F.struct(
+            p["gap"].alias("gap"), F.coalesce(p["hit"], F.lit("")).alias("hit"), F.coalesce(fits(p["value"]), F.lit(False)).alias("fits")
+        ))
+
+    def spans(self, kind: int) -> Column:
+        """Spans of the matches that fit, in code points, end exclusive."""
+        none = F.array().cast(f"array<{SPAN}>")
+
+        def step(state: Column, part: Column) -> Column:
+            start = state["at"] + F.length(part["gap"])
+            end = start + F.length(part["hit"])
+            span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
+            return F.struct(end.alias("at"), F.when(part["fits"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+
+        def collect(runs: Column) -> Column:
+            sizes = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["hit"])))
+            firsts = F.aggregate(
+                sizes, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")),
+                lambda s, n: F.struct((s["at"] + n).alias("at"), F.array_append(s["all"], s["at"]).alias("all")), lambda s: s["all"],
+            )
+            return F.flatten(F.zip_with(runs, firsts, lambda run, first: F.aggregate(
+                run, F.struct(first.alias("at"), none.alias("spans")), step, lambda s: s["spans"])))
+
+        # An array is copied when it grows, so spans are collected in short runs of matches.
+        runs = _once(self.parts, lambda parts: F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / RUN).cast("int")), lambda k: F.slice(parts, k * RUN + 1, F.lit(RUN))))
+        return F.when(self.any, _once(runs, collect)).otherwise(none)
+
+    def filled(self) -> Column:
+        """The text with every character of the matches that fit replaced by ``FILL``."""
+        parts = F.transform(self.parts, lambda p: F.concat(p["gap"], F.when(p["fits"], F.repeat(F.lit(FILL), F.length(p["hit"]))).otherwise(p["hit"])))
+        return F.when(self.any, F.array_join(parts, "")).otherwise(self.text)
 
 
 def _code(char: Column) -> Column:
@@ -114,29 +148,31 @@ def _log_odds(value: Column, model: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, model: list[float], min_log_odds: float = MIN_LOG_ODDS) -> DataFrame:
-    """``docs`` with two more columns: ``base_spans`` (what the patterns find) and
-    ``secret_spans`` (these and what the model adds), each sorted by start, then kind.
+    """``docs`` with three more columns: ``base_spans`` (what the patterns find),
+    ``secret_spans`` (these and what the model adds), each sorted by start, then kind, and
+    ``filled_text``, the text with ``FILL`` for every character in a span.
 
     A span has ``start``, ``kind`` (its place in ``KINDS``) and ``end``, in code points,
     end exclusive.  Spans of different kinds may overlap; the model adds none that
     touches a pattern's.  Null and empty texts have no spans.
     """
-    text = F.coalesce("text", F.lit(""))
-    base = F.array_sort(F.concat(_found(text, ASSIGN, 0, 8), _found(text, ACCESS, 1), _found(text, HEX, 2)))
     llr = F.array(*[F.lit(x) for x in model])
 
-    def opaque(span: Column) -> Column:
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return (
-            value.rlike("[0-9]")
-            & value.rlike("[A-Za-z]")
-            & ~F.exists("base_spans", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-            & (_log_odds(value, llr) >= min_log_odds)
-        )
-
-    return docs.withColumn("base_spans", base).withColumn(
-        "secret_spans", F.array_sort(F.concat("base_spans", F.filter(_found(text, OPAQUE, 3), opaque)))
-    )
+    def random(value: Column) -> Column:
+        # Words, numbers and the like between separators are ordinary, however many there are.
+        parts = F.filter(F.split(value, "[+/_=-]+"), lambda p: ~p.rlike(PLAIN))
+        score = F.aggregate(parts, F.lit(0.0), lambda total, p: total + _log_odds(p, llr))
+        return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (score >= min_log_odds)
+
+    text, always = F.coalesce("text", F.lit("")), lambda value: value.isNotNull()
+    long_value = lambda value: F.length(value) >= 8
+    base = F.concat(_Matches(text, ASSIGN, long_value, 2).spans(0), _Matches(text, ACCESS, always).spans(1), _Matches(text, HEX, always).spans(2))
+    found = docs.withColumn("base_spans", F.array_sort(base)).withColumn("filled_text", _Matches(text, ASSIGN, long_value, 2).filled())
+    # The 'a' of 'api_key' may be the last character of a hexadecimal run, so one less will do here.
+    for pattern in (ACCESS, HEX.replace("32", "31")):
+        found = found.withColumn("filled_text", _Matches(F.col("filled_text"), pattern, always).filled())
+    opaque = _Matches(F.col("filled_text"), OPAQUE, random)
+    return found.withColumns({"secret_spans": F.array_sort(F.concat("base_spans", opaque.spans(3))), "filled_text": opaque.filled()})
 
 
 def spans_text(spans: Column) -> Column:
@@ -149,20 +185,6 @@ def spans_text(spans: Column) -> Column:
 
 def mask_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The result of ``find_secrets`` with every span in ``text`` replaced by ``mask``
-    (overlapping spans by one), without the span columns.  Other texts are unchanged."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        fresh = F.concat(state["parts"], F.array(gap, F.lit(mask)))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], fresh).otherwise(state["parts"]).alias("parts"),
-        )
-
-    masked = F.aggregate(
-        "secret_spans", start, step,
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))),
-    )
-    text = F.when(F.size("secret_spans") > 0, masked).otherwise(F.col("text"))
-    return found.withColumn("text", text).drop("base_spans", "secret_spans")
+    (spans that overlap or touch by one), without the added columns.  Other texts are unchanged."""
+    text = F.when(F.size("secret_spans") > 0, F.regexp_replace("filled_text", f"{FILL}+", re.sub(r"([\\$])", r"\\\1", mask))).otherwise(F.col("text"))
+    return found.withColumn("text", text).drop("base_spans", "secret_spans", "filled_text")
