@@ -136,31 +136,55 @@ def map_column(df: DataFrame, column: str, added: StructType, make: Callable[[],
     return df.mapInArrow(run, StructType(kept + added.fields))
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+class Vocabulary:
+    """Ranks on the driver, and in every Python worker an encoder and a decoder for them.
+
+    A worker keeps what it unpacks from a broadcast, so words merged in one task are known in the next.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.made = ranks, {}
+
+    def __getattr__(self, name: str):
+        if name not in ("encode", "decode"):
+            raise AttributeError(name)
+        if name not in self.made:
+            self.made[name] = Encoder(self.ranks).encode if name == "encode" else Decoder(self.ranks).decode
+        return self.made[name]
+
+    def __reduce__(self):
+        return Vocabulary, (self.ranks,)
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` (binary: little-endian unsigned 32-bit ids of the whole
     ``text``) and ``n_tokens``.  Null and empty texts have no tokens.  Special tokens are
-    ordinary text.  Every byte is a token, so any text can be encoded."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    ordinary text.  Every byte is a token, so any text can be encoded.
+
+    With ``decoded``, the ids are decoded again at once, as by ``decode_ids``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+    added = StructType().add("token_ids", "binary").add("n_tokens", "long")
 
     def make():
-        encode = Encoder(shared.value).encode
+        encode, decode = shared.value.encode, shared.value.decode
 
         def one(text):
             ids = encode(text)
-            return ids, len(ids) // 4
+            return (ids, len(ids) // 4, decode(ids)) if decoded else (ids, len(ids) // 4)
 
         return one
 
-    return map_column(docs, "text", StructType().add("token_ids", "binary").add("n_tokens", "long"), make)
+    return map_column(docs, "text", added.add("decoded", "binary") if decoded else added, make)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded`` (binary), the bytes of its ``token_ids``; null ids give
     no bytes, an id outside the vocabulary is an error."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = encoded.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def make():
-        decode = Decoder(shared.value).decode
+        decode = shared.value.decode
         return lambda ids: (decode(ids),)
 
     return map_column(encoded, "token_ids", StructType().add("decoded", "binary"), make)
