@@ -13,6 +13,7 @@ pieces of the same length, on all executors.
 from __future__ import annotations
 
 import heapq
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,20 +34,28 @@ SEARCH = 5_000
 PARTS = 64
 
 
-def tokenise(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, end: int = END) -> DataFrame:
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Texts and ids of the special tokens of a ``tokenizers`` JSON file."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def tokenise(docs: DataFrame, ranks: dict[bytes, int], special: dict[str, int] | None = None,
+             capacity: int = CAPACITY, end: int = END) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, token_ids``.
 
     ``token_ids`` is binary, little-endian unsigned 32-bit.  ``end`` closes each document,
-    so a null or empty text is one piece of one token.
+    so a null or empty text is one piece of one token.  A text that holds one of the
+    ``special`` tokens gets its id there.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={}).encode_ordinary
+        encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=special or {}).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array(encode(text.as_py() or "") + [end], "<u4")
+                ids = np.array(encode(text.as_py() or "", allowed_special="all") + [end], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, lo, hi - lo, ids[lo:hi].tobytes()) for k, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]

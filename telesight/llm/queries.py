@@ -18,6 +18,8 @@ from telesight.llm import (
 from telesight.session import scratch_path
 
 RANKS = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with its special tokens.
+SPECIAL = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -92,8 +94,7 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
     ranks = _ranks(tokenizers)
-    encoded = bpe.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    return bpe.decode_ids(encoded, ranks).select(
+    return bpe.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
@@ -114,7 +115,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """The training sequence and place of every piece of every document."""
-    pieces = packing.tokenise(_table(spark, root, "documents"), _ranks(tokenizers))
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pieces = packing.tokenise(_table(spark, root, "documents"), _ranks(tokenizers), packing.read_special_tokens(os.path.join(folder, SPECIAL)))
     return packing.pack(packing.with_checksum(pieces))
 
 
