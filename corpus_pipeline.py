@@ -42,8 +42,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay out the tokens of all documents in as few training sequences as possible."""
-    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return packing.pack(packing.with_checksum(packing.tokenise(docs, ranks)))
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    special = packing.read_special_tokens(os.path.join(folder, "byte_bpe_50k.json"))
+    return packing.pack(packing.with_checksum(packing.tokenise(docs, ranks, special)))
 
 
 STAGES = [
