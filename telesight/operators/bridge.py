@@ -37,6 +37,17 @@ def contract_link_current(links: DataFrame) -> DataFrame:
     return current_links(open_links(links))
 
 
+def link_states(batch: DataFrame) -> DataFrame:
+    """The latest state of each link in a batch of link rows, one row per ``link_id``.
+
+    A closed row wins over open ones of the same link, also where the batch holds both.
+    """
+    state = F.struct(F.col("unlinked_at").isNotNull().alias("closed"), "linked_at", "contract", "user_id", "unlinked_at")
+    return batch.groupBy("link_id").agg(F.max(state).alias("s")).select(
+        "link_id", "s.contract", "s.user_id", "s.linked_at", "s.unlinked_at"
+    )
+
+
 def merge_open_links(stored_open: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Open links after applying a batch of link rows on top of the stored open links.
 

@@ -1 +1 @@
-"""Sources and sinks: daily log files, stored tables, CSV hand-offs, JDBC and snapshots."""
+"""Sources and sinks: daily log files, stored tables, CSV hand-offs, JDBC and tables kept by key."""

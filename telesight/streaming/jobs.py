@@ -2,11 +2,10 @@
 
 Each job reads a folder of log files as a stream, keeps its running aggregates
 in Spark's checkpointed state store, and emits every micro-batch's updated keys
-(output mode ``update``) into a keyed table with ``foreachBatch``.  The table is
-a :class:`SnapshotTable` whose version is the batch id, so a batch replayed
-after a failure rebuilds the same version from the previous one: progress,
-state and output survive a stop and restart without losing or double counting
-a row.  Jobs run with ``availableNow`` by default and stop when every file
+(output mode ``update``) into a :class:`KeyedTable` with ``foreachBatch``.  The
+rows hold totals, not changes, so a batch replayed after a failure replaces its
+own rows: progress, state and output survive a stop and restart without losing
+or double counting a row.  Jobs run with ``availableNow`` by default and stop when every file
 present has been consumed; pass another trigger for a long-running stream.
 """
 
@@ -23,8 +22,8 @@ from telesight import vocab
 from telesight.operators import viewing as V
 from telesight.operators.search import top_from_counts
 from telesight.sources import viewing as viewing_source
+from telesight.sources.keyed import KeyedTable
 from telesight.sources.search import SEARCH_SCHEMA, period_of, source_day_date
-from telesight.sources.snapshots import SnapshotTable
 
 RAW_VIEWING_TABLE_SCHEMA = T.StructType([*viewing_source.RAW_VIEWING_SCHEMA.fields, T.StructField("source_file", T.StringType())])
 SEARCH_TABLE_SCHEMA = T.StructType([
@@ -83,46 +82,49 @@ def search_stream(
     return reader.parquet(source)
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A second table that a stream keeps: ``derive`` makes its rows from all totals of their ``keys``."""
+
+    name: str
+    keys: Sequence[str]
+    derive: Callable[[DataFrame], DataFrame]
+
+
 def run_keyed_stream(
-    updates: DataFrame,
+    totals: DataFrame,
     keys: Sequence[str],
     paths: StreamPaths,
-    table_name: str,
-    after_batch: Callable[[DataFrame, int, SnapshotTable], None] | None = None,
+    name: str,
     trigger: dict | None = None,
-) -> SnapshotTable:
-    """Run a streaming aggregation in update mode into a keyed snapshot table."""
-    spark = updates.sparkSession
-    table = SnapshotTable(spark, paths.table(table_name), keys)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    summary: Summary | None = None,
+) -> KeyedTable:
+    """Run a streaming aggregation into a table by key.  Returns that table, or the one of
+    ``summary``, whose rows are derived again for the keys of each batch."""
+    spark = totals.sparkSession
+    table = KeyedTable(spark, paths.table(name), totals.schema, keys, summary and summary.keys)
+    result = table
+    if summary:
+        schema = summary.derive(spark.createDataFrame([], totals.schema)).schema
+        result = KeyedTable(spark, paths.table(summary.name), schema, summary.keys)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # else each use would repeat the stateful stage
         try:
-            table.upsert(batch, version=batch_id + 1)
-            if after_batch is not None:
-                after_batch(batch, batch_id, table)
+            table.upsert(batch)
+            if summary:
+                result.upsert(summary.derive(table.read_like(batch)))
         finally:
             batch.unpersist()
 
     writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        totals.writeStream.outputMode("update")
+        .foreachBatch(store)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    query = writer.start()
-    query.awaitTermination()
-    return table
-
-
-def _touched(all_rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``all_rows`` whose key (compared null-safely) occurs in ``batch``."""
-    wanted = batch.select(*keys).distinct()
-    cond = None
-    for k in keys:
-        c = all_rows[k].eqNullSafe(wanted[k])
-        cond = c if cond is None else cond & c
-    return all_rows.join(wanted, cond, "left_semi")
+    writer.start().awaitTermination()
+    return result
 
 
 # ------------------------------------------------------------------ viewing
@@ -134,7 +136,7 @@ def viewing_profile_stream(
     start: str = vocab.DEFAULT_VIEWING_START,
     end: str = vocab.DEFAULT_VIEWING_END,
     trigger: dict | None = None,
-) -> SnapshotTable:
+) -> KeyedTable:
     """Viewing profile over a day range kept current as files arrive.
 
     State: per contract and day, the six category sums.  After each batch the
@@ -143,34 +145,24 @@ def viewing_profile_stream(
     """
     records = V.categorized(viewing_source.flatten(viewing_source.in_day_range(raw_stream, start, end)))
     daily = V.daily_totals(records).drop("records")
-    profile_table = SnapshotTable(raw_stream.sparkSession, paths.table("profile"), ["contract"])
-
-    def refresh(batch: DataFrame, batch_id: int, daily_table: SnapshotTable) -> None:
-        state = daily_table.read(batch_id + 1)
-        profile_table.upsert(V.profile_from_daily(_touched(state, batch, ["contract"])), version=batch_id + 1)
+    summary = Summary("profile", ["contract"], V.profile_from_daily)
+    return run_keyed_stream(daily, ["contract", "event_date"], paths, "daily", trigger, summary)
 
-    run_keyed_stream(daily, ["contract", "event_date"], paths, "daily", refresh, trigger)
-    return profile_table
 
-
-def daily_active_contracts_stream(raw_stream: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> SnapshotTable:
+def daily_active_contracts_stream(raw_stream: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> KeyedTable:
     """Exact distinct contracts and records per file day, kept current."""
     flat = viewing_source.flatten(raw_stream)
     per_pair = flat.groupBy("event_date", "contract").agg(F.count(F.lit(1)).alias("records"))
-    days_table = SnapshotTable(raw_stream.sparkSession, paths.table("days"), ["event_date"])
 
-    def refresh(batch: DataFrame, batch_id: int, pairs: SnapshotTable) -> None:
-        state = pairs.read(batch_id + 1)
-        days = _touched(state, batch, ["event_date"]).groupBy("event_date").agg(
+    def days(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("event_date").agg(
             F.count("contract").alias("contracts"), F.sum("records").cast("bigint").alias("records")
         )
-        days_table.upsert(days, version=batch_id + 1)
 
-    run_keyed_stream(per_pair, ["event_date", "contract"], paths, "pairs", refresh, trigger)
-    return days_table
+    return run_keyed_stream(per_pair, ["event_date", "contract"], paths, "pairs", trigger, Summary("days", ["event_date"], days))
 
 
-def viewing_totals_stream(raw_stream: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> SnapshotTable:
+def viewing_totals_stream(raw_stream: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> KeyedTable:
     """Records, viewing time and first/last file day per contract over every file."""
     flat = viewing_source.flatten(raw_stream)
     totals = flat.groupBy("contract").agg(
@@ -179,31 +171,29 @@ def viewing_totals_stream(raw_stream: DataFrame, paths: StreamPaths, trigger: di
         F.min("event_date").alias("first_day"),
         F.max("event_date").alias("last_day"),
     )
-    return run_keyed_stream(totals, ["contract"], paths, "totals", None, trigger)
+    return run_keyed_stream(totals, ["contract"], paths, "totals", trigger)
 
 
 # ------------------------------------------------------------------ search
 
 
-def top_keyword_stream(search: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> SnapshotTable:
+def top_keyword_stream(search: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> KeyedTable:
     """Monthly top keyword per user kept current; late events keep their file's month."""
     counts = (
         search.withColumn("period", period_of(F.col("source_day")))
         .groupBy("period", "user_id", "keyword")
         .agg(F.count(F.lit(1)).alias("searches"))
     )
-    top_table = SnapshotTable(search.sparkSession, paths.table("top"), ["period", "user_id"])
 
-    def refresh(batch: DataFrame, batch_id: int, counts_table: SnapshotTable) -> None:
-        state = counts_table.read(batch_id + 1)
-        top = top_from_counts(_touched(state, batch, ["period", "user_id"])).select("period", "user_id", "most_search")
-        top_table.upsert(top, version=batch_id + 1)
+    def top(counted: DataFrame) -> DataFrame:
+        return top_from_counts(counted).select("period", "user_id", "most_search")
 
-    run_keyed_stream(counts, ["period", "user_id", "keyword"], paths, "counts", refresh, trigger)
-    return top_table
+    return run_keyed_stream(
+        counts, ["period", "user_id", "keyword"], paths, "counts", trigger, Summary("top", ["period", "user_id"], top)
+    )
 
 
-def keyword_counts_hourly_stream(search: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> SnapshotTable:
+def keyword_counts_hourly_stream(search: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> KeyedTable:
     """Searches per keyword and hour of the event time, as stored.
 
     There is no watermark: client clocks may be wrong, and one event dated ahead would
@@ -215,10 +205,10 @@ def keyword_counts_hourly_stream(search: DataFrame, paths: StreamPaths, trigger:
         .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "keyword")
         .agg(F.count(F.lit(1)).alias("searches"))
     )
-    return run_keyed_stream(hourly, ["window_start", "keyword"], paths, "hourly", None, trigger)
+    return run_keyed_stream(hourly, ["window_start", "keyword"], paths, "hourly", trigger)
 
 
-def late_event_monitor_stream(search: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> SnapshotTable:
+def late_event_monitor_stream(search: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> KeyedTable:
     """Running counts of late search events per file day."""
     day = source_day_date(F.col("source_day"))
     event_day = F.to_date("event_time")
@@ -235,7 +225,7 @@ def late_event_monitor_stream(search: DataFrame, paths: StreamPaths, trigger: di
         F.max("late_days").cast("int").alias("max_late_days"),
         F.count_if("cross").alias("cross_month"),
     )
-    return run_keyed_stream(counts, ["source_day"], paths, "late", None, trigger)
+    return run_keyed_stream(counts, ["source_day"], paths, "late", trigger)
 
 
 def search_dedup_stream(search: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> str:

@@ -1,4 +1,4 @@
-"""Sources and sinks: daily files, CSV fidelity, per-period overwrite, snapshots and publishing."""
+"""Sources and sinks: daily files, CSV fidelity, per-period overwrite, tables kept by key and publishing."""
 
 import json
 import os
@@ -11,7 +11,7 @@ from telesight.operators import search as S
 from telesight.plans import pipelines as P
 from telesight.sources import sinks
 from telesight.sources.search import read_search_files
-from telesight.sources.snapshots import SnapshotTable
+from telesight.sources.keyed import KeyedTable
 from telesight.sources.tables import TOP_KEYWORD_SCHEMA, read_csv, read_period_csv
 from telesight.sources.viewing import day_range, read_viewing_files
 
@@ -139,15 +139,37 @@ def test_sorted_export_orders_rows_in_each_file(spark, tmp_dir):
     assert [r["user_id"] for r in lines] == ["100", "009", "008", "007", "002", None]
 
 
-def test_snapshot_upsert_with_null_key(spark, tmp_dir):
-    table = SnapshotTable(spark, os.path.join(tmp_dir, "snap"), keys=["k"])
-    schema = "k string, v int"
-    table.upsert(spark.createDataFrame([("a", 1), (None, 2)], schema))
-    table.upsert(spark.createDataFrame([(None, 3), ("b", 4)], schema))
-    table.upsert(spark.createDataFrame([(None, 3), ("b", 4)], schema), version=2)
-    assert sorted(table.read().collect(), key=str) == sorted(
-        spark.createDataFrame([("a", 1), (None, 3), ("b", 4)], schema).collect(), key=str)
-    assert table.versions() == [1, 2]
+def test_upsert_replaces_by_key_and_rewrites_only_its_folders(spark, tmp_dir):
+    first = spark.range(200).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    table = KeyedTable(spark, os.path.join(tmp_dir, "keyed"), first.schema, keys=["k"])
+    assert table.read().collect() == []
+    table.upsert(first.limit(0))
+    assert table.read().collect() == []
+    table.upsert(first)
+
+    def files():
+        return {os.path.join(at, f) for at, _, names in os.walk(table.path) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    change = spark.createDataFrame([(None, 3), ("7", 4)], "k string, v int")
+    for _ in range(2):  # a replayed batch changes nothing
+        table.upsert(change)
+        expected = {str(i): 1 for i in range(200)} | {"7": 4, None: 3}
+        rows = table.read().collect()
+        assert len(rows) == 201 and {r.k: r.v for r in rows} == expected
+    assert len(before) == 32 and len(before & files()) >= 30
+    assert {r.k for r in table.read_like(change).collect()} == {None, "7"}
+
+
+def test_upsert_finishes_what_a_stopped_run_left(spark, tmp_dir, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    table = KeyedTable(spark, os.path.join(tmp_dir, "keyed"), rows.schema, keys=["k"])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedTable, "_put_in_place", lambda self: None)
+        table.upsert(rows)
+    assert table.read().count() == 0
+    table.upsert(spark.createDataFrame([("b", 3)], "k string, v int"))
+    assert {r.k: r.v for r in table.read().collect()} == {"a": 1, "b": 3}
 
 
 def test_publish_viewing_profile(spark, viewing_dir, tmp_dir):
