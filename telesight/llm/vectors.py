@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,13 +31,15 @@ COSINE = 0.95
 #: Lists keep neighbours from this cosine; unrelated vectors have empty lists.
 EXPLORE = 0.85
 NEIGHBOURS = 8
-#: Hyperplane tables for the first lists, and the vectors after each that it is compared with.
+#: Least number of hyperplane tables, and the vectors after each that it is compared with.
 TABLES, AHEAD = 32, 3
+#: Most of the linked pairs that may share no bucket in any table.
+UNSEEN = 0.01
 #: Sign bits that estimate a cosine before any vector is moved.
 SKETCH_BITS = 256
 #: Vectors of an audit of up to 10,000, compared with all others.  Audits grow with the
-#: square root of the table.
-AUDIT = 1000
+#: square root of the table, and the driver holds at most about ``PART`` vectors of one.
+AUDIT, PART = 1000, 16_384
 #: Vectors in a block of a component.
 BLOCK = 1024
 
@@ -62,20 +65,31 @@ def unit_nodes(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _sketches(width: int, bits: int, seed: int):
+def table_shape(count: int, cosine: float = COSINE) -> tuple[int, int]:
+    """Sign bits of a bucket key and number of tables for ``count`` vectors.
+
+    Keys grow with the table, so that buckets do not.  Longer keys part more linked pairs,
+    which more tables make up for.
+    """
+    bits = min(30, max(4, math.ceil(math.log2(count + 1)) - 2))
+    together = (1 - math.acos(cosine) / math.pi) ** bits
+    return bits, max(TABLES, math.ceil(math.log(UNSEEN) / math.log1p(-together)))
+
+
+def _sketches(width: int, bits: int, tables: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(seed)
-        planes, shared = random.standard_normal((width, TABLES * bits)), random.standard_normal((width, SKETCH_BITS))
+        planes, shared = random.standard_normal((width, tables * bits)), random.standard_normal((width, SKETCH_BITS))
         weights = (1 << np.arange(bits)).astype(np.int64)
         for batch in batches:
             unit, n = _matrix(batch["unit"]), len(batch)
             if not n:
                 continue
-            keys = ((unit @ planes > 0).reshape(n, TABLES, bits) * weights).sum(axis=2) + (np.arange(TABLES) << bits)
+            keys = ((unit @ planes > 0).reshape(n, tables, bits) * weights).sum(axis=2) + (np.arange(tables) << bits)
             signs = np.packbits(unit @ shared > 0, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel()), pa.array(np.repeat(batch["node"].to_numpy(), TABLES)),
-                 pa.array([s.tobytes() for s in signs for _ in range(TABLES)], pa.binary())],
+                [pa.array(keys.ravel()), pa.array(np.repeat(batch["node"].to_numpy(), tables)),
+                 pa.array([s.tobytes() for s in signs for _ in range(tables)], pa.binary())],
                 ["bucket", "node", "signs"],
             )
 
@@ -116,10 +130,10 @@ def _measured(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     return found.where(F.col("cosine") >= least)
 
 
-def hyperplane_tables(nodes: DataFrame, width: int, count: int, seed: int) -> DataFrame:
+def hyperplane_tables(nodes: DataFrame, width: int, count: int, seed: int, cosine: float = COSINE) -> DataFrame:
     """``bucket, node, signs``: the bucket of every vector in each table, and its sketch."""
-    bits = min(30, max(4, math.ceil(math.log2(count + 1)) - 2))
-    return nodes.select("node", "unit").mapInArrow(_sketches(width, bits, seed), "bucket long, node long, signs binary")
+    task = _sketches(width, *table_shape(count, cosine), seed)
+    return nodes.select("node", "unit").mapInArrow(task, "bucket long, node long, signs binary")
 
 
 def first_lists(sketches: DataFrame, nodes: DataFrame, explore: float) -> DataFrame:
@@ -208,7 +222,7 @@ def links_between_components(sketches: DataFrame, members: DataFrame, count: int
         F.count(F.lit(1)).alias("size"), F.max("members").alias("_most"), F.min("component").alias("_a"), F.max("component").alias("_b")
     ).where((F.col("_most") > NEIGHBOURS) & (F.col("_a") != F.col("_b")))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    spread = max(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, count * TABLES // 50_000)
+    spread = max(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, count * table_shape(count, cosine)[1] // 50_000)
     group = F.when(F.col("size") > BLOCK // 4, F.col("bucket")).otherwise(-1 - F.pmod(F.xxhash64("bucket"), F.lit(spread)))
     rows = rows.join(mixed.select("bucket", "size"), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
@@ -265,15 +279,27 @@ def links_per_node(members: DataFrame, cosine: float) -> DataFrame:
 
 
 def missed_links(members: DataFrame, count: int, cosine: float, seed: int) -> DataFrame:
-    """Links between components (``src, dst``) that sample vectors have to any other."""
-    size = math.ceil(AUDIT * max(1.0, math.sqrt(count / 10_000)))
-    sample = members.orderBy(F.xxhash64("node", F.lit(seed))).limit(size).select("node", "component", "unit").toPandas()
+    """Links between components (``src, dst``) that sample vectors have to any other.
+
+    Large samples are compared part by part, so that no process holds more than one part.
+    """
+    size = min(count, math.ceil(AUDIT * max(1.0, math.sqrt(count / 10_000))))
+    parts = math.ceil(size / PART)
+    slices = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(1, count * parts // size)))
+    found = [_links_of_sample(members, members.where(slices == part), cosine) for part in range(parts)]
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def _links_of_sample(members: DataFrame, chosen: DataFrame, cosine: float) -> DataFrame:
+    """Links of the vectors in ``chosen`` to members of other components."""
+    sample = chosen.select("node", "component", "unit").toPandas()
     node, component = sample["node"].to_numpy(), sample["component"].to_numpy()
-    shared = members.sparkSession.sparkContext.broadcast(np.stack(sample["unit"].to_numpy()))
+    units = np.stack(sample["unit"].to_numpy()) if len(sample) else np.zeros((0, 0))
+    shared = members.sparkSession.sparkContext.broadcast(units)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
+            for at in range(0, len(batch) if len(node) else 0, BLOCK):
                 rows = batch.slice(at, BLOCK)
                 other, unit = rows["component"].to_numpy(), _matrix(rows["unit"])
                 for start in range(0, len(node), 4 * BLOCK):
@@ -282,7 +308,9 @@ def missed_links(members: DataFrame, count: int, cosine: float, seed: int) -> Da
                     a, b = rows["node"].to_numpy()[i], node[part][j]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["src", "dst"])
 
-    return members.select("node", "component", "unit").mapInArrow(compare, "src long, dst long").distinct()
+    links = cut_lineage(members.select("node", "component", "unit").mapInArrow(compare, "src long, dst long"), "missed")
+    shared.unpersist()
+    return links
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -305,7 +333,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, explore: float = EX
     links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).where("false")
     members, seed = None, 0
     while shape["n"]:
-        sketches = cut_lineage(hyperplane_tables(nodes, shape["width"], shape["n"], seed), "sketches")
+        sketches = cut_lineage(hyperplane_tables(nodes, shape["width"], shape["n"], seed, cosine), "sketches")
         edges = cut_lineage(first_lists(sketches, nodes, explore), "neighbours")
         known = edges.count()
         while known:
@@ -320,7 +348,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, explore: float = EX
         if not between.isEmpty():
             links = links.unionByName(between)
             members = _components(nodes, links)
-        missed = cut_lineage(missed_links(members, shape["n"], cosine, seed), "missed")
+        missed = missed_links(members, shape["n"], cosine, seed)
         if missed.isEmpty():
             break
         links, seed = links.unionByName(missed), seed + 1
