@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from telesight.llm import (
     bpe, divergence, exact, interpolation, language, licenses, neardup, packing, passages, secret_scan, spelling, vectors, warc,
 )
-from telesight.session import scratch_path
+from telesight.session import cut_lineage, scratch_path
 
 RANKS = "byte_bpe_50k.tiktoken"
 #: The same vocabulary with its special tokens.
@@ -105,11 +105,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     pages = _table(spark, root, "pages")
     warc.write_archives(pages.select(F.col("page_id").alias("capture_id"), "url", F.col("html").alias("payload")), path)
     captures = warc.assemble_captures(warc.read_records(spark, path, with_payload=False))
-    about = F.col("metadata")[0]["fields"]
-    return captures.select(
-        F.try_element_at(about, F.lit("capture-id")).cast("long").alias("page_id"),
-        "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"),
-        F.try_element_at(about, F.lit("refers-to-capture")).cast("long").alias("refers_to"),
+    page_id = F.try_element_at(F.col("metadata")[0]["fields"], F.lit("capture-id")).cast("long")
+    captures = cut_lineage(captures.select("capture_id", page_id.alias("page_id"), *[
+        f"response.{c}" for c in ("payload_bytes", "payload_digest", "type", "refers_to")
+    ]), "captures")
+    originals = captures.where("type = 'response'").join(captures.select(F.col("refers_to").alias("capture_id")).distinct(), "capture_id", "left_semi")
+    originals = originals.groupBy(F.col("capture_id").alias("refers_to")).agg(F.max("page_id").alias("original"))
+    return captures.join(originals, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("original").alias("refers_to")
     )
 
 

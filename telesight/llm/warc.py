@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE = "\r\n"
+#: Aim for the size of an archive before compression.
+ARCHIVE_BYTES = 256 * 1024 * 1024
 #: Shorter payloads are stored again: a reference would hardly be smaller.
 MIN_REVISIT_BYTES = 1000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -33,14 +37,21 @@ def _record(kind: str, headers: dict[str, Column], block: Column) -> Column:
     return F.concat(head, *[F.coalesce(x, F.lit("")) for x in lines], F.lit(LINE), block)
 
 
+def _record_id(kind: str, capture_id: str, url: str, digest: str) -> Column:
+    """A record id that follows from the capture, so work that is repeated gives it again."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (capture_id, url, digest)]
+    name = F.md5(F.concat_ws(" ", F.lit(kind), *parts))
+    return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
+
+
 def find_revisits(captures: DataFrame) -> DataFrame:
-    """``captures`` with ``digest`` (SHA-1, hex) and ``original``: the largest
+    """``captures`` with ``digest`` (SHA-1, hex), ``original`` and ``original_url``: the largest
     ``capture_id`` with the same payload, where it is another one and the payload has at
     least ``MIN_REVISIT_BYTES`` bytes."""
     known = captures.withColumn("payload", F.coalesce("payload", F.lit(""))).withColumn("digest", F.sha1("payload"))
     long_ones = known.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)
-    latest = long_ones.groupBy("digest").agg(F.max("capture_id").alias("original"), F.count(F.lit(1)).alias("n"))
-    latest = latest.where("n > 1").drop("n")
+    latest = long_ones.groupBy("digest").agg(F.max(F.struct("capture_id", "url")).alias("last"), F.count(F.lit(1)).alias("n"))
+    latest = latest.where("n > 1").select("digest", F.col("last.capture_id").alias("original"), F.col("last.url").alias("original_url"))
     other = F.when(~F.col("capture_id").eqNullSafe(F.col("original")), F.col("original"))
     return known.join(latest, "digest", "left").withColumn("original", other)
 
@@ -49,10 +60,14 @@ def write_archives(captures: DataFrame, path: str) -> None:
     """Write ``captures`` (``capture_id, url, payload``) as gzipped WARC files under ``path``.
 
     A null payload is empty, a null url is left out.  Rows with the same id are separate
-    captures.  Spark's text writer ends each row with the two blank lines that end a
-    record, so the files are committed, retried and stored like any other table.
+    captures; where url and payload are equal too, their records have the same ids.
+    Spark's text writer ends each row with the two blank lines that end a record, so the
+    files are committed, retried and stored like any other table.  A full archive is
+    followed by the next.
     """
-    rows = find_revisits(captures).withColumn("_response", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
+    mean = captures.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
+    records_per_file = max(3, int(3 * ARCHIVE_BYTES / (mean + 1500)))
+    rows = find_revisits(captures).withColumn("_response", _record_id("response", "capture_id", "url", "digest"))
     url, digest = F.regexp_replace("url", r"[\r\n]", ""), F.concat(F.lit("sha1:"), F.col("digest"))
     now, revisit = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.col("original").isNotNull()
     http = F.concat(
@@ -61,59 +76,57 @@ def write_archives(captures: DataFrame, path: str) -> None:
     )
     response = _record(F.when(revisit, "revisit").otherwise("response"), {
         "WARC-Record-ID": F.col("_response"), "WARC-Target-URI": url, "WARC-Date": now, "WARC-Payload-Digest": digest,
-        "WARC-Profile": F.when(revisit, F.lit(IDENTICAL)), "Content-Type": F.lit("application/http;msgtype=response"),
+        "WARC-Profile": F.when(revisit, F.lit(IDENTICAL)),
+        "WARC-Refers-To": F.when(revisit, _record_id("response", "original", "original_url", "digest")),
+        "Content-Type": F.lit("application/http;msgtype=response"),
     }, http)
 
     def beside(kind: str, content: str, block: Column) -> Column:
-        own = F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
         return _record(kind, {
-            "WARC-Record-ID": own, "WARC-Target-URI": url, "WARC-Date": now,
+            "WARC-Record-ID": _record_id(kind, "capture_id", "url", "digest"), "WARC-Target-URI": url, "WARC-Date": now,
             "WARC-Concurrent-To": F.col("_response"), "Content-Type": F.lit(content),
         }, block)
 
     request = F.concat(F.lit("GET "), F.coalesce(url, F.lit("/")), F.lit(f" HTTP/1.1{LINE}{LINE}"))
-    about = F.concat(
-        F.coalesce(F.concat(F.lit("capture-id: "), F.col("capture_id").cast("string"), F.lit(LINE)), F.lit("")),
-        F.coalesce(F.concat(F.lit("refers-to-capture: "), F.col("original").cast("string"), F.lit(LINE)), F.lit("")),
-    )
+    about = F.coalesce(F.concat(F.lit("capture-id: "), F.col("capture_id").cast("string"), F.lit(LINE)), F.lit(""))
     records = F.array(
         beside("request", "application/http;msgtype=request", request), response,
         beside("metadata", "application/warc-fields", about),
     )
-    rows.select(F.explode(records).alias("value")).write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
+    writer = rows.select(F.explode(records).alias("value")).write.option("maxRecordsPerFile", records_per_file)
+    writer.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
 
 
-def parse_records(data: bytes, with_payload: bool = True) -> Iterator[tuple]:
-    """The records of one archive, compressed or not, as rows of ``RECORD``.
+def parse_records(archive: BinaryIO, with_payload: bool = True) -> Iterator[tuple]:
+    """The records of an unpacked archive as rows of ``RECORD``, read one at a time.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also where a
     revisit does not repeat it.
     """
-    data = memoryview(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data)
-    whole, at = data.obj, 0
-    while at < len(whole):
-        end = whole.find(b"\r\n\r\n", at)
-        if end < 0 or whole[at : at + 5] != b"WARC/":
-            raise ValueError(f"no WARC record at byte {at}")
-        head = _fields(whole[at:end].split(b"\r\n", 1)[1])
-        block = data[end + 4 : end + 4 + int(head["content-length"])]
-        at = end + 8 + len(block)
+    while version := archive.readline():
+        if not version.strip():  # the blank lines after a record
+            continue
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record: {version[:40]!r}")
+        head = _fields(b"".join(iter(archive.readline, b"\r\n")))
+        block = archive.read(int(head["content-length"]))
+        if len(block) < int(head["content-length"]):
+            raise ValueError(f"record {head.get('warc-record-id')} is cut off")
         kind, fields, payload, digest, size = head["warc-type"], {}, None, None, None
         if kind in ("response", "revisit"):
-            split = whole.find(b"\r\n\r\n", end + 4, end + 4 + len(block))
-            fields = _fields(whole[end + 4 : split].split(b"\r\n", 1)[-1])
+            http, _, body = block.partition(b"\r\n\r\n")
+            fields = _fields(http.partition(b"\r\n")[2])
             digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
             if kind == "response":
-                payload = data[split + 4 : end + 4 + len(block)]
+                payload = body
                 digest, size = hashlib.sha1(payload).hexdigest(), len(payload)
             elif fields.get("content-length", "").isdigit():
                 size = int(fields["content-length"])
         elif kind == "metadata":
-            fields = _fields(bytes(block))
+            fields = _fields(block)
         yield (
             kind, head.get("warc-record-id"), head.get("warc-concurrent-to"), head.get("warc-target-uri"),
-            head.get("warc-refers-to"), digest, size, list(fields.items()),
-            bytes(payload) if with_payload and payload is not None else None,
+            head.get("warc-refers-to"), digest, size, list(fields.items()), payload if with_payload else None,
         )
 
 
@@ -123,7 +136,7 @@ def _fields(lines: bytes) -> dict[str, str]:
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """Every record of the archives under ``path``, one file at a time in a task.
+    """Every record of the gzipped archives under ``path``, one file at a time in a task.
 
     Without ``with_payload`` digests and sizes are still those of the payloads.  A file
     that is no archive is an error.
@@ -137,7 +150,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
         for batch in batches:
             for content in batch["content"]:
                 rows, size = [], 0
-                for row in parse_records(content.as_py(), with_payload):
+                for row in parse_records(gzip.GzipFile(fileobj=io.BytesIO(content.as_py())), with_payload):
                     rows.append(row)
                     size += len(row[-1] or b"") + 500
                     if size > 16_000_000:

@@ -8,6 +8,7 @@ import functools
 import hashlib
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -241,15 +242,41 @@ def test_archives_return_what_was_written(spark, tmp_dir):
     pages = spark.createDataFrame([(1, "http://a/", big), (2, "http://b/", big), (3, None, "x"), (4, "http://c/", "x"), (5, "u", None)],
                                   "capture_id long, url string, payload string")
     warc.write_archives(pages, f"{tmp_dir}/warc")
-    found = {}
+    found, pages_by_record = {}, {}
     for r in warc.assemble_captures(warc.read_records(spark, f"{tmp_dir}/warc")).collect():
         assert len(r.requests) == len(r.metadata) == 1
-        found[int(r.metadata[0]["fields"]["capture-id"])] = (r.response, r.metadata[0]["fields"].get("refers-to-capture"))
+        page = int(r.metadata[0]["fields"]["capture-id"])
+        found[page], pages_by_record[r.capture_id] = r.response, page
     for r in pages.collect():
         raw = (r.payload or "").encode()
-        response, refers_to = found[r.capture_id]
+        response = found[r.capture_id]
         assert (response.payload_digest, response.payload_bytes) == (hashlib.sha1(raw).hexdigest(), len(raw))
-        assert (response.type, refers_to) == (("revisit", "2") if r.capture_id == 1 else ("response", None))
+        assert (response.type, pages_by_record.get(response.refers_to)) == (("revisit", 2) if r.capture_id == 1 else ("response", None))
+
+
+def test_full_archives_are_followed_by_others(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 20_000)
+    pages = spark.range(0, 100, 1, 1).select(F.col("id").alias("capture_id"), F.lit("u").alias("url"), F.repeat(F.lit("x"), F.col("id").cast("int")).alias("payload"))
+    warc.write_archives(pages, f"{tmp_dir}/warc")
+    records = warc.read_records(spark, f"{tmp_dir}/warc")
+    assert len(list(Path(f"{tmp_dir}/warc").glob("*.gz"))) >= 5
+    assert sorted(len(r.payload) for r in records.where("type = 'response'").collect()) == list(range(100))
+
+
+def test_linked_vectors_rarely_miss_every_table():
+    for count in (10, 10**4, 10**6, 10**8, 10**10):
+        bits, number = vectors.table_shape(count)
+        assert (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** number <= 0.01
+
+
+def test_audit_in_parts_finds_all_links(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART", 40)
+    x = np.random.default_rng(3).standard_normal((150, 8))
+    x[75:] = x[:75] + 0.01
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    members = spark.createDataFrame([(i, i, v.tolist()) for i, v in enumerate(x)], "node long, component long, unit array<double>")
+    found = {(r.src, r.dst) for r in vectors.missed_links(members, 150, 0.95, 0).collect()}
+    assert found == {(int(a), int(b)) for a, b in np.argwhere(np.triu(x @ x.T >= 0.95, 1))}
 
 
 def test_licences_come_from_the_page_or_the_nearest_directory(spark):

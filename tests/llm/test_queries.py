@@ -56,6 +56,7 @@ def empty(spark, root, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("empty"))
     for name in ("documents", "pages"):
         spark.read.parquet(f"{root}/{name}.parquet").limit(0).write.parquet(f"{path}/{name}.parquet")
+    spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(f"{path}/embeddings.parquet")
     return path
 
 
@@ -180,7 +181,7 @@ def test_archived_pages(spark, root):
 
 @pytest.mark.parametrize("job", [
     queries.document_and_page_licences, queries.document_secrets, queries.exact_copies, queries.texts_without_repeats, queries.document_languages,
-    queries.near_duplicate_documents, queries.byte_bpe_round_trip, queries.archived_pages, queries.packed_documents, queries.document_scores,
+    queries.near_duplicate_documents, queries.near_duplicate_vectors, queries.byte_bpe_round_trip, queries.archived_pages, queries.packed_documents, queries.document_scores,
     queries.source_differences, queries.word_variants,
 ])
 def test_empty_tables(spark, empty, job):
