@@ -48,23 +48,6 @@ def link_states(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_open_links(stored_open: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Open links after applying a batch of link rows on top of the stored open links.
-
-    A batch row replaces any stored row of the same ``link_id``; a closed row
-    therefore removes its link, also one that the same batch opens.  The current bridge is :func:`current_links` of
-    the result, so applying the history in batches gives the same table as one
-    pass.
-    """
-    rows = batch.select("link_id", "contract", "user_id", "linked_at", "unlinked_at")
-    closed = rows.where(F.col("unlinked_at").isNotNull()).select("link_id")
-    opened = open_links(rows).join(closed, "link_id", "left_anti").select(*rows.columns)
-    if stored_open is None:
-        return opened
-    kept = stored_open.select(*rows.columns).join(rows.select("link_id"), "link_id", "left_anti")
-    return kept.unionByName(opened)
-
-
 def unified_profile(profile: DataFrame, bridge: DataFrame, shift: DataFrame, s1: str = "t6", s2: str = "t7") -> DataFrame:
     """One row per non-null contract of the viewing profile with its search interest.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telesight.operators import bridge, keywords, learning, live, viewing
-from telesight.plans import queries
+from telesight.plans import pipelines, queries
 from telesight.plans.incremental import IncrementalProfile
 from telesight.sources import search as search_source
 from telesight.sources import sinks, tables
@@ -71,14 +71,16 @@ def test_days_that_are_no_date_are_ignored(spark, tmp_dir):
     assert [r.source_day for r in search_source.read_search_files(spark, tmp_dir).collect()] == ["20220601"]
 
 
-def test_link_opened_and_closed_in_one_batch_is_closed(spark):
+def test_link_opened_and_closed_in_one_batch_is_closed(spark, tmp_dir):
     schema = "link_id long, contract string, user_id string, linked_at timestamp_ntz, unlinked_at timestamp_ntz"
     day = datetime.datetime(2022, 6, 1)
     batch = [(1, "a", "u", day, None), (1, "a", "u", day, day), (2, "b", "v", day, None)]
-    merged = bridge.merge_open_links(None, spark.createDataFrame(batch, schema))
-    assert [r.contract for r in merged.collect()] == ["b"]
-    again = bridge.merge_open_links(merged, spark.createDataFrame([(2, "b", "v", day, day), (3, "b", "w", day, None)], schema))
-    assert [r.user_id for r in again.collect()] == ["w"]
+    states = bridge.link_states(spark.createDataFrame(batch, schema))
+    assert sorted((r.link_id, r.unlinked_at) for r in states.collect()) == [(1, day), (2, None)]
+    stored = pipelines.update_links(spark, tmp_dir, spark.createDataFrame(batch, schema))
+    assert [r.contract for r in stored.collect()] == ["b"]
+    later = spark.createDataFrame([(2, "b", "v", day, day), (3, "b", "w", day, None)], schema)
+    assert [r.user_id for r in pipelines.update_links(spark, tmp_dir, later).collect()] == ["w"]
 
 
 def test_day_sent_again_without_records_loses_its_totals(spark, data_root, tmp_dir):
