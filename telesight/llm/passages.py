@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from telesight.llm.spread import spread_join
 from telesight.llm.words import WordHashes, split_words
 from telesight.session import cut_lineage
 
@@ -192,21 +193,23 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     stretch = ["a", "b", "stretch"]
     contents = cut_lineage(found.groupBy(*stretch).agg(F.count(F.lit(1)).alias("n")), "contents")
     whole = contents.where("n > 1").select(*stretch, F.lit(None).cast("array<int>").alias("some"))
-    # Phrases with different surroundings, at least one of which is not settled yet.
-    differ = contents.groupBy("a", "b").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
-    differ = differ.where("kinds > 1 and least = 1").select("a", "b")
-    edges = found.select(*stretch, "digests").join(differ, ["a", "b"], "left_semi")
-    edges = edges.groupBy(*stretch).agg(F.first("digests").alias("digests"), F.count(F.lit(1)).alias("n"))
+    # Phrases with a stretch that occurs once: its windows may still occur in other stretches.
+    phrases = contents.groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+    open_phrases = phrases.where("least = 1 and n > 1").select("a", "b", "n")
+    edges = spread_join(found.select(*stretch, "digests"), open_phrases.drop("n"), ["a", "b"], open_phrases, F.col("stretch"), "left_semi")
+    edges = edges.groupBy("a", "b", "_part", "stretch").agg(F.first("digests").alias("digests"), F.count(F.lit(1)).alias("n"))
     windows = edges.select(*stretch, "n", F.posexplode("digests").alias("place", "digest"))
     windows = cut_lineage(windows, "edge-windows")
-    twice = windows.groupBy("a", "b", "digest").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    partly = windows.where("n = 1").join(twice, ["a", "b", "digest"], "left_semi").groupBy(*stretch)
+    window_keys = ["a", "b", "digest"]
+    twice = windows.groupBy(*window_keys).agg(F.count(F.lit(1)).alias("times"), F.count_if(F.col("n") == 1).alias("n"))
+    twice = twice.where("times > 1 and n > 0").select(*window_keys, "n")
+    partly = spread_join(windows.where("n = 1"), twice.drop("n"), window_keys, twice, F.col("stretch"), "left_semi").groupBy(*stretch)
     settled = whole.unionByName(partly.agg(F.collect_set("place").alias("some")))
 
     runs = F.when(F.col("some").isNull(), F.array(F.struct("at", "size"))).otherwise(
         F.transform("some", lambda i: F.struct((F.col("at") + i).alias("at"), F.lit(1).alias("size")))
     )
-    marked = found.drop("digests").join(settled, stretch).select("doc_id", "_text_key", runs.alias("runs"))
+    marked = spread_join(found.drop("digests"), settled, stretch, contents, F.col("doc_id")).select("doc_id", "_text_key", runs.alias("runs"))
     return marked.groupBy("doc_id", "_text_key").agg(F.flatten(F.collect_list("runs")).alias("starts"))
 
 

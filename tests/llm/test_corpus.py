@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from telesight.llm import bpe, exact, language, licenses, neardup, packing, passages, secret_scan, vectors, warc
+from telesight.llm import bpe, exact, language, licenses, neardup, packing, passages, secret_scan, spread, vectors, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -367,3 +367,25 @@ def test_pipeline_stages_keep_the_columns_and_the_clean_documents(spark, odd):
     assert {r.doc_id for r in docs.select("doc_id").collect()} >= {5, 7, 9, 10}
     assert not {r.doc_id for r in docs.select("doc_id").collect()} & {1, 2, 3, 6, 8, 11}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= docs.count()
+
+
+def test_spread_join_equals_a_plain_join(spark):
+    """Keys of one row to most rows, a null key, and keys missing on either side."""
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 < 2, 0).when(F.col("id") % 100 == 2, None).otherwise(F.col("id") % 50).alias("k"))
+    table = spark.range(0, 60, 2).select(F.col("id").alias("k"), (F.col("id") * 7).alias("v"))
+    sizes = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    joined = spread.spread_join(rows, table, ["k"], sizes, F.col("id"))
+    assert joined.where("k = 0").select("_part").distinct().count() > 8
+    assert sorted(joined.select("id", "k", "v").collect()) == sorted(rows.join(table, "k").select("id", "k", "v").collect())
+    kept = spread.spread_join(rows, table, ["k"], sizes, F.col("id"), "left_semi")
+    assert kept.count() == rows.join(table, "k", "left_semi").count()
+    assert spread.spread_join(rows.limit(0), table, ["k"], sizes.limit(0), F.col("id")).count() == 0
+
+
+def test_a_passage_in_most_texts_is_removed_from_each(spark):
+    """One common passage between different words: its phrase has as many surroundings as there are texts."""
+    common = " ".join(f"c{i}" for i in range(40))
+    texts = [(i, f"{' '.join(f'a{i}x{j}' for j in range(i % 60))} {common} {' '.join(f'b{i}x{j}' for j in range(50))}") for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.kept_text) for r in passages.remove_repeats(docs).collect()}
+    assert found == {i: (40, " ".join(text.replace(common, "").split())) for i, text in texts}
